@@ -19,14 +19,19 @@ from larder.functions import is_blank_line, is_json_object
 
 log = logging.getLogger("larder")
 
-# Declared shape of one feed record; keys outside it are kept as JSON text.
+# Declared shape of one feed record, older and newer key names side by side;
+# keys outside it are kept as JSON text.
 TICKET_LINE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
+    T.StructField("ticket_id", T.StringType()),
     T.StructField("order_id", T.LongType()),
     T.StructField("orderID", T.LongType()),
     T.StructField("created_at", T.StringType()),
+    T.StructField("ticket_created_at", T.StringType()),
     T.StructField("status", T.StringType()),
+    T.StructField("ticket_status", T.StringType()),
     T.StructField("channel", T.StringType()),
+    T.StructField("ticket_channel", T.StringType()),
     T.StructField("subject", T.StringType()),
     T.StructField("tags", T.ArrayType(T.StringType())),
     T.StructField("meta", T.StructType([
