@@ -2,7 +2,7 @@
 
 from larder.functions.json_lines import is_blank_line, is_json_object
 from larder.functions.text import normalise_email, subject_words, title_case
-from larder.functions.timestamps import parse_iso_utc, utc_date
+from larder.functions.timestamps import parse_iso_utc, utc_date, utc_instant
 
 __all__ = [
     "is_blank_line",
@@ -12,4 +12,5 @@ __all__ = [
     "subject_words",
     "title_case",
     "utc_date",
+    "utc_instant",
 ]

@@ -39,3 +39,9 @@ def parse_iso_utc(c: Column | str) -> Column:
 def utc_date(c: Column | str) -> Column:
     """Calendar date of a UTC ``timestamp_ntz``."""
     return F.to_date(F.col(c) if isinstance(c, str) else c)
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` as an instant (``timestamp``), whatever the session zone."""
+    wall = F.col(c) if isinstance(c, str) else c
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")

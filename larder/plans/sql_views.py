@@ -75,6 +75,22 @@ tickets AS (
     status AS ticket_status, channel AS ticket_channel, subject, tags, meta
   FROM bronze_raw_tickets)"""
 
+# Feed lines judged one by one, as the streaming jobs do.
+STREAM_LINES_CTE = r"""
+stream_valid AS (
+  SELECT line_id, source_file, landed_at, body,
+         json_extract_string(doc, '$.id') AS id,
+         CAST(json_extract(doc, '$.order_id') AS BIGINT) AS order_id,
+         CAST(json_extract(doc, '$.orderID') AS BIGINT) AS orderID,
+         json_extract_string(doc, '$.created_at') AS created_at,
+         json_extract_string(doc, '$.status') AS status,
+         json_extract_string(doc, '$.channel') AS channel,
+         json_extract_string(doc, '$.subject') AS subject,
+         CAST(json_extract(doc, '$.tags') AS VARCHAR[]) AS tags,
+         CAST(json_extract(doc, '$.meta') AS STRUCT(agent VARCHAR, app_version VARCHAR)) AS meta
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body ELSE '{}' END AS doc
+        FROM feed_kind WHERE kind = 'object'))"""
+
 # Gold marts on top of the silver expressions.
 GOLD_CTE = r"""
 order_totals AS (
@@ -91,7 +107,7 @@ gold_tickets_per_order AS (
   SELECT o.*, coalesce(c.ticket_count, 0) AS ticket_count
   FROM dim_orders o LEFT JOIN ticket_counts c ON o.order_id = c.order_id)"""
 
-ALL_CTES = ",".join([DIM_ORDERS_CTE, FACT_ORDER_ITEMS_CTE, TICKETS_CTE, GOLD_CTE])
+ALL_CTES = ",".join([DIM_ORDERS_CTE, FACT_ORDER_ITEMS_CTE, TICKETS_CTE, STREAM_LINES_CTE, GOLD_CTE])
 
 
 def with_views(body: str) -> str:

@@ -1,0 +1,76 @@
+"""Exactly-once micro-batch output without a transactional table format.
+
+``foreachBatch`` may run a batch again after a restart.  Each batch is written
+to its own attempt folder ``<root>/data/batch_id=<n>/attempt=<uuid>`` and then
+recorded in ``<root>/commits``; a batch already recorded is skipped, and readers
+only see the first committed attempt of each batch.  Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+class BatchLog:
+    """Append-only, replay-safe store of micro-batch outputs under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write one batch unless it was committed before; True when written now."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = "a" + uuid.uuid4().hex
+        observation = Observation(f"batch_{batch_id}_{attempt}")
+        (df.observe(observation, F.count(F.lit(1)).alias("rows"))
+         .write.parquet(f"{self.root}/data/batch_id={batch_id}/attempt={attempt}"))
+        rows = int(observation.get["rows"])
+        (self.spark.createDataFrame([(batch_id, attempt, rows)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
+        return True
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All committed rows, with their ``batch_id``."""
+        commits = self._commits()
+        with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                                   T.StructField("attempt", T.StringType())])
+        if commits is None:
+            return self.spark.createDataFrame([], with_batch).drop("attempt")
+        first = (commits.withColumn("r", F.row_number().over(
+            Window.partitionBy("batch_id").orderBy("attempt")))
+            .where("r = 1").select("batch_id", "attempt"))
+        data = (self.spark.read.schema(with_batch).option("basePath", f"{self.root}/data")
+                .parquet(f"{self.root}/data"))
+        return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge on read: for each key, the values of the newest batch that updated it."""
+    values = [c for c in rows.columns if c not in set(keys) | {"batch_id"}]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
