@@ -101,22 +101,44 @@ def ticket_subject_terms(tickets: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("ticket_channel", "rank", "word", "count", "tickets")
 
 
-def ticket_current_state(tickets: DataFrame, feed: DataFrame) -> DataFrame:
-    """One current row per ticket id: the line that landed last (ties: larger line id).
-
-    ``max`` over a (landed_at, line_id, ...) struct is a partial aggregate, so a
-    ticket with many versions is reduced map-side like any sum.
-    """
+def ticket_state_rows(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """One state row per ticket line: its arrival, its values and a version count of 1."""
     landed = feed.select("line_id", "landed_at")
     lines = tickets.where(F.col("ticket_id").isNotNull()).join(landed, "line_id")
-    latest = F.max(F.struct("landed_at", "line_id", "order_id", "ticket_status",
-                            "ticket_channel", "ticket_created_at")).alias("latest")
-    state = lines.groupBy("ticket_id").agg(latest, F.count(F.lit(1)).alias("versions"))
+    return lines.select(
+        "ticket_id",
+        F.struct("landed_at", "line_id", "order_id", "ticket_status", "ticket_channel",
+                 "ticket_created_at").alias("latest"),
+        F.lit(1).cast("bigint").alias("versions"))
+
+
+def merge_ticket_states(*states: DataFrame) -> DataFrame:
+    """Merge state rows by ticket id: the latest arrival wins (ties: larger line id).
+
+    ``max`` over the (landed_at, line_id, ...) struct and ``sum`` of versions are
+    associative, so merging batch by batch in any grouping gives the same table,
+    and both are partial aggregates, so a ticket with many versions is reduced
+    map-side.
+    """
+    rows = states[0]
+    for more in states[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("ticket_id").agg(F.max("latest").alias("latest"),
+                                         F.sum("versions").alias("versions"))
+
+
+def current_state_view(state: DataFrame) -> DataFrame:
+    """The published columns of a ticket state table."""
     return state.select(
         "ticket_id", "latest.order_id", "latest.ticket_status", "latest.ticket_channel",
         "latest.ticket_created_at", F.col("latest.line_id").alias("last_line_id"), "versions")
 
 
+def ticket_current_state(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """One current row per ticket id: the line that landed last (ties: larger line id)."""
+    return current_state_view(merge_ticket_states(ticket_state_rows(tickets, feed)))
+
+
 # Entry points over the raw exports.
 
 def run_ticket_rate_by_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,3 +157,15 @@ class Warehouse:
     def audit(self) -> DataFrame:
         """Row count and column list of the published version of every table."""
         return self.committed_versions().select("layer", "table_name", "row_count", "columns")
+
+
+def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
+    """Publish an earlier committed version again, recording it as the newest commit."""
+    row = (wh.spark.read.schema(MANIFEST_SCHEMA).parquet(wh.manifest_path)
+           .where((F.col("layer") == layer) & (F.col("table_name") == name) & (F.col("version") == version))
+           .limit(1).collect())
+    if not row:
+        raise KeyError(f"no committed version {version} of {layer}.{name}")
+    r = row[0]
+    wh._record(StoredTable(layer, name, version, r["path"], r["row_count"], list(r["columns"]), {}))
+    wh._publish(layer, name, r["path"])
