@@ -71,10 +71,14 @@ def file_report(classified: DataFrame) -> DataFrame:
     )
 
 
-def accepted_object_lines(classified: DataFrame, report: DataFrame) -> DataFrame:
-    """Object lines of accepted files (a semi-join against the small file report)."""
+def accepted_object_lines(lines: DataFrame, report: DataFrame, body: str = "body") -> DataFrame:
+    """Object lines of accepted files (a semi-join against the small file report).
+
+    Every non-blank line of an accepted file is a JSON object by definition, so
+    only the cheap blank test runs here; the full check ran once, for the report.
+    """
     ok_files = report.where("accepted").select("source_file")
-    return (classified.where(F.col("line_kind") == OBJECT)
+    return (lines.where(~is_blank_line(body))
             .join(ok_files, "source_file", "left_semi"))
 
 
@@ -139,7 +143,7 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
     """
     classified = classify_lines(lines)
     report = file_report(classified)
-    good = accepted_object_lines(classified, report)
+    good = accepted_object_lines(lines, report)
     if schema is None:
         schema = record_schema(good, declared)
     records = parse_records(good, schema)
