@@ -63,6 +63,19 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layers = layers
+        self._paths: dict[tuple[str, str], str] | None = None
+
+    def _committed_paths(self) -> dict[tuple[str, str], str]:
+        """Newest committed path per table of this warehouse (read once, then kept current)."""
+        if self._paths is None:
+            try:
+                rows = self.committed_versions().select("layer", "table_name", "path").collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            self._paths = {(r["layer"], r["table_name"]): r["path"] for r in rows}
+        return self._paths
 
     @property
     def manifest_path(self) -> str:
@@ -95,6 +108,7 @@ class Warehouse:
         stored = StoredTable(layer, name, version, path, rows, list(df.columns),
                              {k: values.get(k) for k in metrics})
         self._record(stored)
+        self._committed_paths()[(layer, name)] = path
         self._publish(layer, name, path)
         log.info("stored %s.%s: %s rows; columns %s", layer, name, rows, stored.columns)
         return stored
@@ -112,11 +126,14 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW default.{_quote(layer + '_' + name)} AS SELECT * FROM {source}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """The published version of ``layer.name``."""
-        return self.spark.table(f"{_quote(layer)}.{_quote(name)}")
+        """The newest committed version of ``layer.name`` in this warehouse."""
+        path = self._committed_paths().get((layer, name))
+        if path is None:
+            raise KeyError(f"no committed table {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(path)
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, layer)
+        return (layer, name) in self._committed_paths()
 
     def committed_versions(self) -> DataFrame:
         """Newest committed version per table, from the manifest."""
@@ -134,15 +151,11 @@ class Warehouse:
         stored version, so only that listing reaches the driver.
         """
         self.ensure_layers()
-        try:
-            rows = self.committed_versions().collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        for r in rows:
-            self._publish(r["layer"], r["table_name"], r["path"])
-        return [(r["layer"], r["table_name"]) for r in rows]
+        self._paths = None
+        paths = self._committed_paths()
+        for (layer, name), path in paths.items():
+            self._publish(layer, name, path)
+        return list(paths)
 
     def list_tables(self) -> DataFrame:
         """Stored tables of each layer, as the catalog lists them."""
@@ -168,4 +181,5 @@ def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
         raise KeyError(f"no committed version {version} of {layer}.{name}")
     r = row[0]
     wh._record(StoredTable(layer, name, version, r["path"], r["row_count"], list(r["columns"]), {}))
+    wh._committed_paths()[(layer, name)] = r["path"]
     wh._publish(layer, name, r["path"])
