@@ -279,3 +279,39 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
        count(*) / (SELECT baskets FROM n) AS support
 FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) / (SELECT baskets FROM n) >= 0.01"""
+
+
+def order_days(orders: DataFrame) -> DataFrame:
+    """One row per order id with its earliest valid order date (orders may repeat)."""
+    return (orders.where(F.col("order_id").isNotNull())
+            .groupBy("order_id").agg(F.min("order_date").alias("order_date")))
+
+
+def revenue_by_menu_type_monthly(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines, units, orders and revenue per month and menu type (food, beverage, ...).
+
+    Each line takes the month of its order's earliest valid date; lines of
+    unknown or undated orders, and lines off the menu, form null groups.
+    Orders are reduced to one row per id first, so repeated order rows do not
+    multiply lines.
+    """
+    dated = fact.join(order_days(orders), "order_id", "left")
+    return (dated.groupBy(_month("order_date").alias("month"), "type")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")))
+
+
+def run_revenue_by_menu_type_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_by_menu_type_monthly(silver.run_fact_order_items(spark, source_dir),
+                                        silver.run_dim_orders(spark, source_dir))
+
+
+REVENUE_BY_MENU_TYPE_MONTHLY_SQL = with_views("""
+SELECT CAST(date_trunc('month', d.order_date) AS DATE) AS month, f.type, count(*) AS lines,
+       sum(f.quantity) AS units, count(DISTINCT f.order_id) AS orders,
+       coalesce(sum(f.line_total), 0.0) AS revenue
+FROM fact_order_items f
+LEFT JOIN (SELECT order_id, min(order_date) AS order_date FROM dim_orders
+           WHERE order_id IS NOT NULL GROUP BY 1) d USING (order_id)
+GROUP BY 1, 2""")

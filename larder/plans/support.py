@@ -239,3 +239,81 @@ SELECT ticket_id, arg_max_null(order_id, k) AS order_id, arg_max_null(ticket_sta
        arg_max_null(line_id, k) AS last_line_id, count(*) AS versions
 FROM (SELECT t.*, CAST(epoch_us(f.landed_at) AS HUGEINT) * 1000000000 + t.line_id AS k
       FROM tickets t JOIN ticket_feed f USING (line_id) WHERE t.ticket_id IS NOT NULL) GROUP BY 1""")
+
+
+def open_ticket_backlog(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """Tickets whose current status is open or pending, per channel, with their age.
+
+    Status is compared after trimming and lower-casing, since the feed carries
+    odd case and blanks.  Ages are measured to the latest arrival in the feed.
+    """
+    state = ticket_current_state(tickets, feed)
+    as_of = feed.agg(F.max("landed_at")).scalar()
+    status = F.lower(F.trim(F.col("ticket_status")))
+    open_now = state.where(status.isin("open", "pending"))
+    age = F.timestamp_diff("MICROSECOND", F.col("ticket_created_at"), as_of) / F.lit(3_600_000_000.0)
+    return (open_now.groupBy("ticket_channel")
+            .agg(F.count(F.lit(1)).alias("open_tickets"),
+                 F.count_if(status == "pending").alias("pending_tickets"),
+                 F.min("ticket_created_at").alias("oldest_created_at"),
+                 F.avg(age).alias("avg_age_hours")))
+
+
+def store_scorecard(stores: DataFrame, aov_mart: DataFrame, ticket_mart: DataFrame) -> DataFrame:
+    """Per store on record: orders, revenue, tickets, tickets per 100 orders, returned share.
+
+    Both marts are reduced to one row per store before joining the store list,
+    so a store taking most orders adds one row per task to the shuffle.
+    """
+    returned = F.col("status").isin("returned", "return_pending")
+    sales = aov_mart.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue"),
+        F.sum(F.when(returned, F.col("order_total"))).alias("returned_revenue"))
+    support_load = ticket_mart.groupBy("store_id").agg(F.sum("ticket_count").alias("tickets"))
+    joined = (stores.select(F.col("id").alias("store_id"), "name")
+              .join(sales, "store_id", "left").join(support_load, "store_id", "left"))
+    orders = F.coalesce("orders", F.lit(0))
+    revenue = F.coalesce("revenue", F.lit(0.0))
+    return joined.select(
+        "store_id", "name", orders.alias("orders"), revenue.alias("revenue"),
+        F.coalesce("tickets", F.lit(0)).alias("tickets"),
+        F.when(orders > 0, F.coalesce("tickets", F.lit(0)) * 100.0 / orders).alias("tickets_per_100_orders"),
+        F.when(revenue != 0, F.coalesce("returned_revenue", F.lit(0.0)) / revenue).alias("returned_share"))
+
+
+def run_open_ticket_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_ticket_backlog(silver.run_conform_tickets(spark, source_dir), raw.feed_lines(spark, source_dir))
+
+
+def run_store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_scorecard(raw.stores(spark, source_dir), gold.aov_mart(spark, source_dir),
+                           gold.tickets_mart(spark, source_dir))
+
+
+OPEN_TICKET_BACKLOG_SQL = with_views("""
+SELECT ticket_channel, count(*) AS open_tickets,
+       count(*) FILTER (WHERE lower(trim(ticket_status)) = 'pending') AS pending_tickets,
+       min(ticket_created_at) AS oldest_created_at,
+       avg(epoch_us((SELECT max(landed_at) FROM ticket_feed) - ticket_created_at) / 3600000000.0) AS avg_age_hours
+FROM (SELECT ticket_id, arg_max_null(ticket_status, k) AS ticket_status,
+             arg_max_null(ticket_channel, k) AS ticket_channel,
+             arg_max_null(ticket_created_at, k) AS ticket_created_at
+      FROM (SELECT t.*, CAST(epoch_us(f.landed_at) AS HUGEINT) * 1000000000 + t.line_id AS k
+            FROM tickets t JOIN ticket_feed f USING (line_id) WHERE t.ticket_id IS NOT NULL)
+      GROUP BY 1)
+WHERE lower(trim(ticket_status)) IN ('open', 'pending')
+GROUP BY 1""")
+
+STORE_SCORECARD_SQL = with_views("""
+SELECT s.id AS store_id, s.name, coalesce(a.orders, 0) AS orders, coalesce(a.revenue, 0.0) AS revenue,
+       coalesce(t.tickets, 0) AS tickets,
+       CASE WHEN coalesce(a.orders, 0) > 0 THEN coalesce(t.tickets, 0) * 100.0 / a.orders END
+         AS tickets_per_100_orders,
+       CASE WHEN coalesce(a.revenue, 0.0) <> 0 THEN coalesce(a.returned_revenue, 0.0) / a.revenue END
+         AS returned_share
+FROM raw_stores s
+LEFT JOIN (SELECT store_id, count(*) AS orders, sum(order_total) AS revenue,
+                  sum(order_total) FILTER (WHERE status IN ('returned', 'return_pending')) AS returned_revenue
+           FROM gold_avg_order_value GROUP BY 1) a ON a.store_id = s.id
+LEFT JOIN (SELECT store_id, sum(ticket_count) AS tickets FROM gold_tickets_per_order GROUP BY 1) t
+  ON t.store_id = s.id""")

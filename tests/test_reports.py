@@ -44,3 +44,16 @@ CASES = [
 def test_report_matches_sql(spark, sf_small, odd_dir, run, sql):
     for d in (sf_small, odd_dir):
         assert_matches_sql(run(spark, d), sql, d)
+
+
+OWN_CASES = [
+    (sales.run_revenue_by_menu_type_monthly, sales.REVENUE_BY_MENU_TYPE_MONTHLY_SQL),
+    (support.run_open_ticket_backlog, support.OPEN_TICKET_BACKLOG_SQL),
+    (support.run_store_scorecard, support.STORE_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("run,sql", OWN_CASES, ids=[c[0].__name__[4:] for c in OWN_CASES])
+def test_operational_report_matches_sql(spark, sf_small, odd_dir, run, sql):
+    for d in (sf_small, odd_dir):
+        assert_matches_sql(run(spark, d), sql, d)
