@@ -73,7 +73,7 @@ def refresh_from_new_files(wh: Warehouse, lines: DataFrame, orders: DataFrame) -
     else:
         new_lines = lines
     load = ticket_feed.load_feed(new_lines, schema=COUNT_KEYS)
-    report = load.report.checkpoint()
+    report = load.report
     if report.isEmpty():
         return report
     ticket_feed.log_rejected_files(report)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import is_blank_line, is_json_object
+from larder.session import shared_dir
 
 log = logging.getLogger("larder")
 
@@ -51,23 +52,28 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.withColumn("line_kind", kind)
 
 
-def file_report(classified: DataFrame) -> DataFrame:
+def file_report(classified: DataFrame, with_keys: bool = False) -> DataFrame:
     """Per landed file: line counts, whether the strict load accepts it, first bad line.
 
     One aggregation with a map-side partial step, so a very large file costs no
-    more than its share of the scan.
+    more than its share of the scan.  ``with_keys`` adds ``key_sets``: the
+    distinct key lists of the file's object lines (a handful per file).
     """
     kind = F.col("line_kind")
-    report = classified.groupBy("source_file").agg(
+    aggs = [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == BLANK).alias("blank_lines"),
         F.count_if(kind == MALFORMED).alias("malformed_lines"),
         F.min(F.when(kind == MALFORMED, F.col("line_id"))).alias("first_bad_line_id"),
-    )
+    ]
+    if with_keys:
+        keys = F.when(kind == OBJECT, F.array_sort(F.json_object_keys("body")))
+        aggs.append(F.collect_set(keys).alias("key_sets"))
+    report = classified.groupBy("source_file").agg(*aggs)
     accepted = (F.col("malformed_lines") == 0) & (F.col("lines") > F.col("blank_lines"))
     return report.select(
         "source_file", "lines", "blank_lines", "malformed_lines",
-        accepted.alias("accepted"), "first_bad_line_id",
+        accepted.alias("accepted"), "first_bad_line_id", *(["key_sets"] if with_keys else []),
     )
 
 
@@ -82,15 +88,15 @@ def accepted_object_lines(lines: DataFrame, report: DataFrame, body: str = "body
             .join(ok_files, "source_file", "left_semi"))
 
 
-def record_schema(object_lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
-                  body: str = "body") -> T.StructType:
-    """Schema of the union of keys present in the lines, case-sensitive.
+def record_schema(report: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA) -> T.StructType:
+    """Schema of the union of keys over accepted files, case-sensitive.
 
     Declared keys keep their declared type and order; other keys follow in
     name order as JSON text.  Only the distinct key names reach the driver.
-    Raises ``ValueError`` when there is no line at all.
+    Raises ``ValueError`` when no file is accepted.
     """
-    found = (object_lines.select(F.explode_outer(F.json_object_keys(body)).alias("key"))
+    accepted = report.where("accepted")
+    found = (accepted.select(F.explode_outer(F.flatten("key_sets")).alias("key"))
              .groupBy("key").count().collect())
     if not found:
         raise ValueError("the feed has no accepted line")
@@ -138,14 +144,18 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
               schema: T.StructType | None = None) -> FeedLoad:
     """Strict batch load of landed feed lines.
 
-    Without ``schema`` the columns are the union of keys over accepted lines
-    (one small pass); pass a schema to skip that pass.
+    Every line is judged once: the per-file report (one small row per file,
+    with the key lists seen) is checkpointed, and the records are then the
+    non-blank lines of accepted files, parsed with the union of their keys
+    (or with ``schema`` when given).
     """
+    shared_dir(lines.sparkSession)
     classified = classify_lines(lines)
-    report = file_report(classified)
-    good = accepted_object_lines(lines, report)
+    report = file_report(classified, with_keys=schema is None).checkpoint()
     if schema is None:
-        schema = record_schema(good, declared)
+        schema = record_schema(report, declared)
+        report = report.drop("key_sets")
+    good = accepted_object_lines(lines, report)
     records = parse_records(good, schema)
     return FeedLoad(records, report, quarantined_lines(classified, report))
 
