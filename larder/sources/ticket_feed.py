@@ -44,6 +44,24 @@ TICKET_LINE_SCHEMA = T.StructType([
 BLANK, OBJECT, MALFORMED = "blank", "object", "malformed"
 
 
+def read_jsonl_files(spark, path: str) -> DataFrame:
+    """Landed JSON Lines text files as feed lines: line_id, source_file, landed_at, body.
+
+    ``source_file`` is the file's path and ``landed_at`` its modification time
+    (UTC), both from Spark's file metadata; files are split and read in
+    parallel.  ``line_id`` is unique within one read but, unlike a line table
+    written by the landing service, not stable across reads.
+    """
+    text = spark.read.text(path)
+    modified = F.col("_metadata.file_modification_time")
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified.cast("timestamp_ntz")).alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``line_kind``: blank, object (exactly one JSON object) or malformed."""
     kind = (F.when(is_blank_line(body), F.lit(BLANK))

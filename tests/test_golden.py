@@ -201,3 +201,20 @@ def test_store_rejects_non_tables_and_keeps_old_copy(spark):
     assert spark.table("bronze_t").columns == ["id", "note"]
     fresh = Warehouse(spark.newSession(), root)
     assert fresh.restore() == [("bronze", "t")]
+
+
+def test_jsonl_text_files_load_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up landed files: one clean, one holding a line with trailing text, one blank.
+    with open(f"{folder}/a.jsonl", "w") as fh:
+        fh.write('{"id": "t1", "order_id": 1}\n\n{"id": "t2", "order_id": 2, "tags": ["x"]}\n')
+    with open(f"{folder}/b.jsonl", "w") as fh:
+        fh.write('{"id": "t3", "order_id": 3}\n{"id": "t4"} trailing\n')
+    with open(f"{folder}/c.jsonl", "w") as fh:
+        fh.write("\n   \n")
+    lines = ticket_feed.read_jsonl_files(spark, folder)
+    load = ticket_feed.load_feed(lines)
+    assert sorted(r.id for r in load.records.collect()) == ["t1", "t2"]
+    assert load.records.columns == ["line_id", "source_file", "id", "order_id", "tags"]
+    accepted = {r.source_file.rsplit("/", 1)[-1]: r.accepted for r in load.report.collect()}
+    assert accepted == {"a.jsonl": True, "b.jsonl": False, "c.jsonl": False}
