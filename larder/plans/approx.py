@@ -30,8 +30,8 @@ def heavy_products(items: DataFrame, share: float = 0.02) -> DataFrame:
     The counts are exact, so the report has no false positives or misses.
     """
     lines = items.where(F.col("product_id").isNotNull())
-    total = lines.agg(F.count(F.lit(1))).scalar()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    total = counts.agg(F.sum("lines")).scalar()
     return counts.where(F.col("lines") >= F.lit(share) * total)
 
 

@@ -50,12 +50,15 @@ def top_products_by_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
 
     ``orderBy().limit()`` is a distributed top-k; only ``n`` rows get ranked.
     """
-    sales = product_sales(fact).where(F.col("product_id").isNotNull())
-    total = fact.agg(F.sum("line_total")).scalar()
-    top = sales.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)
+    per_product = product_sales(fact)
+    # The grand total comes from the per-product sums (the null product
+    # included), so the order lines are aggregated once and the shuffle reused.
+    total = per_product.agg(F.sum("revenue")).scalar()
+    top = (per_product.where(F.col("product_id").isNotNull())
+           .orderBy(F.desc("revenue"), F.asc("product_id")).limit(n))
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("product_id")))
     return top.select(rank.cast("int").alias("rank"), "product_id", "revenue",
-                      (F.col("revenue") / total).alias("share"))
+                      F.when(total != 0, F.col("revenue") / total).alias("share"))
 
 
 def returned_revenue_by_store(aov_mart: DataFrame) -> DataFrame:
