@@ -134,6 +134,18 @@ def current_state_view(state: DataFrame) -> DataFrame:
         "latest.ticket_created_at", F.col("latest.line_id").alias("last_line_id"), "versions")
 
 
+def merge_into_stored_state(wh, new_rows: DataFrame, table: tuple[str, str] = ("silver", "ticket_state")) -> DataFrame:
+    """Merge new ticket state rows into the stored state table and return the current view.
+
+    The stored table keeps each ticket's latest (landed_at, line_id, ...) struct
+    and version count, so later merges need nothing but it and the new lines.
+    """
+    merged = (merge_ticket_states(wh.table(*table), new_rows) if wh.exists(*table)
+              else merge_ticket_states(new_rows))
+    wh.store(*table, merged)
+    return current_state_view(wh.table(*table))
+
+
 def ticket_current_state(tickets: DataFrame, feed: DataFrame) -> DataFrame:
     """One current row per ticket id: the line that landed last (ties: larger line id)."""
     return current_state_view(merge_ticket_states(ticket_state_rows(tickets, feed)))
