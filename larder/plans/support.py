@@ -91,11 +91,16 @@ def order_scorecard(orders: DataFrame, fact: DataFrame, tickets: DataFrame) -> D
 
 def ticket_subject_terms(tickets: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent subject words per channel (ties by word), with ticket counts."""
-    words = (tickets.where(F.col("subject").isNotNull())
-             .select("line_id", "ticket_channel", F.explode(subject_words("subject")).alias("word")))
-    per_row = words.groupBy("line_id", "ticket_channel", "word").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_row.groupBy("ticket_channel", "word").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("tickets"))
+    # Each row's distinct words with their occurrence counts, computed inside
+    # the row, so only one (row, word) pair per distinct word is shuffled.
+    words = tickets.where(F.col("subject").isNotNull()).select(
+        "ticket_channel", subject_words("subject").alias("words"))
+    per_row = words.select("ticket_channel", F.explode(F.transform(
+        F.array_distinct("words"),
+        lambda w: F.struct(w.alias("word"), F.size(F.filter("words", lambda x: x == w)).alias("n")),
+    )).alias("p"))
+    totals = per_row.groupBy("ticket_channel", F.col("p.word").alias("word")).agg(
+        F.sum("p.n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("tickets"))
     ranked = top_k_per_group(totals, ["ticket_channel"], [F.desc("count"), F.asc("word")], k,
                              spread_by="word")
     return ranked.select("ticket_channel", "rank", "word", "count", "tickets")
