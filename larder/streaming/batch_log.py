@@ -4,6 +4,10 @@
 to its own attempt folder ``<root>/data/batch_id=<n>/attempt=<uuid>`` and then
 recorded in ``<root>/commits``; a batch already recorded is skipped, and readers
 only see the first committed attempt of each batch.  Nothing is deleted.
+
+Keyed outputs are merged on read (the newest batch wins per key);
+:meth:`BatchLog.compact` writes the merged state as a snapshot so reads stay
+proportional to the state plus the batches since, not to the stream's age.
 """
 
 from __future__ import annotations
@@ -15,6 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("upto", T.LongType()),
+    T.StructField("path", T.StringType()),
+])
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -55,7 +64,48 @@ class BatchLog:
         return True
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
+        """All committed rows, with their ``batch_id``.
+
+        After a :meth:`compact`, rows up to the snapshot come from the snapshot
+        (tagged with its batch id) and only later batches are read one by one.
+        """
+        snapshot = self._latest_snapshot()
+        rows = self._read_batches(schema)
+        if snapshot is None:
+            return rows
+        upto, path = snapshot
+        base = self.spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        return base.unionByName(rows.where(F.col("batch_id") > upto))
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        try:
+            snaps = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/snapshot_commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        row = snaps.orderBy(F.desc("upto"), F.asc("path")).limit(1).collect()
+        return (row[0]["upto"], row[0]["path"]) if row else None
+
+    def compact(self, schema: T.StructType, keys: Sequence[str]) -> int | None:
+        """Write the current value of every key as a snapshot; later reads start from it.
+
+        Safe to run while the stream runs: the snapshot covers only batches
+        committed before it started, and it counts only once committed.
+        Returns the last batch id covered (None when nothing is committed).
+        """
+        commits = self._commits()
+        if commits is None:
+            return None
+        upto = commits.agg(F.max("batch_id")).first()[0]
+        current = latest_by_key(self.read(schema).where(F.col("batch_id") <= upto), keys)
+        path = f"{self.root}/snapshots/upto={upto}/attempt=a{uuid.uuid4().hex}"
+        current.select(*schema.fieldNames()).write.parquet(path)
+        (self.spark.createDataFrame([(int(upto), path)], SNAPSHOT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_commits"))
+        return int(upto)
+
+    def _read_batches(self, schema: T.StructType) -> DataFrame:
         commits = self._commits()
         with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                                    T.StructField("attempt", T.StringType())])

@@ -71,3 +71,18 @@ def test_fetch_fails_on_unreachable_source(spark, scratch):
     with pytest.raises(Exception, match="FetchError|missing.csv"):
         fetch_to_landing(urls, f"{scratch}/landing").collect()
     assert FetchError.__mro__[1] is RuntimeError
+
+
+def test_batch_log_compaction_keeps_results(spark, scratch):
+    from larder.streaming.batch_log import BatchLog, latest_by_key
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = BatchLog(spark, f"{scratch}/log")
+    log.write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log.write(spark.createDataFrame([(1, 11)], schema), 1)
+    assert not log.write(spark.createDataFrame([(1, 99)], schema), 1)
+    assert log.compact(schema, ["k"]) == 1
+    log.write(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
+    got = sorted(tuple(r) for r in latest_by_key(log.read(schema), ["k"]).collect())
+    assert got == [(1, 11), (2, 21), (3, 30)]
