@@ -150,7 +150,9 @@ def run_volume_hourly_stream(spark: SparkSession, landing_dir: str, paths: Strea
     bounds how long an hour's counts stay in the state store.
     """
     valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
-    per_id = (valid.withColumn("hour", F.date_trunc("hour", "landed_at").cast("timestamp_ntz"))
+    hour = F.make_timestamp_ntz(F.year("landed_at"), F.month("landed_at"), F.dayofmonth("landed_at"),
+                                F.hour("landed_at"), F.lit(0), F.lit(0))
+    per_id = (valid.withColumn("hour", hour)
               .withColumn("arrived", utc_instant("landed_at"))
               .withWatermark("arrived", state_retention)
               .groupBy(F.window("arrived", "1 hour").alias("w"), "hour", "channel", "id")
