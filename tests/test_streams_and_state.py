@@ -86,3 +86,22 @@ def test_batch_log_compaction_keeps_results(spark, scratch):
     log.write(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
     got = sorted(tuple(r) for r in latest_by_key(log.read(schema), ["k"]).collect())
     assert got == [(1, 11), (2, 21), (3, 30)]
+
+
+def test_created_windows_drop_lines_behind_the_watermark(spark, scratch):
+    t0 = dt.datetime(2024, 1, 8)
+    schema = ticket_streams.LANDED_LINE_SCHEMA
+    # Made-up lines: the second file brings one line created two days before
+    # the newest creation time already seen, so its hour is behind the watermark.
+    first = [(1, "a", t0, '{"id": "t1", "created_at": "2024-01-05T10:05:00Z"}'),
+             (2, "a", t0, '{"id": "t2", "created_at": "2024-01-07T10:10:00Z"}')]
+    second = [(3, "b", t0, '{"id": "t3", "created_at": "2024-01-05T11:00:00Z"}'),
+              (4, "b", t0, '{"id": "t4", "created_at": "2024-01-07T10:30:00Z"}')]
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
+    paths = StreamPaths(f"{scratch}/cp-{uuid.uuid4().hex}", f"{scratch}/windows")
+    ticket_streams.run_created_windows_stream(spark, landing, paths)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
+    ticket_streams.run_created_windows_stream(spark, landing, paths)
+    got = sorted((r.window_start, r.tickets) for r in ticket_streams.created_windows_table(spark, paths).collect())
+    assert got == [(dt.datetime(2024, 1, 5, 10), 1), (dt.datetime(2024, 1, 7, 10), 2)]
