@@ -318,3 +318,38 @@ FROM fact_order_items f
 LEFT JOIN (SELECT order_id, min(order_date) AS order_date FROM dim_orders
            WHERE order_id IS NOT NULL GROUP BY 1) d USING (order_id)
 GROUP BY 1, 2""")
+
+
+def daily_supply_usage(fact: DataFrame, orders: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Units of each supply consumed per day, and their cost, from the priced lines.
+
+    A line uses every supply listed for its menu item's sku (one unit of supply
+    per unit sold).  Lines are first reduced to (day, sku) units, so the join
+    with the supplies list sees one row per sku and day, however popular an item.
+    """
+    dated = (fact.where(F.col("sku").isNotNull())
+             .join(order_days(orders), "order_id")
+             .where(F.col("order_date").isNotNull())
+             .groupBy(F.to_date("order_date").alias("day"), "sku")
+             .agg(F.sum("quantity").alias("units")))
+    uses = supplies.select(F.col("id").alias("supply_id"), F.col("name").alias("supply"), "cost", "sku")
+    return (dated.join(uses, "sku")
+            .groupBy("day", "supply_id", "supply")
+            .agg(F.sum("units").alias("units"),
+                 F.sum(F.col("units") * F.col("cost")).alias("cost")))
+
+
+def run_daily_supply_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_supply_usage(silver.run_fact_order_items(spark, source_dir),
+                              silver.run_dim_orders(spark, source_dir), raw.supplies(spark, source_dir))
+
+
+DAILY_SUPPLY_USAGE_SQL = with_views("""
+SELECT CAST(d.order_date AS DATE) AS day, s.id AS supply_id, s.name AS supply,
+       sum(f.quantity) AS units, sum(f.quantity * s.cost) AS cost
+FROM fact_order_items f
+JOIN (SELECT order_id, min(order_date) AS order_date FROM dim_orders
+      WHERE order_id IS NOT NULL GROUP BY 1) d USING (order_id)
+JOIN raw_supplies s ON s.sku = f.sku
+WHERE d.order_date IS NOT NULL
+GROUP BY 1, 2, 3""")

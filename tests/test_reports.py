@@ -50,6 +50,7 @@ OWN_CASES = [
     (sales.run_revenue_by_menu_type_monthly, sales.REVENUE_BY_MENU_TYPE_MONTHLY_SQL),
     (support.run_open_ticket_backlog, support.OPEN_TICKET_BACKLOG_SQL),
     (support.run_store_scorecard, support.STORE_SCORECARD_SQL),
+    (sales.run_daily_supply_usage, sales.DAILY_SUPPLY_USAGE_SQL),
 ]
 
 
