@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from larder.plans import silver
 from larder.plans.sql_views import with_views
 from larder.streaming.batch_log import BatchLog, latest_by_key
-from larder.streaming.tickets import StreamPaths, _run_updates
+from larder.streaming.runner import StreamPaths, run_updates
 
 # Shape of a landed order line, declared up front.
 ITEM_LINE_SCHEMA = T.StructType([
@@ -41,7 +41,7 @@ def run_order_totals_stream(spark: SparkSession, landing_dir: str, menu: DataFra
     finite = F.nanvl(F.col("line_total"), F.lit(None).cast("double"))
     totals = (fact.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.sum(finite).alias("total"), F.count(F.lit(1)).alias("lines")))
-    return _run_updates(spark, totals, paths, available_now)
+    return run_updates(spark, totals, paths, available_now)
 
 
 def order_totals_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -9,8 +9,6 @@ stopped at any point resumes without losing or repeating lines.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ from larder.functions import is_blank_line, is_json_object, parse_iso_utc, utc_i
 from larder.plans.sql_views import with_views
 from larder.sources.ticket_feed import TICKET_LINE_SCHEMA
 from larder.streaming.batch_log import BatchLog, latest_by_key
+from larder.streaming.runner import StreamPaths, run_updates
 
 # Shape of a landed line, declared up front (streams do not infer schemas).
 LANDED_LINE_SCHEMA = T.StructType([
@@ -38,14 +37,6 @@ BRONZE_SCHEMA = T.StructType(LANDED_LINE_SCHEMA.fields[:2] + STREAM_RECORD_SCHEM
 QUARANTINE_SCHEMA = T.StructType(LANDED_LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-@dataclass
-class StreamPaths:
-    """Folders of one streaming job: its checkpoint and its output log."""
-
-    checkpoint: str
-    output: str
-
-
 def read_landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream landed line files, oldest first, optionally a few files per batch."""
     reader = spark.readStream.schema(LANDED_LINE_SCHEMA)
@@ -103,18 +94,6 @@ def quarantine_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return BatchLog(spark, f"{paths.output}/quarantine").read(QUARANTINE_SCHEMA).drop("batch_id")
 
 
-def _run_updates(spark: SparkSession, updates: DataFrame, paths: StreamPaths, available_now: bool):
-    log = BatchLog(spark, paths.output)
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
 COUNTS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
                               T.StructField("ticket_count", T.LongType())])
 
@@ -128,7 +107,7 @@ def run_ticket_counts_stream(spark: SparkSession, landing_dir: str, paths: Strea
     valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
     counts = (valid.where(F.col("order_id").isNotNull())
               .groupBy("order_id").agg(F.count("id").alias("ticket_count")))
-    return _run_updates(spark, counts, paths, available_now)
+    return run_updates(spark, counts, paths, available_now)
 
 
 def ticket_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -158,7 +137,7 @@ def run_volume_hourly_stream(spark: SparkSession, landing_dir: str, paths: Strea
               .groupBy(F.window("arrived", "1 hour").alias("w"), "hour", "channel", "id")
               .agg(F.count(F.lit(1)).alias("lines"))
               .drop("w"))
-    return _run_updates(spark, per_id, paths, available_now)
+    return run_updates(spark, per_id, paths, available_now)
 
 
 def volume_hourly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -192,7 +171,7 @@ def run_created_windows_stream(spark: SparkSession, landing_dir: str, paths: Str
                .agg(F.count(F.lit(1)).alias("tickets"))
                .select(_wall_clock("w.start").alias("window_start"),
                        _wall_clock("w.end").alias("window_end"), "tickets"))
-    return _run_updates(spark, windows, paths, available_now)
+    return run_updates(spark, windows, paths, available_now)
 
 
 def created_windows_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -262,7 +241,7 @@ def run_dedup_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
                .groupBy("body_key")
                .applyInPandasWithState(_dedup_lines, DEDUP_SCHEMA, _DEDUP_STATE, "update",
                                        GroupStateTimeout.EventTimeTimeout))
-    return _run_updates(spark, updates, paths, available_now)
+    return run_updates(spark, updates, paths, available_now)
 
 
 def dedup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:

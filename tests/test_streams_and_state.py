@@ -11,7 +11,7 @@ from larder.plans import silver, support
 from larder.sources import raw
 from larder.sources.remote import FetchError, fetch_to_landing
 from larder.streaming import tickets as ticket_streams
-from larder.streaming.tickets import StreamPaths
+from larder.streaming.runner import StreamPaths
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
