@@ -70,28 +70,23 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.withColumn("line_kind", kind)
 
 
-def file_report(classified: DataFrame, with_keys: bool = False) -> DataFrame:
+def file_report(classified: DataFrame) -> DataFrame:
     """Per landed file: line counts, whether the strict load accepts it, first bad line.
 
     One aggregation with a map-side partial step, so a very large file costs no
-    more than its share of the scan.  ``with_keys`` adds ``key_sets``: the
-    distinct key lists of the file's object lines (a handful per file).
+    more than its share of the scan.
     """
     kind = F.col("line_kind")
-    aggs = [
+    report = classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == BLANK).alias("blank_lines"),
         F.count_if(kind == MALFORMED).alias("malformed_lines"),
         F.min(F.when(kind == MALFORMED, F.col("line_id"))).alias("first_bad_line_id"),
-    ]
-    if with_keys:
-        keys = F.when(kind == OBJECT, F.array_sort(F.json_object_keys("body")))
-        aggs.append(F.collect_set(keys).alias("key_sets"))
-    report = classified.groupBy("source_file").agg(*aggs)
+    )
     accepted = (F.col("malformed_lines") == 0) & (F.col("lines") > F.col("blank_lines"))
     return report.select(
         "source_file", "lines", "blank_lines", "malformed_lines",
-        accepted.alias("accepted"), "first_bad_line_id", *(["key_sets"] if with_keys else []),
+        accepted.alias("accepted"), "first_bad_line_id",
     )
 
 
@@ -106,19 +101,24 @@ def accepted_object_lines(lines: DataFrame, report: DataFrame, body: str = "body
             .join(ok_files, "source_file", "left_semi"))
 
 
-def record_schema(report: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA) -> T.StructType:
+def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
+                  body: str = "body") -> T.StructType:
     """Schema of the union of keys over accepted files, case-sensitive.
 
-    Declared keys keep their declared type and order; other keys follow in
-    name order as JSON text.  Only the distinct key names reach the driver.
-    Raises ``ValueError`` when no file is accepted.
+    Distinct (file, key) pairs are kept for accepted files only, so the work is
+    bounded by files times schema width.  Declared keys keep their declared
+    type and order; other keys follow in name order as JSON text.  Only the
+    distinct key names reach the driver.  Raises ``ValueError`` when no file is
+    accepted.
     """
-    accepted = report.where("accepted")
-    found = (accepted.select(F.explode_outer(F.flatten("key_sets")).alias("key"))
-             .groupBy("key").count().collect())
-    if not found:
+    ok_files = report.where("accepted").select("source_file")
+    if ok_files.isEmpty():
         raise ValueError("the feed has no accepted line")
-    keys = {r["key"] for r in found if r["key"] is not None}
+    pairs = (lines.where(~is_blank_line(body))
+             .select("source_file", F.explode(F.json_object_keys(body)).alias("key"))
+             .distinct()
+             .join(ok_files, "source_file", "left_semi"))
+    keys = {r["key"] for r in pairs.select("key").distinct().collect()}
     fields = [f for f in declared.fields if f.name in keys]
     extra = sorted(keys - {f.name for f in declared.fields})
     fields += [T.StructField(k, T.StringType()) for k in extra]
@@ -162,17 +162,15 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
               schema: T.StructType | None = None) -> FeedLoad:
     """Strict batch load of landed feed lines.
 
-    Every line is judged once: the per-file report (one small row per file,
-    with the key lists seen) is checkpointed, and the records are then the
-    non-blank lines of accepted files, parsed with the union of their keys
-    (or with ``schema`` when given).
+    Every line is judged once: the per-file report (one small row per file) is
+    checkpointed, and the records are then the non-blank lines of accepted
+    files, parsed with the union of their keys (or with ``schema`` when given).
     """
     shared_dir(lines.sparkSession)
     classified = classify_lines(lines)
-    report = file_report(classified, with_keys=schema is None).checkpoint()
+    report = file_report(classified).checkpoint()
     if schema is None:
-        schema = record_schema(report, declared)
-        report = report.drop("key_sets")
+        schema = record_schema(lines, report, declared)
     good = accepted_object_lines(lines, report)
     records = parse_records(good, schema)
     return FeedLoad(records, report, quarantined_lines(classified, report))
