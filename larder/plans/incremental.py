@@ -85,7 +85,7 @@ def refresh_from_new_files(wh: Warehouse, lines: DataFrame, orders: DataFrame) -
     merged = (base.join(delta, "order_id", "left")
               .withColumn("ticket_count", F.col("ticket_count") + F.coalesce("delta", F.lit(0)))
               .select(*base.columns))
-    stored = wh.store(*MART, merged)
+    stored = wh.store(*MART, merged, bucket_by=("order_id",))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     (report.select("source_file", "accepted", "first_bad_line_id",
                    F.lit(stored.version).alias("mart_version"), F.lit(now).alias("recorded_at"))

@@ -46,6 +46,10 @@ CSV_BRONZE_TABLES = [
 
 SILVER_INPUTS = ["dim_orders", "fact_order_items", "tickets"]
 
+# Silver and gold tables keyed by order are stored bucketed by it, so the
+# hourly refresh groups and joins them without shuffling.
+ORDER_KEY = ("order_id",)
+
 
 def ingest_csv(wh: Warehouse, table_name: str, path: str) -> StoredTable:
     """Land one CSV export in bronze, replacing the previous copy whole."""
@@ -60,16 +64,21 @@ def ingest_ticket_lines(wh: Warehouse, lines: DataFrame) -> StoredTable:
 
 
 def build_silver(wh: Warehouse) -> list[StoredTable]:
-    """Conform the stored bronze tables into the four silver tables."""
+    """Conform the stored bronze tables into the four silver tables.
+
+    The order-keyed tables are written bucketed by ``order_id``: one shuffle
+    here instead of one per refresh.
+    """
     def b(name: str) -> DataFrame:
         return wh.table("bronze", name)
 
     return [
         wh.store("silver", "dim_customers", silver.dim_customers(b("bronze_raw_customers"))),
-        wh.store("silver", "dim_orders", silver.dim_orders(b("bronze_raw_orders"))),
+        wh.store("silver", "dim_orders", silver.dim_orders(b("bronze_raw_orders")), bucket_by=ORDER_KEY),
         wh.store("silver", "fact_order_items",
-                 silver.fact_order_items(b("bronze_raw_items"), b("bronze_raw_products"))),
-        wh.store("silver", "tickets", silver.conform_tickets(b("bronze_raw_tickets"))),
+                 silver.fact_order_items(b("bronze_raw_items"), b("bronze_raw_products")),
+                 bucket_by=ORDER_KEY),
+        wh.store("silver", "tickets", silver.conform_tickets(b("bronze_raw_tickets")), bucket_by=ORDER_KEY),
     ]
 
 
@@ -81,11 +90,11 @@ def refresh_gold(wh: Warehouse) -> list[StoredTable]:
     orders = wh.table("silver", "dim_orders")
     aov = wh.store("gold", "gold_avg_order_value",
                    gold.gold_avg_order_value(orders, wh.table("silver", "fact_order_items")),
-                   overall_avg_order_value=F.avg("order_total"))
+                   bucket_by=ORDER_KEY, overall_avg_order_value=F.avg("order_total"))
     log.info("overall average order value: %s", aov.metrics["overall_avg_order_value"])
     tpo = wh.store("gold", "gold_tickets_per_order",
                    gold.gold_tickets_per_order(orders, wh.table("silver", "tickets")),
-                   orders_with_tickets=F.count_if(F.col("ticket_count") > 0))
+                   bucket_by=ORDER_KEY, orders_with_tickets=F.count_if(F.col("ticket_count") > 0))
     log.info("orders with at least one ticket: %s", tpo.metrics["orders_with_tickets"])
     return [aov, tpo]
 

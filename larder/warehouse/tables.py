@@ -12,6 +12,12 @@ Only after the write commits is the version added to a manifest table
 
 A new session calls :meth:`Warehouse.restore` to re-register the newest
 committed version of every table from the manifest.
+
+Tables that are joined or grouped by one key every refresh (orders, order
+lines and tickets by ``order_id``) can be stored bucketed by it.  The write
+then pays one shuffle, and every later aggregation or join on that key reads
+the buckets in place without an exchange.  The bucket spec is kept in the
+manifest, so a new session registers the same bucketed table again.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,6 +45,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("columns", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("bucket_cols", T.ArrayType(T.StringType())),
+    T.StructField("num_buckets", T.IntegerType()),
 ])
 
 
@@ -50,6 +59,13 @@ class StoredTable:
     row_count: int
     columns: list[str]
     metrics: dict
+    bucket_cols: list[str] | None = None
+    num_buckets: int | None = None
+
+    @property
+    def physical_name(self) -> str:
+        """Catalog name of the bucketed table behind the published view."""
+        return f"{self.table_name}__v{self.version.replace('-', '_')}"
 
 
 def _quote(name: str) -> str:
@@ -59,23 +75,29 @@ def _quote(name: str) -> str:
 class Warehouse:
     """Versioned Parquet tables under ``root``, published as catalog views."""
 
-    def __init__(self, spark: SparkSession, root: str, layers: tuple[str, ...] = LAYERS):
+    def __init__(self, spark: SparkSession, root: str, layers: tuple[str, ...] = LAYERS,
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layers = layers
-        self._paths: dict[tuple[str, str], str] | None = None
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._committed: dict[tuple[str, str], StoredTable] | None = None
 
-    def _committed_paths(self) -> dict[tuple[str, str], str]:
-        """Newest committed path per table of this warehouse (read once, then kept current)."""
-        if self._paths is None:
+    def _committed_tables(self) -> dict[tuple[str, str], StoredTable]:
+        """Newest committed version per table of this warehouse (read once, then kept current)."""
+        if self._committed is None:
             try:
-                rows = self.committed_versions().select("layer", "table_name", "path").collect()
+                rows = self.committed_versions().collect()
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 rows = []
-            self._paths = {(r["layer"], r["table_name"]): r["path"] for r in rows}
-        return self._paths
+            self._committed = {
+                (r["layer"], r["table_name"]): StoredTable(
+                    r["layer"], r["table_name"], r["version"], r["path"], r["row_count"],
+                    list(r["columns"]), {}, r["bucket_cols"], r["num_buckets"])
+                for r in rows}
+        return self._committed
 
     @property
     def manifest_path(self) -> str:
@@ -86,11 +108,14 @@ class Warehouse:
         for layer in self.layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
 
-    def store(self, layer: str, name: str, df: DataFrame, **metrics) -> StoredTable:
+    def store(self, layer: str, name: str, df: DataFrame, bucket_by: Sequence[str] | None = None,
+              **metrics) -> StoredTable:
         """Write ``df`` as a new version of ``layer.name`` and publish it.
 
-        ``metrics`` are extra named aggregate columns computed during the same
-        write (e.g. an average to log); their values come back on the result.
+        ``bucket_by`` stores the table bucketed (and sorted) by those columns in
+        the warehouse's number of buckets.  ``metrics`` are extra named
+        aggregate columns computed during the same write (e.g. an average to
+        log); their values come back on the result.
         """
         if not isinstance(df, DataFrame):
             raise TypeError(f"can only store a DataFrame, got {type(df).__name__}")
@@ -102,46 +127,72 @@ class Warehouse:
         observation = Observation(f"store_{layer}_{name}_{version}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("row_count"),
                               *[col.alias(key) for key, col in metrics.items()])
-        observed.write.mode("errorifexists").parquet(path)
+        cols = list(bucket_by) if bucket_by else None
+        stored = StoredTable(layer, name, version, path, 0, list(df.columns), {},
+                             cols, self.buckets if cols else None)
+        if cols:
+            (observed.repartition(self.buckets, *cols).write.mode("errorifexists").format("parquet")
+             .bucketBy(self.buckets, *cols).sortBy(*cols).option("path", path)
+             .saveAsTable(f"{_quote(layer)}.{_quote(stored.physical_name)}"))
+        else:
+            observed.write.mode("errorifexists").parquet(path)
         values = observation.get
-        rows = int(values["row_count"])
-        stored = StoredTable(layer, name, version, path, rows, list(df.columns),
-                             {k: values.get(k) for k in metrics})
+        stored.row_count = int(values["row_count"])
+        stored.metrics = {k: values.get(k) for k in metrics}
         self._record(stored)
-        self._committed_paths()[(layer, name)] = path
-        self._publish(layer, name, path)
-        log.info("stored %s.%s: %s rows; columns %s", layer, name, rows, stored.columns)
+        self._committed_tables()[(layer, name)] = stored
+        self._publish(stored)
+        log.info("stored %s.%s: %s rows; columns %s", layer, name, stored.row_count, stored.columns)
         return stored
 
     def _record(self, stored: StoredTable) -> None:
         entry = self.spark.createDataFrame(
             [(stored.layer, stored.table_name, stored.version, stored.path, stored.row_count,
-              stored.columns, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+              stored.columns, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+              stored.bucket_cols, stored.num_buckets)],
             MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def _publish(self, layer: str, name: str, path: str) -> None:
-        source = f"parquet.{_quote(path)}"
+    def _source(self, stored: StoredTable) -> str:
+        """The relation a published view reads: the bucketed table, or the folder."""
+        if not stored.bucket_cols:
+            return f"parquet.{_quote(stored.path)}"
+        physical = f"{_quote(stored.layer)}.{_quote(stored.physical_name)}"
+        if not self.spark.catalog.tableExists(f"{stored.layer}.{stored.physical_name}"):
+            schema = self.spark.read.parquet(stored.path).schema
+            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            keys = ", ".join(_quote(c) for c in stored.bucket_cols)
+            self.spark.sql(
+                f"CREATE TABLE {physical} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                f"SORTED BY ({keys}) INTO {stored.num_buckets} BUCKETS LOCATION '{stored.path}'")
+        return physical
+
+    def _publish(self, stored: StoredTable) -> None:
+        source = self._source(stored)
+        layer, name = stored.layer, stored.table_name
         self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS SELECT * FROM {source}")
         self.spark.sql(f"CREATE OR REPLACE VIEW default.{_quote(layer + '_' + name)} AS SELECT * FROM {source}")
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The newest committed version of ``layer.name`` in this warehouse."""
-        path = self._committed_paths().get((layer, name))
-        if path is None:
+        stored = self._committed_tables().get((layer, name))
+        if stored is None:
             raise KeyError(f"no committed table {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        if stored.bucket_cols:
+            return self.spark.table(self._source(stored))
+        return self.spark.read.parquet(stored.path)
 
     def exists(self, layer: str, name: str) -> bool:
-        return (layer, name) in self._committed_paths()
+        return (layer, name) in self._committed_tables()
 
     def committed_versions(self) -> DataFrame:
         """Newest committed version per table, from the manifest."""
         manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        newest = F.max_by(F.struct("path", "row_count", "columns", "version"),
+        newest = F.max_by(F.struct("path", "row_count", "columns", "version", "bucket_cols", "num_buckets"),
                           F.struct("committed_at", "version"))
         return (manifest.groupBy("layer", "table_name").agg(newest.alias("v"))
-                .select("layer", "table_name", "v.version", "v.path", "v.row_count", "v.columns"))
+                .select("layer", "table_name", "v.version", "v.path", "v.row_count", "v.columns",
+                        "v.bucket_cols", "v.num_buckets"))
 
     def restore(self) -> list[tuple[str, str]]:
         """Re-register the newest committed version of every table in this session.
@@ -151,18 +202,18 @@ class Warehouse:
         stored version, so only that listing reaches the driver.
         """
         self.ensure_layers()
-        self._paths = None
-        paths = self._committed_paths()
-        for (layer, name), path in paths.items():
-            self._publish(layer, name, path)
-        return list(paths)
+        self._committed = None
+        tables = self._committed_tables()
+        for stored in tables.values():
+            self._publish(stored)
+        return list(tables)
 
     def list_tables(self) -> DataFrame:
-        """Stored tables of each layer, as the catalog lists them."""
+        """Published tables of each layer, as the catalog lists them (views only)."""
         rows = []
         for layer in self.layers:
             for t in self.spark.catalog.listTables(layer):
-                if not t.isTemporary:
+                if not t.isTemporary and t.tableType == "VIEW":
                     rows.append((layer, t.name))
         schema = "layer string, table_name string"
         return self.spark.createDataFrame(rows, schema)
@@ -180,6 +231,8 @@ def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
     if not row:
         raise KeyError(f"no committed version {version} of {layer}.{name}")
     r = row[0]
-    wh._record(StoredTable(layer, name, version, r["path"], r["row_count"], list(r["columns"]), {}))
-    wh._committed_paths()[(layer, name)] = r["path"]
-    wh._publish(layer, name, r["path"])
+    stored = StoredTable(layer, name, version, r["path"], r["row_count"], list(r["columns"]), {},
+                         r["bucket_cols"], r["num_buckets"])
+    wh._record(stored)
+    wh._committed_tables()[(layer, name)] = stored
+    wh._publish(stored)
