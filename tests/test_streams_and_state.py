@@ -105,3 +105,16 @@ def test_created_windows_drop_lines_behind_the_watermark(spark, scratch):
     ticket_streams.run_created_windows_stream(spark, landing, paths)
     got = sorted((r.window_start, r.tickets) for r in ticket_streams.created_windows_table(spark, paths).collect())
     assert got == [(dt.datetime(2024, 1, 5, 10), 1), (dt.datetime(2024, 1, 7, 10), 2)]
+
+
+def test_fetch_lands_exact_copies(spark, scratch, sf_small):
+    from pathlib import Path
+
+    sources = [Path(sf_small, f"{name}.parquet") for name in raw.ALL_EXPORTS]
+    urls = spark.createDataFrame([(p.resolve().as_uri(),) for p in sources], "url string")
+    landed = {r.url: r for r in fetch_to_landing(urls, f"{scratch}/landing", parallelism=3).collect()}
+    for p in sources:
+        row = landed[p.resolve().as_uri()]
+        assert row.status == 200
+        assert Path(row.path).read_bytes() == p.read_bytes()
+        assert row.bytes == p.stat().st_size
