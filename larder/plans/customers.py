@@ -13,14 +13,23 @@ from larder.sources import raw
 
 
 def customer_lifetime_value(aov_mart: DataFrame) -> DataFrame:
-    """Orders, distinct orders, spend, mean order value and first/last order per customer."""
-    return (aov_mart.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count_distinct("order_id").alias("distinct_orders"),
-                 F.sum("order_total").alias("spend"),
-                 F.min("order_date").alias("first_order_at"),
-                 F.max("order_date").alias("last_order_at"))
+    """Orders, distinct orders, spend, mean order value and first/last order per customer.
+
+    Aggregated per (customer, order) first and then per customer, so a customer
+    with very many orders is spread over tasks and no distinct count is needed.
+    """
+    per_order = (aov_mart.where(F.col("customer_id").isNotNull())
+                 .groupBy("customer_id", "order_id")
+                 .agg(F.count(F.lit(1)).alias("rows"),
+                      F.sum("order_total").alias("spend"),
+                      F.min("order_date").alias("first_order_at"),
+                      F.max("order_date").alias("last_order_at")))
+    return (per_order.groupBy("customer_id")
+            .agg(F.sum("rows").alias("orders"),
+                 F.count("order_id").alias("distinct_orders"),
+                 F.sum("spend").alias("spend"),
+                 F.min("first_order_at").alias("first_order_at"),
+                 F.max("last_order_at").alias("last_order_at"))
             .select("customer_id", "orders", "distinct_orders", "spend",
                     (F.col("spend") / F.col("orders")).alias("avg_order_value"),
                     "first_order_at", "last_order_at"))

@@ -33,15 +33,23 @@ def store_monthly_revenue(aov_mart: DataFrame) -> DataFrame:
 def product_sales(fact: DataFrame) -> DataFrame:
     """Lines, units, distinct orders, revenue and a name per product (null its own group).
 
-    The distinct-order count is planned as a two-step aggregation keyed by
-    product and order, so a product on a large share of lines is spread out.
+    Two plain aggregations instead of a distinct count: first per (product,
+    order), which spreads a product on a large share of lines over many tasks
+    and shrinks the rows, then per product, where the orders are the non-null
+    order keys left.
     """
-    return fact.groupBy("product_id").agg(
+    per_order = fact.groupBy("product_id", "order_id").agg(
         F.min("name").alias("name"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue"),
+        F.sum("line_total").alias("revenue"),
+    )
+    return per_order.groupBy("product_id").agg(
+        F.min("name").alias("name"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
 
 
