@@ -60,3 +60,23 @@ def test_column_profile_matches_counts(spark, odd_dir):
                 f'SELECT count(*), count(*) - count("{c}"), count(DISTINCT "{c}") FROM {table}').fetchone()
             want[(table, c)] = (n, nulls, distinct)
     assert got == want
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    import random
+
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from larder.operators.topk import top_k_per_group
+
+    rng = random.Random(3)
+    # Made-up counts: group "hot" holds a third of all rows.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 7}", f"w{i}", rng.randrange(50)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "grp string, word string, n bigint")
+    got = top_k_per_group(df, ["grp"], [F.desc("n"), F.asc("word")], 20, spread_by="word", buckets=16)
+    got_rows = sorted((r.grp, r["rank"], r.word, r.n) for r in got.collect())
+    pdf = pd.DataFrame(rows, columns=["grp", "word", "n"]).sort_values(["grp", "n", "word"], ascending=[True, False, True])
+    pdf["rank"] = pdf.groupby("grp").cumcount() + 1
+    want = sorted((r.grp, r.rank, r.word, r.n) for r in pdf[pdf["rank"] <= 20].itertuples())
+    assert got_rows == want
