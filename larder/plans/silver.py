@@ -177,36 +177,6 @@ def run_conform_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_tickets(raw.bronze_tickets(spark, source_dir))
 
 
-def run_fact_items_price_measure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact when the item export carries no ``amount``: menu price is the measure."""
-    items = raw.items(spark, source_dir).drop("amount")
-    return fact_order_items(items, raw.products(spark, source_dir))
-
-
-def run_fact_items_default_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact when the item export carries no ``quantity``: every line is one unit."""
-    items = raw.items(spark, source_dir).drop("quantity")
-    return fact_order_items(items, raw.products(spark, source_dir))
-
-
-def run_fact_items_no_measure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact when neither export carries a price: revenue is 0.0, not missing."""
-    items = raw.items(spark, source_dir).drop("amount")
-    menu = raw.products(spark, source_dir).drop("price")
-    return fact_order_items(items, menu)
-
-
-def run_fact_items_sku_menu(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact when the menu is keyed by sku only and lines by numeric product id.
-
-    The keys are compared as text, so lines whose product id is not a menu sku
-    keep null menu columns; their own ``amount`` still prices them.
-    """
-    menu = raw.products(spark, source_dir).drop("id")
-    return fact_order_items(raw.items(spark, source_dir), menu, compare_keys_as_text=True)
-
-
-
 # DuckDB statements of the silver tables over the raw exports, for tests.
 DIM_ORDERS_SQL = with_views("SELECT * FROM dim_orders")
 FACT_ORDER_ITEMS_SQL = with_views("SELECT * FROM fact_order_items")
