@@ -41,7 +41,7 @@ def run_order_totals_stream(spark: SparkSession, landing_dir: str, menu: DataFra
     finite = F.nanvl(F.col("line_total"), F.lit(None).cast("double"))
     totals = (fact.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.sum(finite).alias("total"), F.count(F.lit(1)).alias("lines")))
-    return run_updates(spark, totals, paths, available_now)
+    return run_updates(spark, totals, paths, available_now, keys=["order_id"])
 
 
 def order_totals_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:

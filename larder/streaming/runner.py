@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,25 @@ class StreamPaths:
     output: str
 
 
-def run_updates(spark: SparkSession, updates: DataFrame, paths: StreamPaths, available_now: bool):
-    """Run ``updates`` in update mode; each micro-batch is committed once to the log."""
+def run_updates(spark: SparkSession, updates: DataFrame, paths: StreamPaths, available_now: bool,
+                keys: Sequence[str] | None = None, compact_every: int | None = 100):
+    """Run ``updates`` in update mode; each micro-batch is committed once to the log.
+
+    With ``keys``, every ``compact_every`` batches the log's history is folded
+    into a snapshot of the current value per key, so readers never scan more
+    than one snapshot plus the batches since.
+    """
     log = BatchLog(spark, paths.output)
+    schema = updates.schema
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if keys and compact_every and batch_id % compact_every == compact_every - 1:
+            log.compact(schema, keys)
+
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id)))
+              .foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:

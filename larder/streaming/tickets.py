@@ -107,7 +107,7 @@ def run_ticket_counts_stream(spark: SparkSession, landing_dir: str, paths: Strea
     valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
     counts = (valid.where(F.col("order_id").isNotNull())
               .groupBy("order_id").agg(F.count("id").alias("ticket_count")))
-    return run_updates(spark, counts, paths, available_now)
+    return run_updates(spark, counts, paths, available_now, keys=["order_id"])
 
 
 def ticket_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -137,7 +137,7 @@ def run_volume_hourly_stream(spark: SparkSession, landing_dir: str, paths: Strea
               .groupBy(F.window("arrived", "1 hour").alias("w"), "hour", "channel", "id")
               .agg(F.count(F.lit(1)).alias("lines"))
               .drop("w"))
-    return run_updates(spark, per_id, paths, available_now)
+    return run_updates(spark, per_id, paths, available_now, keys=["hour", "channel", "id"])
 
 
 def volume_hourly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -171,7 +171,7 @@ def run_created_windows_stream(spark: SparkSession, landing_dir: str, paths: Str
                .agg(F.count(F.lit(1)).alias("tickets"))
                .select(_wall_clock("w.start").alias("window_start"),
                        _wall_clock("w.end").alias("window_end"), "tickets"))
-    return run_updates(spark, windows, paths, available_now)
+    return run_updates(spark, windows, paths, available_now, keys=["window_start", "window_end"])
 
 
 def created_windows_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -241,7 +241,7 @@ def run_dedup_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
                .groupBy("body_key")
                .applyInPandasWithState(_dedup_lines, DEDUP_SCHEMA, _DEDUP_STATE, "update",
                                        GroupStateTimeout.EventTimeTimeout))
-    return run_updates(spark, updates, paths, available_now)
+    return run_updates(spark, updates, paths, available_now, keys=["body_key"])
 
 
 def dedup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -118,3 +118,23 @@ def test_fetch_lands_exact_copies(spark, scratch, sf_small):
         assert row.status == 200
         assert Path(row.path).read_bytes() == p.read_bytes()
         assert row.bytes == p.stat().st_size
+
+
+def test_stream_compacts_its_log_and_keeps_results(spark, scratch):
+    from larder.streaming.runner import run_updates
+
+    t0 = dt.datetime(2024, 1, 1)
+    schema = ticket_streams.LANDED_LINE_SCHEMA
+    landing = f"{scratch}/landing"
+    # Made-up lines, one file per batch, all for order 7.
+    for i in range(5):
+        line = (i, f"f{i}", t0 + dt.timedelta(minutes=i), '{"id": "t%d", "order_id": 7}' % i)
+        spark.createDataFrame([line], schema).coalesce(1).write.mode("append").parquet(landing)
+    paths = StreamPaths(f"{scratch}/cp-{uuid.uuid4().hex}", f"{scratch}/counts")
+    valid = ticket_streams.parse_valid(ticket_streams.judge(
+        ticket_streams.read_landed_lines(spark, landing, files_per_batch=1)))
+    counts = valid.groupBy("order_id").agg(F.count("id").alias("ticket_count"))
+    run_updates(spark, counts, paths, True, keys=["order_id"], compact_every=2)
+    got = [tuple(r) for r in ticket_streams.ticket_counts_table(spark, paths).collect()]
+    assert got == [(7, 5)]
+    assert spark.read.parquet(f"{paths.output}/snapshot_commits").count() == 2
