@@ -70,23 +70,36 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.withColumn("line_kind", kind)
 
 
-def file_report(classified: DataFrame) -> DataFrame:
+def file_report(classified: DataFrame, key_flags: list[str] | None = None) -> DataFrame:
     """Per landed file: line counts, whether the strict load accepts it, first bad line.
 
     One aggregation with a map-side partial step, so a very large file costs no
-    more than its share of the scan.
+    more than its share of the scan.  With ``key_flags`` it also records, per
+    file, whether any object line has each of those keys (``key_0``, ...) and
+    whether any has another key (``other_keys``): a fixed number of flags,
+    whatever the file's size.
     """
     kind = F.col("line_kind")
-    report = classified.groupBy("source_file").agg(
+    aggs = [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == BLANK).alias("blank_lines"),
         F.count_if(kind == MALFORMED).alias("malformed_lines"),
         F.min(F.when(kind == MALFORMED, F.col("line_id"))).alias("first_bad_line_id"),
-    )
+    ]
+    flags: list[str] = []
+    if key_flags is not None:
+        keys = F.when(kind == OBJECT, F.json_object_keys("body"))
+        for i, key in enumerate(key_flags):
+            aggs.append(F.bool_or(F.array_contains(keys, key)).alias(f"key_{i}"))
+            flags.append(f"key_{i}")
+        known = F.array(*[F.lit(k) for k in key_flags]) if key_flags else F.array().cast("array<string>")
+        aggs.append(F.bool_or(F.size(F.array_except(keys, known)) > 0).alias("other_keys"))
+        flags.append("other_keys")
+    report = classified.groupBy("source_file").agg(*aggs)
     accepted = (F.col("malformed_lines") == 0) & (F.col("lines") > F.col("blank_lines"))
     return report.select(
         "source_file", "lines", "blank_lines", "malformed_lines",
-        accepted.alias("accepted"), "first_bad_line_id",
+        accepted.alias("accepted"), "first_bad_line_id", *flags,
     )
 
 
@@ -105,22 +118,28 @@ def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType =
                   body: str = "body") -> T.StructType:
     """Schema of the union of keys over accepted files, case-sensitive.
 
-    Distinct (file, key) pairs are kept for accepted files only, so the work is
-    bounded by files times schema width.  Declared keys keep their declared
-    type and order; other keys follow in name order as JSON text.  Only the
-    distinct key names reach the driver.  Raises ``ValueError`` when no file is
-    accepted.
+    ``report`` carries the per-file key flags of :func:`file_report` for the
+    declared keys; only when an accepted file has another key are the distinct
+    (file, key) pairs of the lines listed, bounded by files times schema width.
+    Declared keys keep their declared type and order; other keys follow in name
+    order as JSON text.  Raises ``ValueError`` when no file is accepted.
     """
-    ok_files = report.where("accepted").select("source_file")
-    if ok_files.isEmpty():
+    names = declared.fieldNames()
+    accepted = report.where("accepted")
+    summary = accepted.agg(F.count(F.lit(1)).alias("files"),
+                           *[F.bool_or(f"key_{i}").alias(f"key_{i}") for i in range(len(names))],
+                           F.bool_or("other_keys").alias("other_keys")).first()
+    if not summary["files"]:
         raise ValueError("the feed has no accepted line")
-    pairs = (lines.where(~is_blank_line(body))
-             .select("source_file", F.explode(F.json_object_keys(body)).alias("key"))
-             .distinct()
-             .join(ok_files, "source_file", "left_semi"))
-    keys = {r["key"] for r in pairs.select("key").distinct().collect()}
+    keys = {name for i, name in enumerate(names) if summary[f"key_{i}"]}
+    if summary["other_keys"]:
+        pairs = (lines.where(~is_blank_line(body))
+                 .select("source_file", F.explode(F.json_object_keys(body)).alias("key"))
+                 .distinct()
+                 .join(accepted.select("source_file"), "source_file", "left_semi"))
+        keys |= {r["key"] for r in pairs.select("key").distinct().collect()}
     fields = [f for f in declared.fields if f.name in keys]
-    extra = sorted(keys - {f.name for f in declared.fields})
+    extra = sorted(keys - set(names))
     fields += [T.StructField(k, T.StringType()) for k in extra]
     return T.StructType(fields)
 
@@ -168,9 +187,12 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
     """
     shared_dir(lines.sparkSession)
     classified = classify_lines(lines)
-    report = file_report(classified).checkpoint()
+    flags = declared.fieldNames() if schema is None else None
+    report = file_report(classified, key_flags=flags).checkpoint()
     if schema is None:
         schema = record_schema(lines, report, declared)
+    report = report.select("source_file", "lines", "blank_lines", "malformed_lines", "accepted",
+                           "first_bad_line_id")
     good = accepted_object_lines(lines, report)
     records = parse_records(good, schema)
     return FeedLoad(records, report, quarantined_lines(classified, report))

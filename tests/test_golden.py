@@ -218,3 +218,14 @@ def test_jsonl_text_files_load_per_file(spark):
     assert load.records.columns == ["line_id", "source_file", "id", "order_id", "tags"]
     accepted = {r.source_file.rsplit("/", 1)[-1]: r.accepted for r in load.report.collect()}
     assert accepted == {"a.jsonl": True, "b.jsonl": False, "c.jsonl": False}
+
+
+def test_feed_keeps_undeclared_keys_as_text(spark):
+    lines = feed_lines(spark, ['{"id": "a", "order_id": 1, "priority": 2, "extra": {"x": 1}}',
+                               '{"id": "b", "order_id": 2}'], source="extra.jsonl")
+    # Made-up keys for the test; a rejected file's keys must not appear.
+    rejected = feed_lines(spark, ['{"id": "c", "hidden": 1}', "{'bad': 1}"], source="rej.jsonl", first_id=50)
+    records = ticket_feed.load_feed(lines.unionByName(rejected)).records
+    assert records.columns == ["line_id", "source_file", "id", "order_id", "extra", "priority"]
+    got = {r.id: (r.priority, r.extra) for r in records.collect()}
+    assert got == {"a": ("2", '{"x":1}'), "b": (None, None)}
