@@ -112,13 +112,13 @@ def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType =
     accepted.
     """
     ok_files = report.where("accepted").select("source_file")
-    if ok_files.isEmpty():
-        raise ValueError("the feed has no accepted line")
     pairs = (lines.where(~is_blank_line(body))
              .select("source_file", F.explode(F.json_object_keys(body)).alias("key"))
              .distinct()
              .join(ok_files, "source_file", "left_semi"))
     keys = {r["key"] for r in pairs.select("key").distinct().collect()}
+    if not keys and ok_files.isEmpty():
+        raise ValueError("the feed has no accepted line")
     fields = [f for f in declared.fields if f.name in keys]
     extra = sorted(keys - {f.name for f in declared.fields})
     fields += [T.StructField(k, T.StringType()) for k in extra]
