@@ -108,10 +108,10 @@ def status_mix_by_month(orders: DataFrame) -> DataFrame:
 def hourly_order_load(orders: DataFrame) -> DataFrame:
     """Orders per ISO weekday and hour, the days they fell on, and orders per day."""
     dated = orders.where(F.col("order_date").isNotNull())
-    return (dated.groupBy((F.weekday(F.to_date("order_date")) + 1).cast("int").alias("weekday"),
-                          F.hour("order_date").cast("int").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count_distinct(F.to_date("order_date")).alias("days"))
+    per_day = dated.groupBy(F.to_date("order_date").alias("day"),
+                            F.hour("order_date").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return (per_day.groupBy((F.weekday("day") + 1).cast("int").alias("weekday"), "hour")
+            .agg(F.sum("n").alias("orders"), F.count(F.lit(1)).alias("days"))
             .withColumn("orders_per_day", F.col("orders") / F.col("days")))
 
 

@@ -27,9 +27,11 @@ def ticket_rate_by_store(ticket_mart: DataFrame) -> DataFrame:
 
 def tickets_by_channel_status(tickets: DataFrame) -> DataFrame:
     """Ticket rows and distinct ticket ids per (channel, status) exactly as written."""
-    return tickets.groupBy("ticket_channel", "ticket_status").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.count_distinct("ticket_id").alias("distinct_tickets"))
+    per_ticket = tickets.groupBy("ticket_channel", "ticket_status", "ticket_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_ticket.groupBy("ticket_channel", "ticket_status").agg(
+        F.sum("n").alias("tickets"),
+        F.count("ticket_id").alias("distinct_tickets"))
 
 
 def _ticketed_orders(tickets: DataFrame) -> DataFrame:
@@ -53,9 +55,10 @@ def ticket_rate_by_product(items: DataFrame, orders: DataFrame, tickets: DataFra
 
 def time_to_first_ticket(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """Hours from an order (with one unambiguous date) to its first dated ticket."""
-    dated = (orders.where(F.col("order_id").isNotNull())
+    dated = (orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("order_id", "order_date").distinct()
              .groupBy("order_id")
-             .agg(F.count_distinct("order_date").alias("dates"), F.min("order_date").alias("order_date"))
+             .agg(F.count(F.lit(1)).alias("dates"), F.min("order_date").alias("order_date"))
              .where(F.col("dates") == 1).drop("dates"))
     first = (tickets.where(F.col("ticket_id").isNotNull() & F.col("ticket_created_at").isNotNull()
                            & F.col("order_id").isNotNull())
