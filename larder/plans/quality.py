@@ -29,10 +29,13 @@ def order_date_failures(bronze_orders: DataFrame) -> DataFrame:
 def order_status_conflicts(bronze_orders: DataFrame) -> DataFrame:
     """Order ids exported more than once: copies, distinct rows, statuses, conflict flag."""
     whole_row = F.struct(*[F.col(c) for c in bronze_orders.columns])
-    per_id = bronze_orders.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
-        F.array_sort(F.collect_set("status")).alias("statuses"))
+    # Exact copies collapse first (nulls compare equal when grouping), so the
+    # per-id step sees one row per distinct version of the order.
+    versions = bronze_orders.groupBy("id", whole_row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    per_id = versions.groupBy("id").agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.array_sort(F.collect_set("row.status")).alias("statuses"))
     return (per_id.where(F.col("copies") > 1)
             .withColumn("conflicting", F.col("distinct_rows") > 1))
 
