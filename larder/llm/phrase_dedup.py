@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, cut_marked, judged, runs,
-                                    window_starts)
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged,
+                                    runs, window_starts)
 from larder.llm.text_arrays import BYTE_VALUES, span_hashes, window_hashes, word_spans
 
 
@@ -61,13 +61,11 @@ def _first_owner(rows: DataFrame) -> DataFrame:
 
 def phrase_marks(docs: DataFrame, windows: Windows, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Marks (see ``repeat_runs``) of all windows that also start in a smaller document."""
-    found = runs(docs, windows)
-    classes = found.groupBy("anchor", "content").agg(
-        F.min("doc").alias("doc"), F.max("doc").alias("last"), F.count("*").alias("copies"))
-    owners = classes.where("doc < last").select("anchor", "content", F.col("doc").alias("owner"))
-    copied = (found.join(owners, ["anchor", "content"]).where("doc > owner")
+    found = classes(docs, windows)
+    owners = found.where("doc < last").select("anchor", "content", F.col("doc").alias("owner"))
+    copied = (runs(docs, windows).join(owners, ["anchor", "content"]).where("doc > owner")
               .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
-    return copied.unionByName(judged(docs, classes.drop("last"), windows, _in_smaller_document(windows),
+    return copied.unionByName(judged(docs, found, windows, _in_smaller_document(windows),
                                      _first_owner, largest_group))
 
 

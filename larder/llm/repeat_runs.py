@@ -17,11 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.text_arrays import (BYTE_VALUES, anchored_runs, span_hashes, text_blocks, window_hashes,
                                     word_spans)
+from larder.session import shared_dir
 
 WHOLE_RUN = 2**31 - 1
 GROUP_BYTES = 1 << 21
@@ -64,6 +65,47 @@ def runs(docs: DataFrame, windows: Windows) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(cut, "doc long, anchor long, content long")
 
 
+def classes(docs: DataFrame, windows: Windows) -> DataFrame:
+    """Distinct runs that occur more than once or share their anchor with another run.
+
+    One row (anchor, content, copies, doc, last, size): how often the run occurs, its
+    smallest and largest document, and how many distinct runs its anchor has.  Each
+    batch counts its own runs before the shuffle, so a run that a large share of the
+    documents has reaches the next stage as a few rows.  The result is stored in the
+    cluster's shared folder, as several steps read it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
+            for first, _, data, offsets in text_blocks(batch.column(1)):
+                values, rows, _, _ = windows.symbols(data, offsets)
+                row, _, _, anchor, content = anchored_runs(values, rows, windows.length, windows.gram)
+                parts.append((_signed(anchor), _signed(content), ids[first + row]))
+            if not parts:
+                continue
+            anchor, content, doc = (np.concatenate(c) for c in zip(*parts))
+            if not len(anchor):
+                continue
+            order = np.argsort(content)
+            order = order[np.argsort(anchor[order], kind="stable")]
+            anchor, content, doc = anchor[order], content[order], doc[order]
+            heads = np.flatnonzero(np.concatenate(
+                [[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[heads]), pa.array(content[heads]),
+                 pa.array(np.diff(np.append(heads, len(anchor)))),
+                 pa.array(np.minimum.reduceat(doc, heads)), pa.array(np.maximum.reduceat(doc, heads))],
+                ["anchor", "content", "copies", "doc", "last"])
+
+    shared_dir(docs.sparkSession)
+    return (docs.select("doc", "text")
+            .mapInArrow(count, "anchor long, content long, copies long, doc long, last long")
+            .repartition("anchor").groupBy("anchor", "content")
+            .agg(F.sum("copies").alias("copies"), F.min("doc").alias("doc"), F.max("last").alias("last"))
+            .withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
+            .where("copies > 1 or size > 1").checkpoint())
+
+
 def contested_text(docs: DataFrame, contested: DataFrame, windows: Windows) -> DataFrame:
     """The text (binary) of one copy of each contested class, from the document ``doc``.
 
@@ -109,21 +151,18 @@ def window_starts(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
 
 
-def judged(docs: DataFrame, classes: DataFrame, windows: Windows, judge: Callable, judge_large: Callable,
+def judged(docs: DataFrame, found: DataFrame, windows: Windows, judge: Callable, judge_large: Callable,
            largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Marks from comparing the different runs around each anchor.
 
-    ``classes`` has one row (anchor, content, copies, doc) per distinct run.  Groups
-    of up to ``largest_group`` runs are compared inside a task, several groups at a
+    ``found`` is the result of ``classes``.  Groups of up to ``largest_group`` runs are compared inside a task, several groups at a
     time: ``judge(bytes, bounds, docs, copies)`` gets the runs' texts and returns the
     row and offset of each window to mark, in ascending order.  Larger groups are
     spread out instead: ``judge_large`` gets a DataFrame with one row per window
     (doc, anchor, content, copies, since, window hash) and returns those to mark.
     """
-    rivals = classes.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
-    contested = classes.join(rivals, "anchor")
-    near = contested_text(docs, contested.where(F.col("size") <= largest_group), windows)
-    far = contested_text(docs, contested.where(F.col("size") > largest_group), windows)
+    near = contested_text(docs, found.where(F.col("size").between(2, largest_group)), windows)
+    far = contested_text(docs, found.where(F.col("size") > largest_group), windows)
     marks = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_by_group(judge), MARKS)
     rows = far.mapInArrow(_each_window(windows),
                           "doc long, anchor long, content long, copies long, since int, window long")

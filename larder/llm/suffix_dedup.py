@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, cut_marked, judged, runs,
-                                    window_starts)
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged,
+                                    runs, window_starts)
 
 SYMBOL = 4           # bytes placed per refinement
 
@@ -72,11 +72,10 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
 
 def repeated_strings(docs: DataFrame, windows: Windows, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Marks (see ``repeat_runs``) of all windows that start at two places or more."""
-    found = runs(docs, windows)
-    classes = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"))
-    several = (found.join(classes.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    found = classes(docs, windows)
+    several = (runs(docs, windows).join(found.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
                .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
-    return several.unionByName(judged(docs, classes, windows, _repeated_once(windows.length),
+    return several.unionByName(judged(docs, found, windows, _repeated_once(windows.length),
                                       _count_repeats, largest_group))
 
 
