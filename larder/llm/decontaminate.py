@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import (BYTE_VALUES, LOWER_ASCII, span_hashes, text_blocks, window_hashes,
+from larder.llm.text_arrays import (BYTE_VALUES, lower_latin, span_hashes, text_blocks, window_hashes,
                                     word_spans)
 
 WINDOW = 13
@@ -26,14 +26,14 @@ UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles met
          "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees").split()
 
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
-IS_DIGIT, IS_CAPITAL, ENDS_SENTENCE, IS_MARK = (np.zeros(256, bool) for _ in range(4))
-IS_DIGIT[48:58] = IS_CAPITAL[65:91] = True
+IS_DIGIT, IS_CAPITAL, IS_SMALL, ENDS_SENTENCE, IS_MARK = (np.zeros(256, bool) for _ in range(5))
+IS_DIGIT[48:58] = IS_CAPITAL[65:91] = IS_SMALL[97:123] = True
 ENDS_SENTENCE[[ord(c) for c in ".!?:"]] = True
 IS_MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hashes(BYTE_VALUES[LOWER_ASCII[data]], starts, ends)
+    return span_hashes(BYTE_VALUES[lower_latin(data)], starts, ends)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -48,7 +48,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     """Template words, the words as written (as hashes), and each row's first word.
 
     Words made of punctuation alone are left out.  A word with a digit is a number; a
-    capitalised word is a name unless it opens a sentence.
+    word with a capital and then a small letter is a name unless it opens a sentence.
     """
     starts, ends, rows = word_spans(data, offsets)
     if not len(starts):
@@ -64,7 +64,8 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     written = _hashes(plain, a[real], b[real])
     place = np.minimum(np.searchsorted(UNIT_HASHES, written), len(UNIT_HASHES) - 1)
     template = np.where(UNIT_HASHES[place] == written, UNIT, written)
-    template[IS_CAPITAL[plain[a[real]]] & ~opens[real]] = NAME
+    second = np.append(plain, 32)[np.minimum(a[real] + 1, b[real])]
+    template[IS_CAPITAL[plain[a[real]]] & IS_SMALL[second] & ~opens[real]] = NAME
     template[(digits[ends] > digits[starts])[real]] = NUMBER
     return template, written, np.concatenate([[0], np.cumsum(real)])[rows]
 

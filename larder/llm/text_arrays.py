@@ -36,6 +36,15 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z and the accented Latin capitals (À to Þ) in lower case."""
+    data = LOWER_ASCII[data]
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    data[accented] += 32
+    return data
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for blocks of about ``limit`` bytes.
 
