@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged,
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
                                     runs, window_starts)
 from larder.llm.text_arrays import BYTE_VALUES, span_hashes, window_hashes, word_spans
 
@@ -84,7 +84,7 @@ def remove_known_phrases(docs: DataFrame, key: str = "doc_id", text: str = "text
     A null text has no words; texts shorter than a window keep everything; an empty
     table gives no rows.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    source = keyed(docs, key, text)
     windows = Windows("word", length, max(1, length // 3))
     return (cut_marked(source, phrase_marks(source, windows, largest_group), windows, _kept_words,
                        {"n_words": "long", "n_removed": "long", "kept": "binary"})

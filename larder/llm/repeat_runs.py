@@ -25,6 +25,7 @@ from larder.llm.text_arrays import (BYTE_VALUES, anchored_runs, span_hashes, tex
 from larder.session import shared_dir
 
 WHOLE_RUN = 2**31 - 1
+NO_KEY = -(2**63)
 GROUP_BYTES = 1 << 21
 LARGEST_GROUP = 20_000
 MARKS = "doc long, content long, since int, until int"
@@ -46,6 +47,12 @@ class Windows:
         return span_hashes(BYTE_VALUES[data], starts, ends), rows, starts, ends
 
 
+def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Columns (doc, text).  A null key becomes ``NO_KEY``, so that no join needs to filter the
+    documents and all of them read the same shuffled copy."""
+    return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -91,17 +98,19 @@ def classes(docs: DataFrame, windows: Windows) -> DataFrame:
             anchor, content, doc = anchor[order], content[order], doc[order]
             heads = np.flatnonzero(np.concatenate(
                 [[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]))
+            lowest = np.minimum.reduceat(doc, heads)
+            # The distance to the largest document is mostly zero, which packs well.
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[heads]), pa.array(content[heads]),
                  pa.array(np.diff(np.append(heads, len(anchor)))),
-                 pa.array(np.minimum.reduceat(doc, heads)), pa.array(np.maximum.reduceat(doc, heads))],
-                ["anchor", "content", "copies", "doc", "last"])
+                 pa.array(lowest), pa.array(np.maximum.reduceat(doc, heads) - lowest)],
+                ["anchor", "content", "copies", "doc", "spread"])
 
     shared_dir(docs.sparkSession)
     return (docs.select("doc", "text")
-            .mapInArrow(count, "anchor long, content long, copies long, doc long, last long")
+            .mapInArrow(count, "anchor long, content long, copies long, doc long, spread long")
             .repartition("anchor").groupBy("anchor", "content")
-            .agg(F.sum("copies").alias("copies"), F.min("doc").alias("doc"), F.max("last").alias("last"))
+            .agg(F.sum("copies").alias("copies"), F.min("doc").alias("doc"), F.max(F.expr("doc + spread")).alias("last"))
             .withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
             .where("copies > 1 or size > 1").checkpoint())
 
@@ -267,7 +276,8 @@ def cut_marked(docs: DataFrame, marks: DataFrame, windows: Windows,
 
     none = F.array().cast("array<struct<content:long,since:int,until:int>>")
     return (docs.select("doc", "text").join(per_doc, "doc", "left")
-            .withColumn("marks", F.coalesce("marks", none)).mapInArrow(apply, schema))
+            .withColumn("marks", F.coalesce("marks", none)).mapInArrow(apply, schema)
+            .withColumn("doc", F.nullif("doc", F.lit(NO_KEY))))
 
 
 def _covered(values: np.ndarray, windows: Windows, content: np.ndarray, since: np.ndarray,

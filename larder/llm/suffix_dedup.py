@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged,
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
                                     runs, window_starts)
 
 SYMBOL = 4           # bytes placed per refinement
@@ -98,7 +98,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     bytes, which may begin or end inside a character.  A null text counts as empty;
     texts shorter than ``length`` keep everything; an empty table gives no rows.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    source = keyed(docs, key, text)
     windows = _windows(length)
     marks = repeated_strings(source, windows, largest_group)
     return (cut_marked(source, marks, windows, _kept,
@@ -115,7 +115,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A character that a cut would split goes as a whole; ``n_chars`` is counted anew.
     """
-    source = docs.select(F.col("doc_id").alias("doc"), "text")
+    source = keyed(docs, "doc_id", "text")
     windows = _windows(length)
     kept = cut_marked(source, repeated_strings(source, windows), windows, _kept_text, {"text": "string"})
     return (docs.drop("text", "n_chars").join(kept.withColumnRenamed("doc", "doc_id"), "doc_id")
