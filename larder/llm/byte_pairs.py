@@ -114,6 +114,18 @@ class Transducer:
         return [last[at] for at in cuts], cuts[-1] if cuts else 0
 
 
+class _KnownWords(dict):
+    """Encodings of words seen lately; a new word is encoded when it is asked for."""
+
+    def __init__(self, encode) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = tokens = self.encode(word)
+        return tokens
+
+
 class Tokenizer:
     """Encodes and decodes whole texts by a word-level byte-pair vocabulary file (JSON)."""
 
@@ -134,10 +146,12 @@ class Tokenizer:
         self.unassigned = regex.compile(r"\p{Cn}").search
         self.definition, self.library = definition, None
         self.symbols = dict(enumerate(byte_symbols()))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _KnownWords(self._encode_word)
 
     def encode(self, text: str) -> list[int]:
         known, out = self.known, []
+        if len(known) > CACHED_WORDS:
+            known.clear()
         for i, part in enumerate(self.split(text)):
             if i % 2:
                 out.append(self.special[part])
@@ -147,11 +161,7 @@ class Tokenizer:
                 continue
             # Letters are lowered one by one, so a final sigma keeps its usual form.
             words = self.words(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-            for word in set(words).difference(known):
-                known[word] = self._encode_word(word)
             out.extend(chain.from_iterable(map(known.__getitem__, words)))
-            if len(known) > CACHED_WORDS:
-                known.clear()
         return out
 
     def _encode_word(self, word: str) -> tuple[int, ...]:

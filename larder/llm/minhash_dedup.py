@@ -27,6 +27,11 @@ WORDS = 5
 # 44 bands of 4 coordinates: a pair of similarity 0.75 shares no band once in 18 million.
 BANDS, ROWS = 44, 4
 CIRCLE = 1 << 20
+# Of all coordinates one byte is kept for estimates; a similarity of 0.75 is taken for less than
+# PROMISING once in ten million pairs.
+WIDTH, PROMISING = 12 * BANDS, 0.65
+CROWD = 16
+BLOCK_ROWS = 2_048
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -47,8 +52,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def _circle() -> np.ndarray:
     """Ranks of the circle's points, repeated past the end so that turning it needs no wrap."""
     ranks = np.random.default_rng(7).permutation(CIRCLE).astype(np.uint32)
-    ring = np.concatenate([ranks, ranks[:BANDS * ROWS]])
-    return np.lib.stride_tricks.sliding_window_view(ring, BANDS * ROWS)
+    ring = np.concatenate([ranks, ranks[:WIDTH]])
+    return np.lib.stride_tricks.sliding_window_view(ring, WIDTH)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -62,17 +67,76 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64))[:, None]
     salt = mix(np.arange(BANDS, dtype=np.uint64))
     for batch in batches:
-        sizes, sums, bands = [], [], []
+        sizes, sums, bands, faces = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             sums.append((int(shingles.sum()), int(np.bitwise_xor.reduce(mix(shingles)))))
+            if not len(shingles):
+                bands.append(np.zeros(0, np.int64))
+                faces.append(b"")
+                continue
+            ranks = signature(shingles)
+            faces.append(ranks.astype(np.uint8).tobytes())
             # A band takes coordinates that lie far apart on the circle.
-            bands.append(mix((signature(shingles).astype(np.uint64).reshape(ROWS, BANDS) * factors).sum(axis=0)
-                             + salt).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            spread = ranks[:ROWS * BANDS].astype(np.uint64).reshape(ROWS, BANDS)
+            bands.append(mix((spread * factors).sum(axis=0) + salt).view(np.int64))
         total = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(total[:, 0]), pa.array(total[:, 1]),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc", "n_shingles", "sum", "xor", "bands"])
+             pa.array(bands, pa.list_(pa.int64())), pa.array(faces, pa.binary())],
+            ["doc", "n_shingles", "sum", "xor", "bands", "face"])
+
+
+def _alike(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimated similarities: the share of coordinates on which two signatures agree."""
+    return np.concatenate([(part[:, None] == others).mean(axis=2, dtype=np.float32)
+                           for part in np.array_split(rows, -(-len(rows) // 16))])
+
+
+def _stars(table: pa.Table) -> pa.Table:
+    """Pairs (centre, document): each document with a central one that it seems to be linked with."""
+    docs = table["doc"].to_numpy()
+    faces = np.stack([np.frombuffer(f, np.uint8) for f in table["face"].to_pylist()])
+    alike = _alike(faces, faces) >= 0.78
+    free, pairs = np.ones(len(docs), bool), []
+    while free.any():
+        centre = np.argmax((alike & free).sum(axis=1) * free)
+        near = np.flatnonzero(alike[centre] & free)
+        free[near] = free[centre] = False
+        pairs += [(docs[centre], docs[i]) for i in near if i != centre]
+    return _pair_table(pairs)
+
+
+def _rivals(table: pa.Table, nearest: bool = False) -> pa.Table:
+    """Promising pairs of a crowded band whose documents are still in different groups.
+
+    With ``nearest``, each document outside the largest group has only its best partner.
+    """
+    docs, groups = table["doc"].to_numpy(), table["group"].to_numpy()
+    faces = np.stack([np.frombuffer(f, np.uint8) for f in table["face"].to_pylist()])
+    names, sizes = np.unique(groups, return_counts=True)
+    minor = np.flatnonzero(groups != names[sizes.argmax()])
+    if not len(minor):
+        return _pair_table([])
+    alike = _alike(faces[minor], faces) * (groups[minor][:, None] != groups)
+    if nearest:
+        best = alike.argmax(axis=1)
+        one = np.flatnonzero(alike[np.arange(len(minor)), best] >= PROMISING)
+        return _pair_table({(min(a, b), max(a, b)) for a, b in zip(
+            docs[minor[one]].tolist(), docs[best[one]].tolist())})
+    one, two = np.nonzero(alike >= PROMISING)
+    one, found = minor[one], []
+    for part in np.array_split(np.arange(len(one)), len(one) // 65_536 + 1):
+        bands = (faces[one[part], :ROWS * BANDS] == faces[two[part], :ROWS * BANDS]).reshape(-1, ROWS, BANDS)
+        # A pair is listed by the first band that it shares.
+        first = part[bands.all(axis=1).argmax(axis=1) == table["place"][0].as_py()]
+        found += zip(docs[one[first]].tolist(), docs[two[first]].tolist())
+    return _pair_table({(min(pair), max(pair)) for pair in found})
+
+
+def _pair_table(pairs) -> pa.Table:
+    pairs = np.array(list(pairs), np.int64).reshape(-1, 2)
+    return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["left", "right"])
 
 
 def _confirm(least: int) -> callable:
@@ -101,46 +165,64 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     more; at 75 a link is missed with a chance below one in ten million.
 
     Equal sets are joined first, so large groups of copies act as one document.  Then
-    each document is compared with one document of its bands, and only bands that
-    still hold several groups are compared in full.
+    each document is compared with one other of its bands.  What is left are pairs
+    from different groups: small bands list them all, crowded ones compare signatures
+    in blocks and list the promising ones.
     """
     if percent < 75:
         raise ValueError("the bands are made for similarities of 75 percent or more")
     shared_dir(docs.sparkSession)
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = source.mapInArrow(
-        _sketch, "doc long, n_shingles long, sum long, xor long, bands array<long>").checkpoint()
+        _sketch, "doc long, n_shingles long, sum long, xor long, bands array<long>, face binary").checkpoint()
     same = ["n_shingles", "sum", "xor"]
-    classes = (sketches.where("n_shingles > 0").groupBy(*same)
-               .agg(F.min("doc").alias("head"), F.first("bands").alias("bands")))
-    banded = classes.select(F.col("head").alias("doc"), "n_shingles", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = banded.join(crowded.drop("n"), "band").checkpoint()
+    classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("head"))
+    heads = sketches.join(classes.select(F.col("head").alias("doc")), "doc", "left_semi")
+    banded = heads.select("doc", "n_shingles", F.posexplode("bands").alias("place", "band"))
+    shared = banded.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "band").checkpoint()
     texts = source.join(members.select("doc").distinct(), "doc").checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (pairs.join(texts.toDF("left", "a"), "left").join(texts.toDF("right", "b"), "right")
                 .select("left", "right", "a", "b").mapInArrow(_confirm(percent), "left long, right long"))
 
-    tried = (members.where("doc > first").groupBy("doc", "first").agg(F.count("*").alias("n"))
-             .groupBy("doc").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("left"))
-             .select("left", F.col("doc").alias("right")).checkpoint())
+    few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    crowds = (many.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("blocks", blocks)
+              .join(heads.select("doc", "face"), "doc"))
+    stars = crowds.select("band", "block", "doc", "face").groupBy("band", "block").applyInArrow(
+        _stars, "left long, right long")
+    tried = (few.where("doc > first").select(F.col("first").alias("left"), F.col("doc").alias("right"))
+             .unionByName(stars).groupBy("left", "right").agg(F.count("*").alias("n"))
+             .groupBy("right").agg(F.max_by("left", F.struct("n", -F.col("left"))).alias("left"))
+             .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+             .checkpoint())
     links = confirmed(tried).checkpoint()
-    groups = _groups(members, links)
-    open_bands = (members.drop("first").join(groups, "doc"))
-    mixed = (open_bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select("band"))
-    rest = open_bands.join(mixed, "band").select("band", "doc", "n_shingles", "group").checkpoint()
-    one, other = rest.toDF("band", "left", "n", "g"), rest.toDF("band", "right", "m", "h")
+    groups = _groups(members, links).checkpoint()
+    # Each two blocks of a band meet once; a band of one block meets itself.
+    met = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block")),
+        lambda b: F.concat_ws("-", F.least(b, "block"), F.greatest(b, "block"))))
+    meetings = crowds.select("band", "place", F.explode(met).alias("meeting"), "doc", "face")
+
+    def rivals(nearest: bool) -> DataFrame:
+        return (meetings.join(groups, "doc").groupBy("band", "meeting")
+                .applyInArrow(lambda table: _rivals(table, nearest), "left long, right long"))
+
+    links = links.unionByName(confirmed(rivals(nearest=True).distinct())).checkpoint()
+    groups = _groups(members, links).checkpoint()
+    rest = few.select("band", "doc", "n_shingles").join(groups, "doc")
+    one, other = rest.toDF("left", "band", "n", "g"), rest.toDF("right", "band", "m", "h")
     pairs = (one.join(other, "band")
              .where((F.col("left") < F.col("right")) & (F.col("g") != F.col("h"))
-                    & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-             .select("left", "right").distinct().join(tried, ["left", "right"], "left_anti"))
+                    & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))).select("left", "right"))
+    pairs = pairs.unionByName(rivals(nearest=False)).distinct().join(tried, ["left", "right"], "left_anti")
     groups = _groups(members, links.unionByName(confirmed(pairs)).checkpoint())
-    heads = (classes.drop("bands").join(groups.withColumnRenamed("doc", "head"), "head", "left")
+    named = (classes.join(groups.withColumnRenamed("doc", "head"), "head", "left")
              .select(*same, F.coalesce("group", "head").alias("group")))
     component = F.coalesce("group", "doc")
-    return (sketches.drop("bands").join(heads, same, "left")
+    return (sketches.drop("bands", "face").join(named, same, "left")
             .select(F.col("doc").alias(key), "n_shingles", component.alias("component_id"),
                     (component == F.col("doc")).alias("kept")))
 

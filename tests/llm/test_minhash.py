@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from larder.llm import minhash_dedup
 from larder.llm.minhash_dedup import near_duplicates, signature
 
 
@@ -44,6 +45,22 @@ def test_groups_match_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_crowded_bands(spark, monkeypatch):
+    """Many near-copies of one made-up text around the limit, in several small blocks."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 20)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(80)]
+    rows = []
+    for i in range(90):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 6])):
+            words[rng.randrange(80)] = f"x{rng.random()}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
