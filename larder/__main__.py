@@ -27,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     build = sub.add_parser("full-build", help="build all thirteen tables from the sources")
     for name in ("customers", "orders", "items", "products", "stores", "supplies"):
         build.add_argument(f"--{name}", required=True, help=f"CSV export of {name}")
-    build.add_argument("--ticket-lines", required=True, help="landed feed lines (Parquet)")
+    feed = build.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--ticket-files", help="folder of JSON Lines feed files")
+    feed.add_argument("--ticket-lines", help="landed feed lines (Parquet)")
     refresh = sub.add_parser("gold-refresh", help="rebuild both marts from stored silver")
     quarantine = sub.add_parser("quarantine-feed", help="store feed lines the strict load rejects")
     quarantine.add_argument("--ticket-lines", required=True)
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "full-build":
         sources = pipeline.SourceLocations(
             customers=args.customers, orders=args.orders, items=args.items, products=args.products,
-            stores=args.stores, supplies=args.supplies, ticket_lines=args.ticket_lines)
+            stores=args.stores, supplies=args.supplies,
+            ticket_lines=args.ticket_files or args.ticket_lines, lines_as_table=not args.ticket_files)
         pipeline.full_build(spark, sources, args.warehouse).show(truncate=False)
     elif args.job == "gold-refresh":
         pipeline.gold_refresh(spark, args.warehouse).show(truncate=False)

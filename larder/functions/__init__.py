@@ -2,7 +2,7 @@
 
 from larder.functions.json_lines import is_blank_line, is_json_object
 from larder.functions.text import normalise_email, subject_words, title_case
-from larder.functions.timestamps import parse_iso_utc, utc_date, utc_instant
+from larder.functions.timestamps import parse_iso_utc, utc_instant, utc_wall_clock
 
 __all__ = [
     "is_blank_line",
@@ -11,6 +11,6 @@ __all__ = [
     "parse_iso_utc",
     "subject_words",
     "title_case",
-    "utc_date",
     "utc_instant",
+    "utc_wall_clock",
 ]

@@ -55,7 +55,11 @@ def gold_avg_order_value(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 def gold_tickets_per_order(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every order row with its ``ticket_count`` (0 when none)."""
-    counts = ticket_counts(tickets)
+    return with_ticket_counts(orders, ticket_counts(tickets))
+
+
+def with_ticket_counts(orders: DataFrame, counts: DataFrame) -> DataFrame:
+    """Order rows joined to (order_id, ticket_count)."""
     require_columns(orders, ["order_id"], "dim_orders")
     orders = make_room(orders, "ticket_count")
     mart = left_join_on_key(orders, counts, "order_id")

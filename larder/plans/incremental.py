@@ -1,17 +1,18 @@
-"""Incremental tickets-per-order: merge counts of newly landed feed files into the mart.
+"""Incremental tickets-per-order: count newly landed feed files and renew the mart.
 
 Each run judges only files it has not seen, with the batch rules (a file with a
-malformed line, or with only blank lines, is rejected whole), adds their ticket
-counts to the stored mart, and records the files with the mart version they
-went into.  If a run stopped after storing the mart but before recording its
-files, the next run first puts back the mart version its records match, so no
-file is ever counted twice.
+malformed line, or with only blank lines, is rejected whole).  It stores their ticket
+counts for every order id, known or not, then records the files; counts without
+recorded files belong to a stopped run and are ignored, so no file counts twice.  The
+mart joins all recorded counts to the current orders, so it always equals a full
+rebuild, whatever happened to the stored mart or the orders in between.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from larder.plans import gold, silver
 from larder.session import shared_dir
 from larder.sources import ticket_feed
 from larder.warehouse import Warehouse
-from larder.warehouse.tables import revert
 
 log = logging.getLogger("larder")
 
@@ -31,7 +31,7 @@ FILES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("accepted", T.BooleanType()),
     T.StructField("first_bad_line_id", T.LongType()),
-    T.StructField("mart_version", T.StringType()),
+    T.StructField("run", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
 ])
 
@@ -49,45 +49,47 @@ def _files_log(wh: Warehouse) -> DataFrame | None:
         raise
 
 
-def _current_version(wh: Warehouse) -> str | None:
-    rows = (wh.committed_versions().where((F.col("layer") == MART[0]) & (F.col("table_name") == MART[1]))
-            .select("version").collect())
-    return rows[0]["version"] if rows else None
+COUNTS_SCHEMA = "order_id bigint, ticket_count bigint, run string"
+
+
+def _new_counts(lines: DataFrame, report: DataFrame) -> DataFrame | None:
+    """Tickets per order id over the accepted files of ``report``; None if there is none."""
+    if report.where("accepted").isEmpty():
+        return None
+    found = ticket_feed.record_schema(lines, report, COUNT_KEYS).fieldNames()
+    schema = T.StructType([f for f in COUNT_KEYS.fields if f.name in found])
+    records = ticket_feed.parse_records(ticket_feed.accepted_object_lines(lines, report), schema)
+    return gold.ticket_counts(silver.conform_tickets(records))
 
 
 def refresh_from_new_files(wh: Warehouse, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Merge ticket counts of feed files not loaded before into the stored mart.
+    """Add feed files not loaded before and store the mart for the current ``orders`` (dim_orders).
 
-    ``orders`` (dim_orders) seeds the mart on the first run.  Returns the
-    per-file report of this run (empty when no new file landed).
+    Returns the per-file report of this run (empty when no new file landed).
     """
     shared_dir(wh.spark)
     wh.restore()
     seen = _files_log(wh)
-    if seen is not None and not seen.isEmpty():
-        last = seen.agg(F.max_by("mart_version", "recorded_at")).first()[0]
-        if _current_version(wh) != last:
-            log.warning("mart ahead of its file records; restoring version %s", last)
-            revert(wh, *MART, last)
-        new_lines = lines.join(seen.select("source_file").distinct(), "source_file", "left_anti")
-    else:
-        new_lines = lines
-    load = ticket_feed.load_feed(new_lines, schema=COUNT_KEYS)
-    report = load.report
-    if report.isEmpty():
-        return report
+    if seen is not None:
+        lines = lines.join(seen.select("source_file").distinct(), "source_file", "left_anti")
+    report = ticket_feed.file_report(ticket_feed.classify_lines(lines)).checkpoint()
     ticket_feed.log_rejected_files(report)
-    delta = gold.ticket_counts(silver.conform_tickets(load.records)).withColumnRenamed("ticket_count", "delta")
-    if wh.exists(*MART):
-        base = wh.table(*MART)
+    folder = f"{wh.root}/_ticket_counts"
+    if not report.isEmpty():
+        run = uuid.uuid4().hex
+        counts = _new_counts(lines, report)
+        if counts is not None:
+            counts.write.parquet(f"{folder}/run={run}")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (report.select("source_file", "accepted", "first_bad_line_id", F.lit(run).alias("run"),
+                       F.lit(now).alias("recorded_at"))
+         .coalesce(1).write.mode("append").parquet(f"{wh.root}/_ticket_feed_files"))
+    recorded = _files_log(wh)
+    if recorded is None or recorded.where("accepted").isEmpty():
+        totals = wh.spark.createDataFrame([], "order_id bigint, ticket_count bigint")
     else:
-        base = orders.withColumn("ticket_count", F.lit(0).cast("bigint"))
-    merged = (base.join(delta, "order_id", "left")
-              .withColumn("ticket_count", F.col("ticket_count") + F.coalesce("delta", F.lit(0)))
-              .select(*base.columns))
-    stored = wh.store(*MART, merged, bucket_by=("order_id",))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (report.select("source_file", "accepted", "first_bad_line_id",
-                   F.lit(stored.version).alias("mart_version"), F.lit(now).alias("recorded_at"))
-     .coalesce(1).write.mode("append").parquet(f"{wh.root}/_ticket_feed_files"))
+        totals = (wh.spark.read.schema(COUNTS_SCHEMA).parquet(folder)
+                  .join(recorded.select("run").distinct(), "run", "left_semi")
+                  .groupBy("order_id").agg(F.sum("ticket_count").alias("ticket_count")))
+    wh.store(*MART, gold.with_ticket_counts(orders, totals), bucket_by=("order_id",))
     return report

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ log = logging.getLogger("larder")
 
 @dataclass
 class SourceLocations:
-    """Where the seven sources land: six CSV exports and the feed's line table."""
+    """Where the seven sources land: six CSV exports and the ticket feed.
+
+    The feed is a folder of JSON Lines text files, or with ``lines_as_table`` a Parquet
+    table of landed lines.
+    """
 
     customers: str
     orders: str
@@ -32,6 +37,7 @@ class SourceLocations:
     stores: str
     supplies: str
     ticket_lines: str
+    lines_as_table: bool = True
 
 
 # Bronze table name for each CSV export field of SourceLocations.
@@ -57,9 +63,16 @@ def ingest_csv(wh: Warehouse, table_name: str, path: str) -> StoredTable:
 
 
 def ingest_ticket_lines(wh: Warehouse, lines: DataFrame) -> StoredTable:
-    """Strict batch load of the landed feed into bronze; rejected files are logged."""
+    """Strict batch load of the landed feed into bronze.
+
+    The report of all files and the lines that were left out are stored beside it, in
+    the quarantine layer.
+    """
     load = ticket_feed.load_feed(lines)
     ticket_feed.log_rejected_files(load.report)
+    aside = Warehouse(wh.spark, wh.root, layers=("quarantine",))
+    aside.store("quarantine", "ticket_files", load.report)
+    aside.store("quarantine", "ticket_lines", load.quarantine)
     return wh.store("bronze", "bronze_raw_tickets", load.records)
 
 
@@ -117,7 +130,8 @@ def full_build(spark: SparkSession, sources: SourceLocations, warehouse_root: st
     wh = Warehouse(spark, warehouse_root)
     wh.ensure_layers()
     stored = [ingest_csv(wh, table, getattr(sources, field)) for field, table in CSV_BRONZE_TABLES]
-    stored.append(ingest_ticket_lines(wh, spark.read.parquet(sources.ticket_lines)))
+    read_lines = spark.read.parquet if sources.lines_as_table else partial(ticket_feed.read_jsonl_files, spark)
+    stored.append(ingest_ticket_lines(wh, read_lines(sources.ticket_lines)))
     stored += build_silver(wh)
     stored += refresh_gold(wh)
     for s in stored:

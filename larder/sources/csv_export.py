@@ -81,18 +81,25 @@ def _typed(c: str, dtype: T.DataType):
 
 def read_csv_export(spark: SparkSession, path: str, null_tokens: list[str] | None = None,
                     schema: dict[str, T.DataType] | None = None,
-                    multi_line: bool = False) -> DataFrame:
+                    multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header row into a typed DataFrame.
 
     Fields equal to a null token become null; other text is kept exactly (no
     trimming).  Rows with fewer fields are padded with nulls; rows with more
     fields than the header fail the read.  Columns keep header names and order.
-    ``multi_line`` allows quoted line breaks at the cost of one task per file.
+    Quoted line breaks are read as part of their field, at the cost of one task per
+    file.  ``multi_line=False`` splits large files among tasks and fails if a field
+    holds a line break.
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     text, header = _read_text(spark, path, multi_line)
     cleaned = text.select(
         *[F.when(F.col(c).isin(*tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in header],
         _SPARE)
+    if not multi_line:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        if not spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+            raise ValueError(f"{path} has line breaks inside fields; read it with multi_line=True")
     types = infer_types(cleaned, header) if schema is None else schema
+    cleaned = cleaned.where(F.assert_true(F.col(_SPARE).isNull(), "a row has more fields than the header").isNull())
     return cleaned.select(*[_typed(c, types.get(c, T.StringType())) for c in header])

@@ -128,8 +128,24 @@ def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType =
 def parse_records(object_lines: DataFrame, schema: T.StructType,
                   body: str = "body", keep: tuple[str, ...] = ("line_id", "source_file")) -> DataFrame:
     """One row per line: the kept line columns, then one column per record key."""
-    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE"})
-    return object_lines.select(*keep, *[parsed[f.name].alias(f.name) for f in schema.fields])
+    # Whole numbers are read as text, so that 12.0 and "12" are not lost; keys that differ from an
+    # earlier one only in case are read on their own, as Spark's columns ignore case.
+    taken: set[str] = set()
+    plain = [f for f in schema.fields if f.name.lower() not in taken and not taken.add(f.name.lower())]
+    parsed = F.from_json(F.col(body), T.StructType(
+        [T.StructField(f.name, T.StringType() if f.dataType == T.LongType() else f.dataType) for f in plain]),
+        {"mode": "PERMISSIVE"})
+    columns = []
+    for f in schema.fields:
+        value, name = parsed[f.name] if f in plain else F.get_json_object(body, f"$['{f.name}']"), f.name
+        if f in plain and f.dataType == T.LongType():
+            number = value.try_cast("decimal(38,6)")
+            value = F.when(number == F.floor(number), number.try_cast("bigint"))
+        while f not in plain and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(value.alias(name))
+    return object_lines.select(*keep, *columns)
 
 
 @dataclass
@@ -176,10 +192,9 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
     return FeedLoad(records, report, quarantined_lines(classified, report))
 
 
-def log_rejected_files(report: DataFrame, sample: int = 20) -> None:
-    """Log rejected files with their first bad line (a bounded sample)."""
-    for row in (report.where(~F.col("accepted"))
-                .orderBy("source_file").limit(sample).collect()):
+def log_rejected_files(report: DataFrame) -> None:
+    """Log every rejected file with its first bad line."""
+    for row in report.where(~F.col("accepted")).orderBy("source_file").toLocalIterator():
         log.warning("rejected feed file %s: %s malformed of %s lines, first bad line %s",
                     row["source_file"], row["malformed_lines"], row["lines"],
                     row["first_bad_line_id"])

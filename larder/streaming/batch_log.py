@@ -51,8 +51,13 @@ class BatchLog:
         return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write one batch unless it was committed before; True when written now."""
+        """Write one batch unless it was committed before; True when written now.
+
+        A replayed batch is still run to its end, into no output: a stateful stream
+        only commits its state for batches that were consumed.
+        """
         if self.is_committed(batch_id):
+            df.write.format("noop").mode("overwrite").save()
             return False
         attempt = "a" + uuid.uuid4().hex
         observation = Observation(f"batch_{batch_id}_{attempt}")

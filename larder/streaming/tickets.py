@@ -9,13 +9,11 @@ stopped at any point resumes without losing or repeating lines.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from larder.functions import is_blank_line, is_json_object, parse_iso_utc, utc_instant
+from larder.functions import is_blank_line, is_json_object, parse_iso_utc, utc_instant, utc_wall_clock
 from larder.plans.sql_views import with_views
 from larder.sources.ticket_feed import TICKET_LINE_SCHEMA
 from larder.streaming.batch_log import BatchLog, latest_by_key
@@ -121,33 +119,26 @@ VOLUME_SCHEMA = T.StructType([T.StructField("hour", T.TimestampNTZType()),
 
 
 def run_volume_hourly_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                             files_per_batch: int | None = None, available_now: bool = True,
-                             state_retention: str = "2 hours"):
-    """Lines per arrival hour, channel and ticket id, with state kept a little past each hour.
+                             files_per_batch: int | None = None, available_now: bool = True):
+    """Lines per arrival hour, channel and ticket id of each batch, added up on read.
 
-    Grouping is by arrival time, so no line is ever late; the watermark only
-    bounds how long an hour's counts stay in the state store.
+    No state is kept between batches, so no line is ever too late, in whatever order
+    files arrive.
     """
-    valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
-    hour = F.make_timestamp_ntz(F.year("landed_at"), F.month("landed_at"), F.dayofmonth("landed_at"),
-                                F.hour("landed_at"), F.lit(0), F.lit(0))
-    per_id = (valid.withColumn("hour", hour)
-              .withColumn("arrived", utc_instant("landed_at"))
-              .withWatermark("arrived", state_retention)
-              .groupBy(F.window("arrived", "1 hour").alias("w"), "hour", "channel", "id")
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .drop("w"))
-    return run_updates(spark, per_id, paths, available_now, keys=["hour", "channel", "id"])
+    log = BatchLog(spark, paths.output)
+    hour = F.date_trunc("hour", F.col("landed_at")).cast("timestamp_ntz")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.write(parse_valid(judge(batch)).groupBy(hour.alias("hour"), "channel", "id")
+                  .agg(F.count(F.lit(1)).alias("lines")), batch_id)
 
-def volume_hourly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    current = latest_by_key(BatchLog(spark, paths.output).read(VOLUME_SCHEMA), ["hour", "channel", "id"])
-    return current.groupBy("hour", "channel").agg(F.sum("lines").alias("lines"),
-                                                  F.count("id").alias("tickets"))
+    return _run(read_landed_lines(spark, landing_dir, files_per_batch), paths, process, available_now)
 
 
-def _wall_clock(c: str):
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(c).cast("timestamp_ntz"))
+def volume_hourly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    per_id = (BatchLog(spark, paths.output).read(VOLUME_SCHEMA)
+              .groupBy("hour", "channel", "id").agg(F.sum("lines").alias("lines")))
+    return per_id.groupBy("hour", "channel").agg(F.sum("lines").alias("lines"), F.count("id").alias("tickets"))
 
 
 CREATED_WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
@@ -169,8 +160,8 @@ def run_created_windows_stream(spark: SparkSession, landing_dir: str, paths: Str
                .withWatermark("created", allowed_lateness)
                .groupBy(F.window("created", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("tickets"))
-               .select(_wall_clock("w.start").alias("window_start"),
-                       _wall_clock("w.end").alias("window_end"), "tickets"))
+               .select(utc_wall_clock(F.col("w.start")).alias("window_start"),
+                       utc_wall_clock(F.col("w.end")).alias("window_end"), "tickets"))
     return run_updates(spark, windows, paths, available_now, keys=["window_start", "window_end"])
 
 
@@ -187,66 +178,37 @@ DEDUP_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("copies", T.LongType()),
 ])
-_DEDUP_STATE = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("copies", T.LongType()),
-])
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """One row per body: its line with the smallest id, and all copies."""
+    return (rows.groupBy("body_key")
+            .agg(F.min_by(F.struct("line_id", "id", "order_id", "status"), "line_id").alias("first"),
+                 F.sum("copies").alias("copies"))
+            .select("body_key", "first.*", "copies"))
 
 
 def run_dedup_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                     files_per_batch: int | None = None, available_now: bool = True,
-                     retention: str = "30 days"):
-    """Store each distinct valid body once, from its earliest line, counting redeliveries.
+                     files_per_batch: int | None = None, available_now: bool = True):
+    """Store each distinct valid body once per batch, with its earliest line and its copies.
 
-    Bodies are keyed by their SHA-256.  A body's state is kept until the
-    watermark (latest arrival minus ``retention``) passes its last arrival; a
-    copy arriving later than that is stored again as new.
+    Bodies are keyed by their SHA-256 and merged on read, so a redelivery of any age
+    is recognised and nothing expires.
     """
-    # Defined here so it is shipped to executors with the job.
-    def _dedup_lines(key, batches, state):
-        """Keep the earliest line of one body and count its copies; expire after the retention."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        copies = 0
-        if state.exists:
-            line_id, tid, oid, status, copies = state.get
-            best = (line_id, tid, oid, status)
-        latest = None
-        for pdf in batches:
-            copies += len(pdf)
-            first = pdf.loc[pdf["line_id"].idxmin()]
-            if best is None or first["line_id"] < best[0]:
-                best = (int(first["line_id"]), first["id"], first["order_id"], first["status"])
-            top = pdf["landed_at"].max()
-            latest = top if latest is None else max(latest, top)
-        oid = None if pd.isna(best[2]) else int(best[2])
-        state.update((best[0], best[1], oid, best[3], copies))
-        if latest is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(latest).timestamp() * 1000))
-        yield pd.DataFrame([{"body_key": key[0], "line_id": best[0], "id": best[1], "order_id": oid,
-                             "status": best[3], "copies": copies}])
-
-    valid = judge(read_landed_lines(spark, landing_dir, files_per_batch)).where("valid")
+    log = BatchLog(spark, paths.output)
     parsed = F.from_json("body", STREAM_RECORD_SCHEMA)
-    rows = valid.select(F.sha2("body", 256).alias("body_key"), "line_id",
-                        utc_instant("landed_at").alias("landed_at"),
-                        parsed["id"].alias("id"), parsed["order_id"].alias("order_id"),
-                        parsed["status"].alias("status"))
-    updates = (rows.withWatermark("landed_at", retention)
-               .groupBy("body_key")
-               .applyInPandasWithState(_dedup_lines, DEDUP_SCHEMA, _DEDUP_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
-    return run_updates(spark, updates, paths, available_now, keys=["body_key"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = judge(batch).where("valid").select(
+            F.sha2("body", 256).alias("body_key"), "line_id", parsed["id"].alias("id"),
+            parsed["order_id"].alias("order_id"), parsed["status"].alias("status"), F.lit(1).alias("copies"))
+        log.write(_merge_copies(rows), batch_id)
+
+    return _run(read_landed_lines(spark, landing_dir, files_per_batch), paths, process, available_now)
 
 
 def dedup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    current = latest_by_key(BatchLog(spark, paths.output).read(DEDUP_SCHEMA), ["body_key"])
-    return current.select("line_id", "id", "order_id", "status", "copies")
+    return _merge_copies(BatchLog(spark, paths.output).read(DEDUP_SCHEMA)).drop("body_key")
 
 
 # DuckDB statements of the streams' final results over the whole feed, for tests.

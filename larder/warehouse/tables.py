@@ -72,6 +72,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _spread(df: DataFrame, cols: Sequence[str]) -> list:
+    """Keys that deal rows to write tasks as buckets do, but rows without a key to all of them."""
+    if len(cols) > 1 or df.schema[cols[0]].dataType != T.LongType():
+        return [F.col(_quote(c)) for c in cols]
+    return [F.coalesce(F.col(_quote(cols[0])), F.xxhash64(*(F.col(_quote(c)) for c in df.columns)))]
+
+
 class Warehouse:
     """Versioned Parquet tables under ``root``, published as catalog views."""
 
@@ -131,7 +138,7 @@ class Warehouse:
         stored = StoredTable(layer, name, version, path, 0, list(df.columns), {},
                              cols, self.buckets if cols else None)
         if cols:
-            (observed.repartition(self.buckets, *cols).write.mode("errorifexists").format("parquet")
+            (observed.repartition(self.buckets, *_spread(df, cols)).write.mode("errorifexists").format("parquet")
              .bucketBy(self.buckets, *cols).sortBy(*cols).option("path", path)
              .saveAsTable(f"{_quote(layer)}.{_quote(stored.physical_name)}"))
         else:
@@ -209,18 +216,14 @@ class Warehouse:
         return list(tables)
 
     def list_tables(self) -> DataFrame:
-        """Published tables of each layer, as the catalog lists them (views only)."""
-        rows = []
-        for layer in self.layers:
-            for t in self.spark.catalog.listTables(layer):
-                if not t.isTemporary and t.tableType == "VIEW":
-                    rows.append((layer, t.name))
-        schema = "layer string, table_name string"
-        return self.spark.createDataFrame(rows, schema)
+        """Stored tables of this warehouse's layers, whatever else the session's catalog holds."""
+        rows = [key for key in self._committed_tables() if key[0] in self.layers]
+        return self.spark.createDataFrame(sorted(rows), "layer string, table_name string")
 
     def audit(self) -> DataFrame:
         """Row count and column list of the published version of every table."""
-        return self.committed_versions().select("layer", "table_name", "row_count", "columns")
+        return (self.committed_versions().where(F.col("layer").isin(*self.layers))
+                .select("layer", "table_name", "row_count", "columns"))
 
 
 def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
