@@ -46,4 +46,4 @@ def utc_wall_clock(instant: Column) -> Column:
 def utc_instant(c: Column | str) -> Column:
     """A UTC wall-clock ``timestamp_ntz`` as an instant (``timestamp``), whatever the session zone."""
     wall = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall))
+    return F.concat(wall.cast("string"), F.lit("Z")).cast("timestamp")
