@@ -190,7 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     crowds = (many.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("blocks", blocks)
-              .join(heads.select("doc", "face"), "doc"))
+              .join(heads.select("doc", "face"), "doc")
+              .select("band", "place", "block", "blocks", "doc", "face").checkpoint())
     stars = crowds.select("band", "block", "doc", "face").groupBy("band", "block").applyInArrow(
         _stars, "left long, right long")
     tried = (few.where("doc > first").select(F.col("first").alias("left"), F.col("doc").alias("right"))
