@@ -164,8 +164,8 @@ def judged(docs: DataFrame, found: DataFrame, windows: Windows, judge: Callable,
            largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Marks from comparing the different runs around each anchor.
 
-    ``found`` is the result of ``classes``.  Groups of up to ``largest_group`` runs are compared inside a task, several groups at a
-    time: ``judge(bytes, bounds, docs, copies)`` gets the runs' texts and returns the
+    ``found`` is the result of ``classes``.  Groups of up to ``largest_group`` runs are
+    compared inside a task, several groups at a time: ``judge(bytes, bounds, docs, copies)`` gets the runs' texts and returns the
     row and offset of each window to mark, in ascending order.  Larger groups are
     spread out instead: ``judge_large`` gets a DataFrame with one row per window
     (doc, anchor, content, copies, since, window hash) and returns those to mark.
