@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: ANSI arithmetic, UTC wall clock, adaptive execution.
 DEFAULT_CONF = {
@@ -47,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="larder-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a result to the shared folder and return it as read back.
+
+    This cuts the lineage like a reliable checkpoint, but the columns are compressed,
+    later steps read only those they need, and joins know the measured size.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_dir(spark)}/stored-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
