@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from larder.llm.text_arrays import (BYTE_VALUES, LOWER_ASCII, mix, span_hashes, text_blocks, window_hashes,
                                     word_spans)
 from larder.operators.components import components
-from larder.session import shared_dir
+from larder.session import stored
 
 WORDS = 5
 # 44 bands of 4 coordinates: a pair of similarity 0.75 shares no band once in 18 million.
@@ -171,17 +171,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     """
     if percent < 75:
         raise ValueError("the bands are made for similarities of 75 percent or more")
-    shared_dir(docs.sparkSession)
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sketches = source.mapInArrow(
-        _sketch, "doc long, n_shingles long, sum long, xor long, bands array<long>, face binary").checkpoint()
+    sketches = stored(source.mapInArrow(
+        _sketch, "doc long, n_shingles long, sum long, xor long, bands array<long>, face binary"))
     same = ["n_shingles", "sum", "xor"]
     classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("head"))
     heads = sketches.join(classes.select(F.col("head").alias("doc")), "doc", "left_semi")
     banded = heads.select("doc", "n_shingles", F.posexplode("bands").alias("place", "band"))
     shared = banded.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared, "band").checkpoint()
-    texts = source.join(members.select("doc").distinct(), "doc").checkpoint()
+    members = stored(banded.join(shared, "band"))
+    texts = stored(source.join(members.select("doc").distinct(), "doc"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (pairs.join(texts.toDF("left", "a"), "left").join(texts.toDF("right", "b"), "right")
@@ -189,37 +188,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    crowds = (many.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("blocks", blocks)
-              .join(heads.select("doc", "face"), "doc")
-              .select("band", "place", "block", "blocks", "doc", "face").checkpoint())
+    crowds = stored(many.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("blocks", blocks)
+                    .join(heads.select("doc", "face"), "doc")
+                    .select("band", "place", "block", "blocks", "doc", "face"))
     stars = crowds.select("band", "block", "doc", "face").groupBy("band", "block").applyInArrow(
         _stars, "left long, right long")
-    tried = (few.where("doc > first").select(F.col("first").alias("left"), F.col("doc").alias("right"))
-             .unionByName(stars).groupBy("left", "right").agg(F.count("*").alias("n"))
-             .groupBy("right").agg(F.max_by("left", F.struct("n", -F.col("left"))).alias("left"))
-             .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-             .checkpoint())
-    links = confirmed(tried).checkpoint()
-    groups = _groups(members, links).checkpoint()
+    tried = stored(
+        few.where("doc > first").select(F.col("first").alias("left"), F.col("doc").alias("right"))
+        .unionByName(stars).groupBy("left", "right").agg(F.count("*").alias("n"))
+        .groupBy("right").agg(F.max_by("left", F.struct("n", -F.col("left"))).alias("left"))
+        .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")))
+    links = stored(confirmed(tried))
+    groups = _groups(links, rounds=2)
     # Each two blocks of a band meet once; a band of one block meets itself.
     met = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(F.transform(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block")),
         lambda b: F.concat_ws("-", F.least(b, "block"), F.greatest(b, "block"))))
     meetings = crowds.select("band", "place", F.explode(met).alias("meeting"), "doc", "face")
 
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+
     def rivals(nearest: bool) -> DataFrame:
-        return (meetings.join(groups, "doc").groupBy("band", "meeting")
+        return (grouped(meetings).groupBy("band", "meeting")
                 .applyInArrow(lambda table: _rivals(table, nearest), "left long, right long"))
 
-    links = links.unionByName(confirmed(rivals(nearest=True).distinct())).checkpoint()
-    groups = _groups(members, links).checkpoint()
-    rest = few.select("band", "doc", "n_shingles").join(groups, "doc")
+    links = stored(links.unionByName(confirmed(rivals(nearest=True).distinct())))
+    groups = _groups(links, rounds=2)
+    rest = grouped(few.select("band", "doc", "n_shingles"))
+    rest = rest.select("doc", "band", "n_shingles", "group")
     one, other = rest.toDF("left", "band", "n", "g"), rest.toDF("right", "band", "m", "h")
     pairs = (one.join(other, "band")
              .where((F.col("left") < F.col("right")) & (F.col("g") != F.col("h"))
                     & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))).select("left", "right"))
     pairs = pairs.unionByName(rivals(nearest=False)).distinct().join(tried, ["left", "right"], "left_anti")
-    groups = _groups(members, links.unionByName(confirmed(pairs)).checkpoint())
+    groups = _groups(links.unionByName(confirmed(pairs)))
     named = (classes.join(groups.withColumnRenamed("doc", "head"), "head", "left")
              .select(*same, F.coalesce("group", "head").alias("group")))
     component = F.coalesce("group", "doc")
@@ -228,13 +231,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                     (component == F.col("doc")).alias("kept")))
 
 
-def _groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(doc, group) for every member, linked or not."""
+def _groups(links: DataFrame, rounds: int | None = None) -> DataFrame:
+    """(doc, group) for every document with a link; after few rounds a group may still be in parts."""
     ends = links.select(F.col("right").alias("node"), F.col("left").alias("via")).unionByName(
         links.select(F.col("left").alias("node"), F.col("left").alias("via")))
-    found = components(ends, "node", "via").toDF("doc", "component")
-    return (members.select("doc").distinct().join(found, "doc", "left")
-            .select("doc", F.coalesce("component", "doc").alias("group")))
+    return components(ends, "node", "via", rounds).toDF("doc", "group")
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
