@@ -28,8 +28,8 @@ WORDS = 5
 BANDS, ROWS = 44, 4
 CIRCLE = 1 << 20
 # Of all coordinates one byte is kept for estimates; a similarity of 0.75 is taken for less than
-# PROMISING once in ten million pairs.
-WIDTH, PROMISING = 12 * BANDS, 0.65
+# PROMISING once in five million pairs.
+WIDTH, PROMISING = 24 * BANDS, 0.68
 CROWD = 16
 BLOCK_ROWS = 2_048
 
@@ -59,7 +59,7 @@ def _circle() -> np.ndarray:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """All coordinates of a set: the smallest rank for each turn of the circle."""
     points = (mix(shingles) & np.uint64(CIRCLE - 1)).astype(np.int64)
-    parts = [_circle()[points[i:i + 4096]].min(axis=0) for i in range(0, len(points), 4096)]
+    parts = [_circle()[points[i:i + 2048]].min(axis=0) for i in range(0, len(points), 2048)]
     return np.minimum.reduce(parts)
 
 
@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     unique.  Returns (key, n_shingles, component_id, kept): the set's size, the
     smallest key reachable, and whether that is the document itself.  Null texts and
     texts without words have no shingles and no links.  ``percent`` must be 75 or
-    more; at 75 a link is missed with a chance below one in ten million.
+    more; at 75 a link is missed with a chance below one in four million.
 
     Equal sets are joined first, so large groups of copies act as one document.  Then
     each document is compared with one other of its bands.  What is left are pairs
@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                 .applyInArrow(lambda table: _rivals(table, nearest), "left long, right long"))
 
     links = stored(links.unionByName(confirmed(rivals(nearest=True).distinct())))
-    groups = _groups(links, rounds=2)
+    groups = _groups(links)
     rest = grouped(few.select("band", "doc", "n_shingles"))
     rest = rest.select("doc", "band", "n_shingles", "group")
     one, other = rest.toDF("left", "band", "n", "g"), rest.toDF("right", "band", "m", "h")
