@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import parse_iso_utc
-from larder.plans import silver
+from larder.plans import gold, silver
 from larder.plans.sql_views import with_views
 from larder.sources import raw, ticket_feed
 
@@ -140,6 +140,47 @@ def run_quarantined_ticket_lines(spark: SparkSession, source_dir: str) -> DataFr
     return ticket_feed.load_feed(raw.feed_lines(spark, source_dir)).quarantine
 
 
+REVENUE_STEPS = ["distinct_lines", "repeated_lines", "repeated_menu_items", "null_order", "unknown_order",
+                 "repeated_orders", "order_mart"]
+
+
+def revenue_reconciliation(bronze_orders: DataFrame, bronze_items: DataFrame, bronze_products: DataFrame,
+                           order_mart: DataFrame) -> DataFrame:
+    """Where revenue is lost or counted more than once between the order lines and the order mart.
+
+    Seven steps: the lines without copies; what copies of lines, repeated menu items and
+    repeated order rows add; what lines without an order or with an unknown one take
+    away; and the sum of the mart itself, which the first six must add up to.  Missing
+    amounts count 0.  Lines are added up per order before they meet the orders.
+    """
+    lines = bronze_items.groupBy(*bronze_items.columns).agg(F.count(F.lit(1)).alias("copies"))
+    menu = bronze_products.groupBy(F.col("id").alias("menu_id")).agg(F.count(F.lit(1)).alias("menu_rows"))
+    value = F.coalesce(F.nanvl(F.col("amount") * F.col("quantity"), F.lit(None).cast("double")), F.lit(0.0))
+    matched = F.coalesce("menu_rows", F.lit(1))
+    per_order = (lines.join(menu, F.col("product_id").eqNullSafe(F.col("menu_id")), "left")
+                 .groupBy("order_id")
+                 .agg(F.sum(value).alias("once"), F.sum(value * (F.col("copies") - 1)).alias("again"),
+                      F.sum(value * F.col("copies") * (matched - 1)).alias("menu"),
+                      F.sum(value * F.col("copies") * matched).alias("total")))
+    known = bronze_orders.where("id IS NOT NULL").groupBy(F.col("id").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("order_rows"))
+    lost, no_order = F.col("order_rows").isNull(), F.col("order_id").isNull()
+    steps = per_order.join(known, "order_id", "left").agg(
+        F.sum("once").alias("s1"), F.sum("again").alias("s2"), F.sum("menu").alias("s3"),
+        F.sum(F.when(no_order, -F.col("total"))).alias("s4"),
+        F.sum(F.when(lost & ~no_order, -F.col("total"))).alias("s5"),
+        F.sum(F.col("total") * (F.col("order_rows") - 1)).alias("s6"))
+    both = steps.withColumn("s7", order_mart.agg(F.sum("order_total")).scalar())
+    rows = [F.struct(F.lit(n).alias("step"), F.lit(item).alias("item"),
+                     F.coalesce(f"s{n}", F.lit(0.0)).alias("revenue")) for n, item in enumerate(REVENUE_STEPS, 1)]
+    return both.select(F.inline(F.array(*rows)))
+
+
+def run_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_reconciliation(raw.orders(spark, source_dir), raw.items(spark, source_dir),
+                                  raw.products(spark, source_dir), gold.aov_mart(spark, source_dir))
+
+
 # DuckDB statements of the reports over the raw exports, for tests.
 ORDER_DATE_FAILURES_SQL = r"""
 SELECT order_date, count(*) AS rows, min(id) AS first_order_id FROM raw_orders
@@ -195,3 +236,18 @@ SELECT k.line_id, k.source_file,
 FROM feed_kind k JOIN feed_files f USING (source_file)
 WHERE NOT (f.malformed_lines = 0 AND f.lines > f.blank_lines)
   AND (f.lines = f.blank_lines OR k.kind <> 'blank')""")
+
+REVENUE_RECONCILIATION_SQL = with_views("""
+, sums AS (SELECT
+  (SELECT sum(amount * quantity) FROM (SELECT DISTINCT * FROM raw_items)) AS lines_once,
+  (SELECT sum(amount * quantity) FROM raw_items) AS all_lines,
+  (SELECT sum(line_total) FROM fact_order_items) AS fact,
+  (SELECT sum(line_total) FROM fact_order_items WHERE order_id IS NULL) AS no_order,
+  (SELECT sum(line_total) FROM fact_order_items f
+   WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.id = f.order_id)) AS lost,
+  (SELECT sum(order_total) FROM (SELECT DISTINCT order_id, order_total FROM gold_avg_order_value)) AS orders_once,
+  (SELECT sum(order_total) FROM gold_avg_order_value) AS mart)
+SELECT CAST(s.step AS INTEGER) AS step, s.item, coalesce(s.revenue, 0.0) AS revenue FROM sums, LATERAL (VALUES
+  (1, 'distinct_lines', lines_once), (2, 'repeated_lines', all_lines - lines_once),
+  (3, 'repeated_menu_items', fact - all_lines), (4, 'null_order', -no_order), (5, 'unknown_order', -lost),
+  (6, 'repeated_orders', mart - orders_once), (7, 'order_mart', mart)) s(step, item, revenue)""")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,16 +38,11 @@ ITEM_PRODUCT_KEYS = ["product_id", "product", "sku"]
 MENU_PRODUCT_KEYS = ["product_id", "sku"]
 
 
-def _as_timestamp(df: DataFrame, name: str) -> DataFrame:
+def _timestamp(df: DataFrame, name: str) -> Column:
     """Parse text timestamps strictly; keep existing timestamps as UTC wall clock."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.StringType):
-        parsed = parse_iso_utc(name)
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        parsed = F.col(name).cast("timestamp_ntz")
-    else:
-        parsed = parse_iso_utc(F.col(name).cast("string"))
-    return df.withColumn(name, parsed)
+    if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.col(name).cast("timestamp_ntz")
+    return parse_iso_utc(F.col(name).cast("string"))
 
 
 def dim_customers(bronze_customers: DataFrame) -> DataFrame:
@@ -61,15 +57,21 @@ def dim_customers(bronze_customers: DataFrame) -> DataFrame:
     return df
 
 
-def dim_orders(bronze_orders: DataFrame) -> DataFrame:
+def dim_orders(bronze_orders: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """Orders keyed ``order_id`` / ``customer_id`` with ``order_date`` parsed to UTC.
 
-    Text that is not ISO 8601 (or names an impossible date) becomes null; rows are
-    neither filtered nor de-duplicated.
+    Text that is not ISO 8601 (or names an impossible date) is read by the first of
+    ``date_layouts`` (Spark date patterns, such as ``MM/dd/yyyy``) under which it is a
+    real date, as midnight UTC; text that fits none becomes null.  Rows are neither
+    filtered nor de-duplicated.
     """
     df = rename_if_absent(bronze_orders, {"id": "order_id", "user_id": "customer_id"})
     if "order_date" in df.columns:
-        df = _as_timestamp(df, "order_date")
+        text = F.col("order_date").cast("string")
+        # Patterns would also accept a longer year after a plus sign.
+        further = [F.when(~text.contains("+"), F.try_to_date(text, layout)).cast("timestamp_ntz")
+                   for layout in date_layouts]
+        df = df.withColumn("order_date", F.coalesce(_timestamp(df, "order_date"), *further))
     return df
 
 
@@ -77,8 +79,7 @@ def _numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
-def fact_order_items(bronze_items: DataFrame, bronze_products: DataFrame,
-                     compare_keys_as_text: bool = False) -> DataFrame:
+def fact_order_items(bronze_items: DataFrame, bronze_products: DataFrame) -> DataFrame:
     """Order lines left-joined to the menu, with ``line_total = measure * quantity``.
 
     * item ``id`` becomes ``order_item_id``; the menu's ``id`` becomes ``product_id``;
@@ -90,8 +91,7 @@ def fact_order_items(bronze_items: DataFrame, bronze_products: DataFrame,
       chosen on the joined columns and cast to double in place (bad text fails);
     * ``quantity`` is cast to bigint (a null fails the job) or added as 1.
 
-    Key types must agree (a text key never equals a number) unless
-    ``compare_keys_as_text`` is set, which compares both keys as strings.
+    Key types must agree, as a text key never equals a number.
     """
     items = rename_if_absent(bronze_items, {"id": "order_item_id"})
     menu = rename_if_absent(bronze_products, {"id": "product_id"})
@@ -108,19 +108,11 @@ def fact_order_items(bronze_items: DataFrame, bronze_products: DataFrame,
 
     left_type = items.schema["product_id"].dataType
     right_type = menu.schema["product_id"].dataType
-    if left_type != right_type:
-        if compare_keys_as_text:
-            items = items.withColumn("product_id", F.col("product_id").cast("string"))
-            menu = menu.withColumn("product_id", F.col("product_id").cast("string"))
-        elif not (_numeric(left_type) and _numeric(right_type)):
-            raise TypeError(
-                f"product keys differ in type: items {left_type.simpleString()}, "
-                f"menu {right_type.simpleString()}"
-            )
+    if left_type != right_type and not (_numeric(left_type) and _numeric(right_type)):
+        raise TypeError(f"product keys differ in type: items {left_type.simpleString()}, "
+                        f"menu {right_type.simpleString()}")
 
     joined = left_join_suffixed(items, menu, "product_id")
-    if compare_keys_as_text and left_type != right_type:
-        joined = joined.withColumn("product_id", F.col("product_id").cast(left_type))
 
     measure = first_present(joined.columns, ["amount", "price"])
     if measure is None:
@@ -157,7 +149,7 @@ def conform_tickets(bronze_tickets: DataFrame) -> DataFrame:
         df = resolve_alias(df, canonical, candidates)
     require_columns(df, ["ticket_id", "order_id"], "tickets")
     if "ticket_created_at" in df.columns:
-        df = _as_timestamp(df, "ticket_created_at")
+        df = df.withColumn("ticket_created_at", _timestamp(df, "ticket_created_at"))
     return df
 
 
@@ -169,6 +161,11 @@ def run_dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_orders(raw.orders(spark, source_dir))
 
 
+def run_dim_orders_with_slashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose dates may also be written month/day/year or, failing that, day/month/year."""
+    return dim_orders(raw.orders(spark, source_dir), ["MM/dd/yyyy", "dd/MM/yyyy"])
+
+
 def run_fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_order_items(raw.items(spark, source_dir), raw.products(spark, source_dir))
 
@@ -179,5 +176,12 @@ def run_conform_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # DuckDB statements of the silver tables over the raw exports, for tests.
 DIM_ORDERS_SQL = with_views("SELECT * FROM dim_orders")
+DIM_ORDERS_WITH_SLASHES_SQL = with_views("""
+SELECT r.id AS order_id, r.user_id AS customer_id,
+       coalesce(d.order_date,
+                CASE WHEN regexp_full_match(r.order_date, '\\d{2}/\\d{2}/\\d{4}')
+                     THEN coalesce(try_strptime(r.order_date, '%m/%d/%Y'), try_strptime(r.order_date, '%d/%m/%Y'))
+                END) AS order_date, r.status, r.store_id
+FROM raw_orders r POSITIONAL JOIN dim_orders d""")
 FACT_ORDER_ITEMS_SQL = with_views("SELECT * FROM fact_order_items")
 CONFORM_TICKETS_SQL = with_views("SELECT * FROM tickets")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import subject_words
 from larder.operators.topk import top_k_per_group
 from larder.plans import gold, silver
 from larder.plans.sql_views import with_views
-from larder.sources import raw
+from larder.session import stored
+from larder.sources import raw, ticket_feed
 
 
 def _hours_between(start: str, end: str):
@@ -79,6 +80,26 @@ def late_ticket_lines(tickets: DataFrame, feed: DataFrame, threshold_hours: floa
             .select("line_id", "ticket_id", "ticket_created_at", "landed_at", "lag_hours"))
 
 
+def ticket_status_history(tickets: DataFrame) -> DataFrame:
+    """One row per period in which a ticket kept its status, numbered in order of arrival.
+
+    ``tickets`` are conformed tickets with their line's ``landed_at``; ties are ordered
+    by ``line_id``, and rows without a ticket id are left out.  Statuses are compared as
+    written.  A period ends when the next one begins; the last is open (null).
+    Everything is computed from one shuffle by ticket.
+    """
+    arrival = Window.partitionBy("ticket_id").orderBy("landed_at", "line_id")
+    same = (F.row_number().over(arrival) > 1) & F.lag("ticket_status").over(arrival).eqNullSafe(F.col("ticket_status"))
+    periods = (tickets.where(F.col("ticket_id").isNotNull())
+               .select("ticket_id", "ticket_status", "landed_at", "line_id", (~same).cast("int").alias("starts"))
+               .withColumn("period", F.sum("starts").over(arrival).cast("int"))
+               .groupBy("ticket_id", "period")
+               .agg(F.first("ticket_status").alias("ticket_status"), F.min("landed_at").alias("valid_from"),
+                    F.count(F.lit(1)).alias("lines")))
+    following = F.lead("valid_from").over(Window.partitionBy("ticket_id").orderBy("period"))
+    return periods.select("ticket_id", "period", "ticket_status", "valid_from", following.alias("valid_to"), "lines")
+
+
 def order_scorecard(orders: DataFrame, fact: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per order id: status, copies, total, tickets and tickets per $10."""
     per_order = (orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
@@ -184,6 +205,12 @@ def run_late_ticket_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                              raw.feed_lines(spark, source_dir))
 
 
+def run_ticket_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status history of the whole feed, stored as a table and read back."""
+    load = ticket_feed.load_feed(raw.feed_lines(spark, source_dir), keep=("line_id", "source_file", "landed_at"))
+    return stored(ticket_status_history(silver.conform_tickets(load.records)))
+
+
 def run_order_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_scorecard(silver.run_dim_orders(spark, source_dir),
                            silver.run_fact_order_items(spark, source_dir),
@@ -337,3 +364,16 @@ LEFT JOIN (SELECT store_id, count(*) AS orders, sum(order_total) AS revenue,
            FROM gold_avg_order_value GROUP BY 1) a ON a.store_id = s.id
 LEFT JOIN (SELECT store_id, sum(ticket_count) AS tickets FROM gold_tickets_per_order GROUP BY 1) t
   ON t.store_id = s.id""")
+
+TICKET_STATUS_HISTORY_SQL = with_views("""
+, arrived AS (
+  SELECT t.ticket_id, t.ticket_status, f.landed_at,
+         row_number() OVER (PARTITION BY t.ticket_id ORDER BY f.landed_at, line_id) AS n,
+         row_number() OVER (PARTITION BY t.ticket_id, t.ticket_status ORDER BY f.landed_at, line_id) AS m
+  FROM tickets t JOIN ticket_feed f USING (line_id) WHERE t.ticket_id IS NOT NULL),
+periods AS (
+  SELECT ticket_id, ticket_status, min(landed_at) AS valid_from, count(*) AS lines, min(n) AS first_line
+  FROM arrived GROUP BY ticket_id, ticket_status, n - m)
+SELECT ticket_id, CAST(row_number() OVER w AS INTEGER) AS period, ticket_status, valid_from,
+       lead(valid_from) OVER w AS valid_to, lines
+FROM periods WINDOW w AS (PARTITION BY ticket_id ORDER BY first_line)""")

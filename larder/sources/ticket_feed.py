@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,21 +107,45 @@ def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType =
 
     Distinct (file, key) pairs are kept for accepted files only, so the work is
     bounded by files times schema width.  Declared keys keep their declared
-    type and order; other keys follow in name order as JSON text.  Only the
-    distinct key names reach the driver.  Raises ``ValueError`` when no file is
-    accepted.
+    type and order; other keys follow in name order as JSON text, also inside
+    declared objects.  Only the distinct key names reach the driver.  Raises
+    ``ValueError`` when no file is accepted.
     """
     ok_files = report.where("accepted").select("source_file")
+    objects = [f.name for f in declared.fields if isinstance(f.dataType, T.StructType)]
+
+    def keys_of(parent: str, text: Column) -> Column:
+        names = F.coalesce(F.json_object_keys(text), F.array().cast("array<string>"))
+        return F.transform(names, lambda key: F.struct(F.lit(parent).alias("parent"), key.alias("key")))
+
+    found = F.concat(keys_of("", F.col(body)),
+                     *[keys_of(name, F.get_json_object(body, f"$['{name}']")) for name in objects])
     pairs = (lines.where(~is_blank_line(body))
-             .select("source_file", F.explode(F.json_object_keys(body)).alias("key"))
+             .select("source_file", F.inline(found))
              .distinct()
              .join(ok_files, "source_file", "left_semi"))
-    keys = {r["key"] for r in pairs.select("key").distinct().collect()}
+    keys = {(r["parent"], r["key"]) for r in pairs.select("parent", "key").distinct().collect()}
     if not keys and ok_files.isEmpty():
         raise ValueError("the feed has no accepted line")
-    fields = [f for f in declared.fields if f.name in keys]
-    extra = sorted(keys - {f.name for f in declared.fields})
-    fields += [T.StructField(k, T.StringType()) for k in extra]
+
+    def others(parent: str, known: T.StructType) -> list[T.StructField]:
+        names = {key for above, key in keys if above == parent} - set(known.fieldNames())
+        return [T.StructField(name, T.StringType()) for name in sorted(names)]
+
+    fields = [T.StructField(f.name, T.StructType(f.dataType.fields + others(f.name, f.dataType)))
+              if f.name in objects else f for f in declared.fields if ("", f.name) in keys]
+    return T.StructType(fields + others("", declared))
+
+
+def _distinct_names(struct: T.StructType) -> T.StructType:
+    """The same fields, with underscores added to names that differ from an earlier one only in case."""
+    taken, fields = set(), []
+    for f in struct.fields:
+        name = f.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        fields.append(T.StructField(name, f.dataType))
     return T.StructType(fields)
 
 
@@ -141,6 +165,8 @@ def parse_records(object_lines: DataFrame, schema: T.StructType,
         if f in plain and f.dataType == T.LongType():
             number = value.try_cast("decimal(38,6)")
             value = F.when(number == F.floor(number), number.try_cast("bigint"))
+        elif f in plain and isinstance(f.dataType, T.StructType):
+            value = value.cast(_distinct_names(f.dataType))
         while f not in plain and name.lower() in taken:
             name += "_"
         taken.add(name.lower())
@@ -175,12 +201,14 @@ def quarantined_lines(classified: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
-              schema: T.StructType | None = None) -> FeedLoad:
+              schema: T.StructType | None = None,
+              keep: tuple[str, ...] = ("line_id", "source_file")) -> FeedLoad:
     """Strict batch load of landed feed lines.
 
     Every line is judged once: the per-file report (one small row per file) is
     checkpointed, and the records are then the non-blank lines of accepted
-    files, parsed with the union of their keys (or with ``schema`` when given).
+    files, parsed with the union of their keys (or with ``schema`` when given),
+    after the line columns named by ``keep``.
     """
     shared_dir(lines.sparkSession)
     classified = classify_lines(lines)
@@ -188,7 +216,7 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
     if schema is None:
         schema = record_schema(lines, report, declared)
     good = accepted_object_lines(lines, report)
-    records = parse_records(good, schema)
+    records = parse_records(good, schema, keep=keep)
     return FeedLoad(records, report, quarantined_lines(classified, report))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import parse_iso_utc, utc_instant
-from larder.plans import gold, incremental, silver
+from larder.plans import gold, incremental, silver, support
 from larder.sources import ticket_feed
 from larder.sources.csv_export import read_csv_export
 from larder.streaming import tickets
@@ -87,6 +87,33 @@ def test_feed_keeps_odd_keys_and_numbers(spark):
     assert [r["status"] for r in got] == ["open", "closed", None] and got[0]["Status_"] == "OPEN"
 
 
+def test_feed_keeps_nested_keys(spark, tmp_path):
+    meta = {"agent": "a", "app_version": "2", "Agent": "b", "device": {"name": "n", "parts": [1, {"x": None}]}}
+    records = ticket_feed.load_feed(feed(spark, {"a": [{"id": "1", "meta": meta}, {"id": "2", "meta": "text"}]})).records
+    records.write.parquet(str(tmp_path / "records"))
+    first, second = spark.read.parquet(str(tmp_path / "records")).orderBy("line_id").collect()
+    assert list(first["meta"][:2]) == ["a", "2"] and first["meta"]["Agent_"] == "b"
+    assert json.loads(first["meta"]["device"]) == meta["device"]
+    assert second["id"] == "2"
+
+
+def test_further_date_layouts(spark):
+    texts = ["03/04/2024", "13/04/2024", "2024-04-03", " 03/04/2024", "03/04/+12024", "3/4/2024", "31/02/2024", None]
+    orders = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, order_date string")
+    got = [r["order_date"] for r in silver.dim_orders(orders, ["MM/dd/yyyy", "dd/MM/yyyy"]).orderBy("order_id").collect()]
+    assert got == [datetime(2024, 3, 4), datetime(2024, 4, 13), datetime(2024, 4, 3)] + [None] * 5
+
+
+def test_status_history_with_ties_and_missing_statuses(spark):
+    rows = [(1, "t", None, 0), (2, "t", None, 0), (3, "t", "open", 0), (4, "t", "OPEN", 2), (5, "t", "open", 1),
+            (6, None, "open", 0)]
+    tickets_seen = spark.createDataFrame([(i, t, s, START + timedelta(hours=h)) for i, t, s, h in rows],
+                                         "line_id long, ticket_id string, ticket_status string, landed_at timestamp_ntz")
+    got = support.ticket_status_history(tickets_seen).orderBy("period").collect()
+    assert [(r["ticket_status"], r["lines"]) for r in got] == [(None, 2), ("open", 2), ("OPEN", 1)]
+    assert [r["valid_to"] for r in got] == [START, START + timedelta(hours=2), None]
+
+
 def test_mart_equals_full_rebuild_after_any_history(spark, tmp_path):
     def orders(ids):
         return spark.createDataFrame([(i, "placed") for i in ids], "order_id long, status string")

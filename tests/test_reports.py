@@ -2,7 +2,7 @@
 
 import pytest
 
-from larder.plans import customers, quality, sales, support
+from larder.plans import customers, quality, sales, silver, support
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (quality.run_orphan_tickets, quality.ORPHAN_TICKETS_SQL),
     (quality.run_feed_file_validation, quality.FEED_FILE_VALIDATION_SQL),
     (quality.run_quarantined_ticket_lines, quality.QUARANTINED_TICKET_LINES_SQL),
+    (quality.run_revenue_reconciliation, quality.REVENUE_RECONCILIATION_SQL),
+    (support.run_ticket_status_history, support.TICKET_STATUS_HISTORY_SQL),
+    (silver.run_dim_orders_with_slashes, silver.DIM_ORDERS_WITH_SLASHES_SQL),
 ]
 
 
