@@ -126,10 +126,10 @@ def _rivals(table: pa.Table, nearest: bool = False) -> pa.Table:
             docs[minor[one]].tolist(), docs[best[one]].tolist())})
     one, two = np.nonzero(alike >= PROMISING)
     one, found = minor[one], []
+    bands = np.stack(table["bands"].to_numpy())
     for part in np.array_split(np.arange(len(one)), len(one) // 65_536 + 1):
-        bands = (faces[one[part], :ROWS * BANDS] == faces[two[part], :ROWS * BANDS]).reshape(-1, ROWS, BANDS)
         # A pair is listed by the first band that it shares.
-        first = part[bands.all(axis=1).argmax(axis=1) == table["place"][0].as_py()]
+        first = part[(bands[one[part]] == bands[two[part]]).argmax(axis=1) == table["place"][0].as_py()]
         found += zip(docs[one[first]].tolist(), docs[two[first]].tolist())
     return _pair_table({(min(pair), max(pair)) for pair in found})
 
@@ -189,8 +189,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     crowds = stored(many.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn("blocks", blocks)
-                    .join(heads.select("doc", "face"), "doc")
-                    .select("band", "place", "block", "blocks", "doc", "face"))
+                    .join(heads.select("doc", "face", "bands"), "doc")
+                    .select("band", "place", "block", "blocks", "doc", "face", "bands"))
     stars = crowds.select("band", "block", "doc", "face").groupBy("band", "block").applyInArrow(
         _stars, "left long, right long")
     tried = stored(
@@ -204,13 +204,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     met = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(F.transform(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block")),
         lambda b: F.concat_ws("-", F.least(b, "block"), F.greatest(b, "block"))))
-    meetings = crowds.select("band", "place", F.explode(met).alias("meeting"), "doc", "face")
+    meetings = crowds.select("band", "place", F.explode(met).alias("meeting"), "doc", "face", "bands")
 
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
     def rivals(nearest: bool) -> DataFrame:
-        return (grouped(meetings).groupBy("band", "meeting")
+        return (grouped(meetings.drop("bands") if nearest else meetings).groupBy("band", "meeting")
                 .applyInArrow(lambda table: _rivals(table, nearest), "left long, right long"))
 
     links = stored(links.unionByName(confirmed(rivals(nearest=True).distinct())))

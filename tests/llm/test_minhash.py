@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from larder.llm import minhash_dedup
 from larder.llm.minhash_dedup import near_duplicates, signature
@@ -71,3 +72,22 @@ def test_signature_estimates_similarity():
     agree = np.mean([np.mean(signature(values[i:i + 800]) == signature(values[i + 200:i + 1000]))
                      for i in range(0, 2000, 250)])
     assert abs(agree - 0.6) < 0.05
+
+
+def test_first_shared_band_lists_the_pair():
+    """Made-up pairs near the limit: exactly one of the bands that a pair shares lists it."""
+    rng = random.Random(9)
+    texts = []
+    for i in range(600):
+        words = [f"w{rng.random()}" for _ in range(60)]
+        texts += [" ".join(words), " ".join(words[:50] + [f"x{i}"] + words[51:])]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc", "text"])
+    rows = pa.Table.from_batches(minhash_dedup._sketch(iter([batch])))
+    rows = rows.append_column("group", rows["doc"])
+    bands = np.stack(rows["bands"].to_numpy())
+    for i in range(0, len(texts), 2):
+        pair = rows.slice(i, 2)
+        shared = np.flatnonzero(bands[i] == bands[i + 1])
+        listed = [minhash_dedup._rivals(pair.append_column("place", pa.array([int(p)] * 2))).num_rows for p in shared]
+        alike = minhash_dedup._alike(*(np.frombuffer(f, np.uint8)[None] for f in pair["face"].to_pylist()))
+        assert sum(listed) == (len(shared) > 0 and alike[0, 0] >= minhash_dedup.PROMISING)
