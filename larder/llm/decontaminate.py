@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders, o
 words are lower-cased without punctuation.  Windows of template words are matched by
 hash join, and a match counts only if the placeholders are filled consistently: where
 the question repeats a value, the document must repeat one too, and only there.
+Windows with too few words of their own for a template are matched as written.
 """
 
 from __future__ import annotations
@@ -76,81 +77,103 @@ def _filling(template: np.ndarray, written: np.ndarray) -> str:
     return " ".join(str(values.index(v)) for v in values)
 
 
+def _window_keys(template: np.ndarray, written: np.ndarray, length: int) -> Iterator[tuple]:
+    """(place, exact, key, filling) of each window of a question; a shorter question is one window.
+
+    Windows with more placeholders than words are matched by the words as written.
+    """
+    size = min(length, len(template))
+    if not size:
+        return
+    windows = [(j, template[j:j + size]) for j in range(len(template) - size + 1)]
+    # Inside a document the question's first word may not open a sentence.
+    windows.append((0, np.concatenate([[NAME], template[1:size]])))
+    for j, own in windows:
+        words = written[j:j + size]
+        if 2 * np.count_nonzero(own > UNIT) >= size:
+            yield j, False, int(window_hashes(own, size).view(np.int64)[0]), _filling(own, words)
+        else:
+            yield j, True, int(window_hashes(words, size).view(np.int64)[0]), ""
+
+
 def _question_windows(length: int):
-    """All windows of each question; a shorter question is one window of its own length."""
+    """The keys of all windows of each question."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 template, written, rows = templates(data, offsets)
                 for i in range(end - first):
-                    a, b = rows[i], rows[i + 1]
-                    size = min(length, b - a)
-                    if not size:
-                        continue
-                    windows = [(j, template[a + j:a + j + size]) for j in range(b - a - size + 1)]
-                    # Inside a document the question's first word may not open a sentence.
-                    windows.append((0, np.concatenate([[NAME], template[a + 1:a + size]])))
-                    for j, own in windows:
-                        if 2 * np.count_nonzero(own > UNIT) >= size:
-                            out.append((batch.column(0)[first + i].as_py(), size, j,
-                                        int(window_hashes(own, size).view(np.int64)[0]),
-                                        _filling(own, written[a + j:a + j + size])))
-            names = ["item", "size", "place", "key", "filling"]
+                    own = slice(rows[i], rows[i + 1])
+                    item, size = batch.column(0)[first + i].as_py(), min(length, rows[i + 1] - rows[i])
+                    out += [(item, size, *key) for key in _window_keys(template[own], written[own], length)]
+            names = ["item", "size", "place", "exact", "key", "filling"]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], pa.schema(
-                [("item", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("key", pa.int64()),
-                 ("filling", pa.string())]))
+                [("item", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("exact", pa.bool_()),
+                 ("key", pa.int64()), ("filling", pa.string())]))
 
     return cut
 
 
 def _matching_windows(keys):
-    """Document windows whose hash is among ``keys`` (broadcast: window size -> sorted hashes)."""
+    """Document windows whose hash is among ``keys`` (broadcast: (size, exact) -> sorted hashes)."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, _, data, offsets in text_blocks(batch.column(1)):
                 template, written, rows = templates(data, offsets)
-                for size, wanted in keys.value.items():
-                    found = window_hashes(template, size).view(np.int64)
+                for (size, exact), wanted in keys.value.items():
+                    found = window_hashes(written if exact else template, size).view(np.int64)
                     place = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
                     at = np.flatnonzero(wanted[place] == found)
                     row = np.searchsorted(rows, at, "right") - 1
                     inside = at + size <= rows[row + 1]
                     at, row = at[inside], row[inside]
-                    fillings = [_filling(template[i:i + size], written[i:i + size]) for i in at]
+                    fillings = ["" if exact else _filling(template[i:i + size], written[i:i + size]) for i in at]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[first + row]), pa.array(np.full(len(at), size, np.int32)),
-                         pa.array(found[at]), pa.array(fillings, pa.string())], ["doc", "size", "key", "filling"])
+                         pa.array(np.full(len(at), exact)), pa.array(found[at]), pa.array(fillings, pa.string())],
+                        ["doc", "size", "exact", "key", "filling"])
 
     return match
 
 
+def _matches(docs: DataFrame, questions: DataFrame, key: str, text: str, keys_at_once: int) -> DataFrame:
+    """The question windows found in each document, as rows of ``questions`` with the document's key."""
+    keys = questions.select("size", "exact", "key").distinct()
+    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    blocks = -(-keys.count() // keys_at_once) or 1
+    hits = None
+    for block in range(blocks):
+        part = keys.where(F.pmod(F.hash("key"), F.lit(blocks)) == block).toPandas()
+        wanted = {(int(size), bool(exact)): np.sort(group["key"].to_numpy())
+                  for (size, exact), group in part.groupby(["size", "exact"])}
+        found = source.mapInArrow(_matching_windows(docs.sparkSession.sparkContext.broadcast(wanted)),
+                                  "doc long, size int, exact boolean, key long, filling string")
+        hits = found if hits is None else hits.unionByName(found)
+    return hits.distinct().join(questions, ["size", "exact", "key", "filling"])
+
+
+def _questions(benchmark: DataFrame, length: int) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long").alias("item"), "text").mapInArrow(
+        _question_windows(length), "item long, size int, place int, exact boolean, key long, filling string")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     length: int = WINDOW, keys_at_once: int = KEYS_AT_ONCE) -> DataFrame:
-    """Documents that share a consistent template window with a benchmark question.
+    """Documents that share a window with a benchmark question, as a template or as written.
 
     ``benchmark`` has (item_id, text).  Returns one row per document and question:
     (key, item_id, matched, windows), the question's windows found and all it has.
-    Windows with more placeholders than words are not used.  Null and empty texts
+    Windows made mostly of numbers, names and units match only as written, without
+    regard to case and punctuation.  Null and empty texts
     match nothing, repeated questions count once per id, and without questions or
     documents there are no rows.  Window hashes of the benchmark are broadcast in
     blocks of at most ``keys_at_once``; a larger benchmark takes one pass per block.
     """
-    questions = benchmark.select(F.col("item_id").cast("long").alias("item"), "text").mapInArrow(
-        _question_windows(length), "item long, size int, place int, key long, filling string")
-    keys = questions.select("size", "key").distinct()
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    blocks = -(-keys.count() // keys_at_once) or 1
-    hits = None
-    for block in range(blocks):
-        part = keys.where(F.pmod(F.hash("key"), F.lit(blocks)) == block).toPandas()
-        wanted = {int(size): np.sort(group["key"].to_numpy()) for size, group in part.groupby("size")}
-        found = source.mapInArrow(_matching_windows(docs.sparkSession.sparkContext.broadcast(wanted)),
-                                  "doc long, size int, key long, filling string")
-        hits = found if hits is None else hits.unionByName(found)
+    questions = _questions(benchmark, length)
     totals = questions.groupBy("item").agg(F.countDistinct("place").alias("windows"))
-    return (hits.distinct().join(questions, ["size", "key", "filling"]).groupBy("doc", "item")
+    return (_matches(docs, questions, key, text, keys_at_once).groupBy("doc", "item")
             .agg(F.countDistinct("place").alias("matched")).join(totals, "item")
             .select(F.col("doc").alias(key), F.col("item").alias("item_id"), "matched", "windows"))
 

@@ -28,6 +28,16 @@ def test_leaks_with_other_values(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_made_of_values(spark):
+    """Made-up question of numbers, names and units: a copy is found, other values are not."""
+    question = "Add 3 m, 14 m, 15 m, 92 m, 65 m, 35 m, 89 m and 79 m in Oslo, Rome, Paris and Bonn."
+    texts = ["see: " + question + " Thanks", question.replace("9", "8").replace("5", "6")]
+    docs = spark.createDataFrame([(i, t, None, 0.0) for i, t in enumerate(texts)], TEXTS)
+    benchmark = spark.createDataFrame([(5, question)], "item_id long, text string")
+    got = {r.doc_id: r for r in benchmark_leaks(docs, benchmark).collect()}
+    assert set(got) == {0} and got[0].matched == got[0].windows == 12
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     parts = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["kru", "sch", "ei", "grü"]}
