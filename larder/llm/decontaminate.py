@@ -20,6 +20,9 @@ from larder.llm.text_arrays import (BYTE_VALUES, lower_latin, span_hashes, text_
                                     word_spans)
 
 WINDOW = 13
+# Word pairs in sequence that a document must share with questions before it is dropped: one question
+# of eight words has them, shorter ones only together.
+EVIDENCE = 7
 KEYS_AT_ONCE = 1 << 22
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
          "mg g kg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons ml l liter "
@@ -80,19 +83,22 @@ def _filling(template: np.ndarray, written: np.ndarray) -> str:
 def _window_keys(template: np.ndarray, written: np.ndarray, length: int) -> Iterator[tuple]:
     """(place, exact, key, filling) of each window of a question; a shorter question is one window.
 
-    Windows with more placeholders than words are matched by the words as written.
+    A template needs as many words as half of a full window.  Windows with fewer are
+    matched by the words as written, and so is every question shorter than a window.
     """
     size = min(length, len(template))
     if not size:
         return
     windows = [(j, template[j:j + size]) for j in range(len(template) - size + 1)]
-    # Inside a document the question's first word may not open a sentence.
-    windows.append((0, np.concatenate([[NAME], template[1:size]])))
+    if size == length:
+        # Inside a document the question's first word may not open a sentence.
+        windows.append((0, np.concatenate([[NAME], template[1:size]])))
     for j, own in windows:
         words = written[j:j + size]
-        if 2 * np.count_nonzero(own > UNIT) >= size:
+        typed = 2 * np.count_nonzero(own > UNIT) >= length
+        if typed:
             yield j, False, int(window_hashes(own, size).view(np.int64)[0]), _filling(own, words)
-        else:
+        if not typed or size < length:
             yield j, True, int(window_hashes(words, size).view(np.int64)[0]), ""
 
 
@@ -166,7 +172,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     ``benchmark`` has (item_id, text).  Returns one row per document and question:
     (key, item_id, matched, windows), the question's windows found and all it has.
     Windows made mostly of numbers, names and units match only as written, without
-    regard to case and punctuation.  Null and empty texts
+    regard to case and punctuation.  A question shorter than a window has to be found
+    whole; very short ones occur by chance, see ``drop_leaks``.  Null and empty texts
     match nothing, repeated questions count once per id, and without questions or
     documents there are no rows.  Window hashes of the benchmark are broadcast in
     blocks of at most ``keys_at_once``; a larger benchmark takes one pass per block.
@@ -179,8 +186,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark question."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark question.
+
+    One question of eight words or more is enough.  Shorter ones count together, each
+    text once and by its pairs of neighbouring words, so that "Who wrote Hamlet?" alone
+    drops no document but a list of such questions is dropped.
+    """
+    found = _matches(docs, _questions(benchmark, WINDOW), "doc_id", "text", KEYS_AT_ONCE)
+    # The template of a question this short is the text as written and must not count twice.
+    found = found.where(F.col("exact") | (F.col("size") > EVIDENCE)).select("doc", "size", "key").distinct()
+    leaks = found.groupBy("doc").agg(F.sum(F.col("size") - 1).alias("pairs")).where(F.col("pairs") >= EVIDENCE)
+    return docs.join(leaks.select(F.col("doc").alias("doc_id")), "doc_id", "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,6 +38,18 @@ def test_leaks_made_of_values(spark):
     assert set(got) == {0} and got[0].matched == got[0].windows == 12
 
 
+def test_short_questions_drop_no_clean_documents(spark):
+    """Made-up short questions: chance matches stay, whole questions and lists of short ones go."""
+    short = ["Who wrote Hamlet?", "Who wrote Emma?", "Who painted Guernica?", "Where is Oslo?", "Why?"]
+    longer = "What is the name of the river that flows through Paris?"
+    texts = ["We asked who wrote Dracula and why.", "Nobody knows who wrote Hamlet, or why.", " ".join(short),
+             "So, " + longer.lower(), longer.replace("Paris", "London"), "Who wrote Hamlet? " * 9]
+    docs = spark.createDataFrame([(i, t, None, 0.0) for i, t in enumerate(texts)], TEXTS)
+    benchmark = spark.createDataFrame(list(enumerate([*short, short[0], short[0], short[0], longer])),
+                                      "item_id long, text string")
+    assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {0, 1, 5}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     parts = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["kru", "sch", "ei", "grü"]}
