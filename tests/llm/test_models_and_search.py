@@ -65,6 +65,20 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang for r in languages(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_grams(spark):
+    """Made-up texts: one language has nearly all of them, and the weights need several passes."""
+    rng = random.Random(5)
+    parts = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["kru", "sch", "ei", "grü"]}
+    langs = ["aa"] * 150 + ["bb"] * 8
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(20)), lang, 0.0)
+            for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, TEXTS)
+    got = {r.doc_id: r for r in languages(docs, fit_languages(docs, 100)).collect()}
+    assert [got[i].lang for i in range(len(rows))] == langs
+    whole = {r.doc_id: r for r in languages(docs, fit_languages(docs)).collect()}
+    assert all(np.isclose(got[i].bits, whole[i].bits) and got[i].accepted == whole[i].accepted for i in got)
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 7)))
