@@ -114,6 +114,13 @@ def _spread(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind).astype(np.int64), offsets[1:] // width
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about a quarter of a million tokens, so that working arrays stay small."""
+    for batch in batches:
+        for first, end, _, _ in text_blocks(batch.column("a"), BLOCK_BYTES):
+            yield batch.slice(first, end - first)
+
+
 def _pairs(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The id pair of each link of a batch (a, b) as one number, and where each row's links end."""
     (a, rows_a), (b, rows_b) = _spread(batch.column("a"), "<u4"), _spread(batch.column("b"), "<u4")
@@ -221,7 +228,7 @@ def _distinct(sizes: tuple[np.ndarray, np.ndarray]) -> Callable:
     """The distinct pairs of a task's links, sent on whenever too many have gathered."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in _blocks(batches):
             known = np.union1d(known, _pairs(batch, sizes)[0])
             if len(known) > KNOWN_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(known.astype(np.int64))], ["pair"])
@@ -252,7 +259,7 @@ def _counted(tokens: DataFrame, keys: np.ndarray, sizes: tuple[np.ndarray, np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(lookup.value.keys))
-        for batch in batches:
+        for batch in _blocks(batches):
             counts += np.bincount(lookup.value.find(_pairs(batch, sizes)[0])[1], minlength=len(counts))
         for slot in range(0, len(counts), SLICE):
             yield vector_batch([(slot, counts[slot:slot + SLICE])])
@@ -272,7 +279,7 @@ def _looked_up(tokens: DataFrame, pairs: PairCounts, sizes: tuple[np.ndarray, np
     table = tokens.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             links, ends = _pairs(batch, sizes)
             known, at = table.value.find(links)
             totals = np.zeros((2, len(links) + 1), np.int64)
