@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
-                                    runs, window_starts)
+                                    runs_among, window_starts)
 from larder.llm.text_arrays import BYTE_VALUES, span_hashes, window_hashes, word_spans
 
 
@@ -63,7 +63,7 @@ def phrase_marks(docs: DataFrame, windows: Windows, largest_group: int = LARGEST
     """Marks (see ``repeat_runs``) of all windows that also start in a smaller document."""
     found = classes(docs, windows)
     owners = found.where("doc < last").select("anchor", "content", F.col("doc").alias("owner"))
-    copied = (runs(docs, windows).join(owners, ["anchor", "content"]).where("doc > owner")
+    copied = (runs_among(docs, windows, owners).where("doc > owner")
               .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
     return copied.unionByName(judged(docs, found, windows, _in_smaller_document(windows),
                                      _first_owner, largest_group))

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from larder.llm.text_arrays import (BYTE_VALUES, anchored_runs, span_hashes, text_blocks, window_hashes,
                                     word_spans)
-from larder.session import shared_dir
+from larder.session import shared_dir, stored
 
 WHOLE_RUN = 2**31 - 1
 NO_KEY = -(2**63)
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 LARGEST_GROUP = 20_000
 MARKS = "doc long, content long, since int, until int"
 
@@ -57,19 +57,42 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def runs(docs: DataFrame, windows: Windows) -> DataFrame:
-    """One row (doc, anchor, content) per run of each document (columns ``doc``, ``text``)."""
+def runs_among(docs: DataFrame, windows: Windows, wanted: DataFrame) -> DataFrame:
+    """The runs of ``docs`` (columns ``doc``, ``text``) that ``wanted`` lists by (anchor, content).
+
+    Returns (doc, content) and the other columns of ``wanted``, one row per run.  A batch
+    sends each run once with the list of its documents, and the lists are opened after the
+    join, so a passage that many documents share crosses the shuffle as a few rows.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in text_blocks(batch.column(1)):
-                values, rows, _, _ = windows.symbols(data, offsets)
-                row, _, _, anchor, content = anchored_runs(values, rows, windows.length, windows.gram)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + row]), pa.array(_signed(anchor)), pa.array(_signed(content))],
-                    ["doc", "anchor", "content"])
+            anchor, content, doc = _batch_runs(batch, windows)
+            heads = _run_heads(anchor, content)
+            if len(anchor):
+                lists = pa.ListArray.from_arrays(np.append(heads, len(doc)).astype(np.int32), pa.array(doc))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[heads]), pa.array(content[heads]), lists],
+                                                 ["anchor", "content", "docs"])
+
+    sent = docs.select("doc", "text").mapInArrow(cut, "anchor long, content long, docs array<long>")
+    return sent.join(wanted, ["anchor", "content"]).withColumn("doc", F.explode("docs")).drop("anchor", "docs")
 
-    return docs.select("doc", "text").mapInArrow(cut, "doc long, anchor long, content long")
+
+def _batch_runs(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, content and document of all runs of a batch, equal runs next to each other."""
+    ids, parts = batch.column(0).to_numpy(zero_copy_only=False), [(np.zeros(0, np.int64),) * 3]
+    for first, _, data, offsets in text_blocks(batch.column(1)):
+        values, rows, _, _ = windows.symbols(data, offsets)
+        row, _, _, anchor, content = anchored_runs(values, rows, windows.length, windows.gram)
+        parts.append((_signed(anchor), _signed(content), ids[first + row]))
+    anchor, content, doc = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(content)
+    order = order[np.argsort(anchor[order], kind="stable")]
+    return anchor[order], content[order], doc[order]
+
+
+def _run_heads(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Where each distinct run begins."""
+    return np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))[:len(anchor)]
 
 
 def classes(docs: DataFrame, windows: Windows) -> DataFrame:
@@ -83,21 +106,10 @@ def classes(docs: DataFrame, windows: Windows) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
-            for first, _, data, offsets in text_blocks(batch.column(1)):
-                values, rows, _, _ = windows.symbols(data, offsets)
-                row, _, _, anchor, content = anchored_runs(values, rows, windows.length, windows.gram)
-                parts.append((_signed(anchor), _signed(content), ids[first + row]))
-            if not parts:
-                continue
-            anchor, content, doc = (np.concatenate(c) for c in zip(*parts))
+            anchor, content, doc = _batch_runs(batch, windows)
             if not len(anchor):
                 continue
-            order = np.argsort(content)
-            order = order[np.argsort(anchor[order], kind="stable")]
-            anchor, content, doc = anchor[order], content[order], doc[order]
-            heads = np.flatnonzero(np.concatenate(
-                [[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]))
+            heads = _run_heads(anchor, content)
             lowest = np.minimum.reduceat(doc, heads)
             # The distance to the largest document is mostly zero, which packs well.
             yield pa.RecordBatch.from_arrays(
@@ -244,7 +256,8 @@ def cut_marked(docs: DataFrame, marks: DataFrame, windows: Windows,
     ``marks`` has the columns of ``MARKS``; documents without marks lose nothing.
     Symbol bounds are an (n, 2) array of word positions, or empty for byte windows.
     """
-    per_doc = marks.groupBy("doc").agg(F.collect_list(F.struct("content", "since", "until")).alias("marks"))
+    # Stored first, so that no task compares runs and cuts texts at the same time.
+    per_doc = stored(marks).groupBy("doc").agg(F.collect_list(F.struct("content", "since", "until")).alias("marks"))
     names = ["doc", *fields]
     schema = ", ".join(["doc long", *(f"{n} {t}" for n, t in fields.items())])
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
-                                    runs, window_starts)
+                                    runs_among, window_starts)
 
 SYMBOL = 4           # bytes placed per refinement
 
@@ -73,7 +73,7 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
 def repeated_strings(docs: DataFrame, windows: Windows, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Marks (see ``repeat_runs``) of all windows that start at two places or more."""
     found = classes(docs, windows)
-    several = (runs(docs, windows).join(found.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    several = (runs_among(docs, windows, found.where("copies > 1").select("anchor", "content"))
                .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
     return several.unionByName(judged(docs, found, windows, _repeated_once(windows.length),
                                       _count_repeats, largest_group))
