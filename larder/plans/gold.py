@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.sums import exact_sum
 from larder.operators.joins import left_join_on_key, zero_if_null
 from larder.operators.schema import make_room, require_columns
 from larder.plans import silver
@@ -12,7 +13,7 @@ from larder.plans.sql_views import with_views
 from larder.sources import raw
 
 
-def _finite(c: str):
+def finite(c: str) -> Column:
     """The value, with NaN read as missing so sums skip it."""
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
@@ -26,7 +27,7 @@ def order_totals(fact: DataFrame) -> DataFrame:
     require_columns(fact, ["order_id", "line_total"], "fact_order_items")
     return (fact.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
-            .agg(F.coalesce(F.sum(_finite("line_total")), F.lit(0.0)).alias("order_total")))
+            .agg(F.coalesce(exact_sum(finite("line_total")), F.lit(0.0)).alias("order_total")))
 
 
 def ticket_counts(tickets: DataFrame) -> DataFrame:
@@ -49,8 +50,13 @@ def gold_avg_order_value(orders: DataFrame, fact: DataFrame) -> DataFrame:
     require_columns(orders, ["order_id"], "dim_orders")
     orders = make_room(make_room(orders, "order_total"), "overall_avg_order_value")
     with_total = zero_if_null(left_join_on_key(orders, totals, "order_id"), "order_total", 0.0)
-    overall = with_total.agg(F.avg("order_total")).scalar()
-    return with_total.withColumn("overall_avg_order_value", overall)
+    return with_overall_average(with_total)
+
+
+def with_overall_average(orders: DataFrame) -> DataFrame:
+    """Repeat the mean ``order_total`` on every row."""
+    overall = orders.agg(exact_sum(F.col("order_total")) / F.count("order_total")).scalar()
+    return orders.withColumn("overall_avg_order_value", overall)
 
 
 def gold_tickets_per_order(orders: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Pass ``schema`` to skip the inference pass when the types are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,18 +27,31 @@ FALSE_TOKENS = ["False", "FALSE", "false"]
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:inf|infinity)$"
 
-_SPARE = "__spare_field"
+_ODD_ROW = "__odd_row"  # the text of rows whose number of fields differs from the header's
 _NO_NULL = "\u0000"
 
 
 def _read_text(spark: SparkSession, path: str, multi_line: bool) -> tuple[DataFrame, list[str]]:
     header = spark.read.option("header", True).csv(path).columns
-    fields = [T.StructField(c, T.StringType()) for c in header] + [T.StructField(_SPARE, T.StringType())]
+    fields = [T.StructField(c, T.StringType()) for c in [*header, _ODD_ROW]]
     text = (spark.read.schema(T.StructType(fields))
             .options(header=True, escape='"', multiLine=multi_line, mode="PERMISSIVE",
-                     nullValue=_NO_NULL, enforceSchema=True)
+                     nullValue=_NO_NULL, enforceSchema=True, columnNameOfCorruptRecord=_ODD_ROW,
+                     columnPruning=False)
             .csv(path))
-    return text, header
+    return text.withColumn(_ODD_ROW, _fields(F.col(_ODD_ROW)) > len(header)), header
+
+
+def _fields(row: Column) -> Column:
+    """Number of fields of a row's text: commas outside quotes, and one."""
+    plain = F.regexp_replace(row, '"[^"]*"', "")
+    return F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) + 1
+
+
+def has_broken_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a field holds a line break, as then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def infer_types(text: DataFrame, columns: list[str]) -> dict[str, T.DataType]:
@@ -53,7 +66,7 @@ def infer_types(text: DataFrame, columns: list[str]) -> dict[str, T.DataType]:
             F.bool_and(v.isNull() | v.isin(*TRUE_TOKENS, *FALSE_TOKENS)).alias(f"b{i}"),
             F.count(v).alias(f"n{i}"),
         ]
-    checks.append(F.count_if(F.col(_SPARE).isNotNull()).alias("long_rows"))
+    checks.append(F.count_if(_ODD_ROW).alias("long_rows"))
     row = text.agg(*checks).first()
     if row["long_rows"]:
         raise ValueError(f"{row['long_rows']} rows have more fields than the header")
@@ -81,25 +94,20 @@ def _typed(c: str, dtype: T.DataType):
 
 def read_csv_export(spark: SparkSession, path: str, null_tokens: list[str] | None = None,
                     schema: dict[str, T.DataType] | None = None,
-                    multi_line: bool = True) -> DataFrame:
+                    multi_line: bool | None = None) -> DataFrame:
     """Read a CSV export with a header row into a typed DataFrame.
 
     Fields equal to a null token become null; other text is kept exactly (no
     trimming).  Rows with fewer fields are padded with nulls; rows with more
     fields than the header fail the read.  Columns keep header names and order.
-    Quoted line breaks are read as part of their field, at the cost of one task per
-    file.  ``multi_line=False`` splits large files among tasks and fails if a field
-    holds a line break.
+    Large files are split among tasks, unless a quoted field holds a line break: then
+    each file is read by one task.  ``multi_line`` says so in advance and saves a scan.
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
-    text, header = _read_text(spark, path, multi_line)
+    text, header = _read_text(spark, path, has_broken_fields(spark, path) if multi_line is None else multi_line)
     cleaned = text.select(
         *[F.when(F.col(c).isin(*tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in header],
-        _SPARE)
-    if not multi_line:
-        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-        if not spark.read.text(path).where(quotes % 2 == 1).isEmpty():
-            raise ValueError(f"{path} has line breaks inside fields; read it with multi_line=True")
+        _ODD_ROW)
     types = infer_types(cleaned, header) if schema is None else schema
-    cleaned = cleaned.where(F.assert_true(F.col(_SPARE).isNull(), "a row has more fields than the header").isNull())
+    cleaned = cleaned.where(F.assert_true(~F.coalesce(_ODD_ROW, F.lit(False)), "a row has more fields than the header").isNull())
     return cleaned.select(*[_typed(c, types.get(c, T.StringType())) for c in header])

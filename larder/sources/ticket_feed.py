@@ -9,14 +9,15 @@ any line that is not exactly one JSON object is rejected whole.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import is_blank_line, is_json_object
-from larder.session import shared_dir
+from larder.session import shared_dir, stored
 
 log = logging.getLogger("larder")
 
@@ -62,6 +63,31 @@ def read_jsonl_files(spark, path: str) -> DataFrame:
     )
 
 
+def read_numbered_files(spark, folder: str) -> DataFrame:
+    """Lines of all text files below ``folder``, each with its position in its file.
+
+    Returns line_id (from 1, blank lines counted), source_file (the path below the folder),
+    landed_at and body.  Large files are read in blocks by several tasks: the lines of
+    every block are counted, and the counts of earlier blocks are added to the position
+    inside the block.  The lines are stored once in the shared folder, so numbers never change.
+    """
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    modified = F.col("_metadata.file_modification_time")
+    lines = stored(text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified.cast("timestamp_ntz")).alias("landed_at"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("body")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+              .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines"))
+    # Paths come percent-encoded; a plus sign stands for itself.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    root = folder.rstrip("/") + "/"
+    return lines.join(blocks, ["file", "block"]).select(
+        (F.col("row") - F.col("first") + F.col("before") + 1).alias("line_id"),
+        F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("source_file"), "landed_at", "body")
+
+
 def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``line_kind``: blank, object (exactly one JSON object) or malformed."""
     kind = (F.when(is_blank_line(body), F.lit(BLANK))
@@ -137,15 +163,51 @@ def record_schema(lines: DataFrame, report: DataFrame, declared: T.StructType =
     return T.StructType(fields + others("", declared))
 
 
-def _distinct_names(struct: T.StructType) -> T.StructType:
+def nested_schema(object_lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
+                  body: str = "body") -> T.StructType:
+    """Schema of the union of keys of all records, with nested objects as typed fields at any depth.
+
+    Spark merges the records' own types.  Declared fields keep their type and come first, here
+    and inside nested objects; values of mixed types are kept as JSON text.
+    """
+    merged = object_lines.agg(F.schema_of_variant_agg(F.parse_json(body))).first()[0]
+    if merged == "VOID":
+        raise ValueError("the feed has no accepted line")
+    # The merged type is written as a column type, but for the word for records.
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda found: found[0].replace("OBJECT<", "STRUCT<")
+                 if found[0][0] != "`" else found[0], merged)
+    return _typed_fields(T.DataType.fromDDL(ddl) if ddl != "STRUCT<>" else T.StructType(), declared)
+
+
+def _typed_fields(found: T.DataType, declared: T.DataType | None = None) -> T.DataType:
+    """The type to read values with: declared types first, JSON text where no one type fits."""
+    if isinstance(found, T.StructType) and isinstance(declared, T.StructType | None) and (found.fields or declared):
+        known = {f.name: f.dataType for f in declared.fields} if declared else {}
+        types = {f.name: f.dataType for f in found.fields}
+        names = [name for name in known if name in types] + [name for name in types if name not in known]
+        return T.StructType([T.StructField(name, _typed_fields(types[name], known.get(name))) for name in names])
+    if declared is not None:
+        return declared
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_typed_fields(found.elementType))
+    if isinstance(found, T.DecimalType):
+        return T.DoubleType()
+    return found if isinstance(found, T.LongType | T.DoubleType | T.BooleanType) else T.StringType()
+
+
+def _distinct_names(struct: T.DataType) -> T.DataType:
     """The same fields, with underscores added to names that differ from an earlier one only in case."""
+    if isinstance(struct, T.ArrayType):
+        return T.ArrayType(_distinct_names(struct.elementType))
+    if not isinstance(struct, T.StructType):
+        return struct
     taken, fields = set(), []
     for f in struct.fields:
         name = f.name
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        fields.append(T.StructField(name, f.dataType))
+        fields.append(T.StructField(name, _distinct_names(f.dataType)))
     return T.StructType(fields)
 
 
@@ -165,7 +227,7 @@ def parse_records(object_lines: DataFrame, schema: T.StructType,
         if f in plain and f.dataType == T.LongType():
             number = value.try_cast("decimal(38,6)")
             value = F.when(number == F.floor(number), number.try_cast("bigint"))
-        elif f in plain and isinstance(f.dataType, T.StructType):
+        elif f in plain and isinstance(f.dataType, T.StructType | T.ArrayType):
             value = value.cast(_distinct_names(f.dataType))
         while f not in plain and name.lower() in taken:
             name += "_"
