@@ -39,7 +39,13 @@ def _read_text(spark: SparkSession, path: str, multi_line: bool) -> tuple[DataFr
                      nullValue=_NO_NULL, enforceSchema=True, columnNameOfCorruptRecord=_ODD_ROW,
                      columnPruning=False)
             .csv(path))
-    return text.withColumn(_ODD_ROW, _fields(F.col(_ODD_ROW)) > len(header)), header
+    # Spark refuses to read odd rows alone, so the test also looks at the first field.
+    with_first = F.concat_ws("", F.col(_ODD_ROW), F.substring(F.col(_quoted(header[0])), 1, 0))
+    return text.withColumn(_ODD_ROW, F.col(_ODD_ROW).isNotNull() & (_fields(with_first) > len(header))), header
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _fields(row: Column) -> Column:

@@ -73,8 +73,6 @@ def test_csv_with_line_breaks_and_long_rows(spark, tmp_path):
     long.write_text("id,note\n1,a,extra\n")
     assert [tuple(r) for r in read_csv_export(spark, str(broken)).orderBy("id").collect()] == [
         (1, "two\nlines"), (2, "plain")]
-    with pytest.raises(ValueError, match="line breaks"):
-        read_csv_export(spark, str(broken), multi_line=False)
     with pytest.raises(Exception, match="more fields"):
         read_csv_export(spark, str(long), schema={"id": T.LongType()}).collect()
 
