@@ -1,4 +1,4 @@
-"""Streaming order totals: order lines merged into stored totals as they land."""
+"""Streaming order totals: order lines are priced as they land and added up on read."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.sums import exact_sum
 from larder.plans import silver
+from larder.plans.gold import finite
 from larder.plans.sql_views import with_views
-from larder.streaming.batch_log import BatchLog, latest_by_key
-from larder.streaming.runner import StreamPaths, run_updates
+from larder.streaming.runner import StreamPaths, append_stream, appended
 
 # Shape of a landed order line, declared up front.
 ITEM_LINE_SCHEMA = T.StructType([
@@ -20,34 +21,25 @@ ITEM_LINE_SCHEMA = T.StructType([
     T.StructField("amount", T.DoubleType()),
 ])
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("total", T.DoubleType()),
-    T.StructField("lines", T.LongType()),
-])
-
-
 def run_order_totals_stream(spark: SparkSession, landing_dir: str, menu: DataFrame, paths: StreamPaths,
                             files_per_batch: int | None = None, available_now: bool = True):
-    """Price each arriving line against the menu and keep per-order totals as state.
+    """Price each arriving line against the menu and append its order id and value.
 
     The menu is a static table joined to the stream (null keys match, duplicate
-    menu ids fan out); only orders whose total changed are published per batch.
+    menu ids fan out).
     """
     reader = spark.readStream.schema(ITEM_LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     fact = silver.fact_order_items(reader.parquet(landing_dir), menu)
-    finite = F.nanvl(F.col("line_total"), F.lit(None).cast("double"))
-    totals = (fact.where(F.col("order_id").isNotNull()).groupBy("order_id")
-              .agg(F.sum(finite).alias("total"), F.count(F.lit(1)).alias("lines")))
-    return run_updates(spark, totals, paths, available_now, keys=["order_id"])
+    return append_stream(fact.where("order_id IS NOT NULL").select("order_id", "line_total"), paths, available_now)
 
 
 def order_totals_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current totals: one row per order id seen, 0.0 when all its lines are unpriced."""
-    current = latest_by_key(BatchLog(spark, paths.output).read(TOTALS_SCHEMA), ["order_id"])
-    return current.select("order_id", F.coalesce("total", F.lit(0.0)).alias("order_total"), "lines")
+    lines = appended(spark, paths, "order_id bigint, line_total double")
+    return lines.groupBy("order_id").agg(F.coalesce(exact_sum(finite("line_total")), F.lit(0.0)).alias("order_total"),
+                                         F.count(F.lit(1)).alias("lines"))
 
 
 # DuckDB statement of the final totals over all order lines, for tests.

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions import is_blank_line, is_json_object, parse_iso_utc, utc_instant, utc_wall_clock
 from larder.plans.sql_views import with_views
-from larder.sources.ticket_feed import TICKET_LINE_SCHEMA
-from larder.streaming.batch_log import BatchLog, latest_by_key
-from larder.streaming.runner import StreamPaths, run_updates
+from larder.sources.ticket_feed import TICKET_LINE_SCHEMA, parse_records
+from larder.streaming.runner import StreamPaths, append_stream, appended
 
 # Shape of a landed line, declared up front (streams do not infer schemas).
 LANDED_LINE_SCHEMA = T.StructType([
@@ -32,6 +32,7 @@ STREAM_RECORD_SCHEMA = T.StructType([f for f in TICKET_LINE_SCHEMA.fields if f.n
     "id", "order_id", "orderID", "created_at", "status", "channel", "subject", "tags", "meta")])
 
 BRONZE_SCHEMA = T.StructType(LANDED_LINE_SCHEMA.fields[:2] + STREAM_RECORD_SCHEMA.fields)
+BRONZE_LINE_COLUMNS = ("line_id", "source_file")
 QUARANTINE_SCHEMA = T.StructType(LANDED_LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
@@ -49,166 +50,101 @@ def judge(lines: DataFrame) -> DataFrame:
     return kept.withColumn("valid", is_json_object("body"))
 
 
-def parse_valid(judged: DataFrame) -> DataFrame:
-    parsed = F.from_json("body", STREAM_RECORD_SCHEMA)
-    return judged.where("valid").select(
-        "line_id", "source_file", "landed_at",
-        *[parsed[f.name].alias(f.name) for f in STREAM_RECORD_SCHEMA.fields])
-
-
-def _run(query_builder, paths: StreamPaths, process, available_now: bool = True):
-    writer = query_builder.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def parse_valid(judged: DataFrame, keep: tuple[str, ...] = ("line_id", "source_file", "landed_at")) -> DataFrame:
+    """Records of the valid lines, with keys read as the batch load reads them."""
+    return parse_records(judged.where("valid"), STREAM_RECORD_SCHEMA, keep=keep)
 
 
 def run_bronze_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                      files_per_batch: int | None = None, available_now: bool = True):
+                      files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Append valid lines to bronze and malformed lines to quarantine, exactly once."""
-    bronze = BatchLog(spark, f"{paths.output}/bronze")
-    quarantine = BatchLog(spark, f"{paths.output}/quarantine")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(batch).persist()
-        try:
-            quarantine.write(judged.where(~F.col("valid"))
-                             .select(*LANDED_LINE_SCHEMA.fieldNames(), F.lit("malformed").alias("reason")),
-                             batch_id)
-            bronze.write(parse_valid(judged).drop("landed_at"), batch_id)
-        finally:
-            judged.unpersist()
-
-    return _run(read_landed_lines(spark, landing_dir, files_per_batch), paths, process, available_now)
+    judged = judge(read_landed_lines(spark, landing_dir, files_per_batch))
+    malformed = judged.where(~F.col("valid")).select(*LANDED_LINE_SCHEMA.fieldNames(), F.lit("malformed").alias("reason"))
+    return [append_stream(parse_valid(judged, BRONZE_LINE_COLUMNS), paths.part("bronze"), available_now),
+            append_stream(malformed, paths.part("quarantine"), available_now)]
 
 
 def bronze_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return BatchLog(spark, f"{paths.output}/bronze").read(BRONZE_SCHEMA).drop("batch_id")
+    return appended(spark, paths.part("bronze"), BRONZE_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return BatchLog(spark, f"{paths.output}/quarantine").read(QUARANTINE_SCHEMA).drop("batch_id")
-
-
-COUNTS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
-                              T.StructField("ticket_count", T.LongType())])
+    return appended(spark, paths.part("quarantine"), QUARANTINE_SCHEMA)
 
 
 def run_ticket_counts_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                             files_per_batch: int | None = None, available_now: bool = True):
-    """Running ticket counts per order id, kept as state in the checkpoint.
-
-    Each batch publishes only the orders whose count changed.
-    """
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append order id and ticket id of every valid line that names an order."""
     valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
-    counts = (valid.where(F.col("order_id").isNotNull())
-              .groupBy("order_id").agg(F.count("id").alias("ticket_count")))
-    return run_updates(spark, counts, paths, available_now, keys=["order_id"])
+    return append_stream(valid.where("order_id IS NOT NULL").select("order_id", "id"), paths, available_now)
 
 
 def ticket_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest_by_key(BatchLog(spark, paths.output).read(COUNTS_SCHEMA), ["order_id"])
-
-
-VOLUME_SCHEMA = T.StructType([T.StructField("hour", T.TimestampNTZType()),
-                              T.StructField("channel", T.StringType()),
-                              T.StructField("id", T.StringType()),
-                              T.StructField("lines", T.LongType())])
+    """Tickets per order id over all lines so far."""
+    return (appended(spark, paths, "order_id bigint, id string")
+            .groupBy("order_id").agg(F.count("id").alias("ticket_count")))
 
 
 def run_volume_hourly_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                             files_per_batch: int | None = None, available_now: bool = True):
-    """Lines per arrival hour, channel and ticket id of each batch, added up on read.
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append arrival hour, channel and ticket id of every valid line.
 
-    No state is kept between batches, so no line is ever too late, in whatever order
-    files arrive.
+    No line is ever too late, in whatever order files arrive.
     """
-    log = BatchLog(spark, paths.output)
-    hour = F.date_trunc("hour", F.col("landed_at")).cast("timestamp_ntz")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        log.write(parse_valid(judge(batch)).groupBy(hour.alias("hour"), "channel", "id")
-                  .agg(F.count(F.lit(1)).alias("lines")), batch_id)
-
-    return _run(read_landed_lines(spark, landing_dir, files_per_batch), paths, process, available_now)
+    valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
+    landed = F.col("landed_at")
+    hour = F.make_timestamp_ntz(F.year(landed), F.month(landed), F.day(landed), F.hour(landed), F.lit(0), F.lit(0))
+    return append_stream(valid.select(hour.alias("hour"), "channel", "id"), paths, available_now)
 
 
 def volume_hourly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    per_id = (BatchLog(spark, paths.output).read(VOLUME_SCHEMA)
-              .groupBy("hour", "channel", "id").agg(F.sum("lines").alias("lines")))
+    """Lines and distinct tickets per arrival hour and channel."""
+    per_id = (appended(spark, paths, "hour timestamp_ntz, channel string, id string")
+              .groupBy("hour", "channel", "id").agg(F.count(F.lit(1)).alias("lines")))
     return per_id.groupBy("hour", "channel").agg(F.sum("lines").alias("lines"), F.count("id").alias("tickets"))
 
 
-CREATED_WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
-                                      T.StructField("window_end", T.TimestampNTZType()),
-                                      T.StructField("tickets", T.LongType())])
-
-
 def run_created_windows_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
                                files_per_batch: int | None = None, available_now: bool = True,
-                               allowed_lateness: str = "1 day"):
-    """Hourly ticket counts by creation time; lines created before the watermark are dropped.
+                               allowed_lateness: str = "1 day") -> StreamingQuery:
+    """Append the creation hour of every valid line that is not too late.
 
-    The watermark trails the latest creation time seen by ``allowed_lateness``;
-    a line whose creation hour is already behind it no longer changes counts.
+    The watermark trails the end of the newest creation hour seen by ``allowed_lateness``;
+    lines of hours that ended before it are dropped.  Until then, a line id counts once.
     """
     valid = parse_valid(judge(read_landed_lines(spark, landing_dir, files_per_batch)))
-    created = valid.withColumn("created", utc_instant(parse_iso_utc("created_at")))
-    windows = (created.where(F.col("created").isNotNull())
-               .withWatermark("created", allowed_lateness)
-               .groupBy(F.window("created", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("tickets"))
-               .select(utc_wall_clock(F.col("w.start")).alias("window_start"),
-                       utc_wall_clock(F.col("w.end")).alias("window_end"), "tickets"))
-    return run_updates(spark, windows, paths, available_now, keys=["window_start", "window_end"])
+    hour = F.window(utc_instant(parse_iso_utc("created_at")), "1 hour")
+    lines = (valid.select("line_id", hour.alias("hour")).select("line_id", F.col("hour.end").alias("hour_end"))
+             .where("hour_end IS NOT NULL").withWatermark("hour_end", allowed_lateness)
+             .dropDuplicates(["line_id", "hour_end"]))
+    return append_stream(lines.select(utc_wall_clock(F.col("hour_end")).alias("window_end")), paths, available_now)
 
 
 def created_windows_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest_by_key(BatchLog(spark, paths.output).read(CREATED_WINDOW_SCHEMA),
-                         ["window_start", "window_end"])
-
-
-DEDUP_SCHEMA = T.StructType([
-    T.StructField("body_key", T.StringType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("copies", T.LongType()),
-])
-
-
-def _merge_copies(rows: DataFrame) -> DataFrame:
-    """One row per body: its line with the smallest id, and all copies."""
-    return (rows.groupBy("body_key")
-            .agg(F.min_by(F.struct("line_id", "id", "order_id", "status"), "line_id").alias("first"),
-                 F.sum("copies").alias("copies"))
-            .select("body_key", "first.*", "copies"))
+    """Tickets per hour of creation."""
+    start = F.col("window_end") - F.expr("INTERVAL 1 HOUR")
+    return (appended(spark, paths, "window_end timestamp_ntz")
+            .groupBy(start.alias("window_start"), "window_end").agg(F.count(F.lit(1)).alias("tickets")))
 
 
 def run_dedup_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                     files_per_batch: int | None = None, available_now: bool = True):
-    """Store each distinct valid body once per batch, with its earliest line and its copies.
+                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append every valid line with the SHA-256 of its body, which tells redelivered lines.
 
-    Bodies are keyed by their SHA-256 and merged on read, so a redelivery of any age
-    is recognised and nothing expires.
+    Bodies are compared on read, so a redelivery of any age is recognised.
     """
-    log = BatchLog(spark, paths.output)
-    parsed = F.from_json("body", STREAM_RECORD_SCHEMA)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = judge(batch).where("valid").select(
-            F.sha2("body", 256).alias("body_key"), "line_id", parsed["id"].alias("id"),
-            parsed["order_id"].alias("order_id"), parsed["status"].alias("status"), F.lit(1).alias("copies"))
-        log.write(_merge_copies(rows), batch_id)
-
-    return _run(read_landed_lines(spark, landing_dir, files_per_batch), paths, process, available_now)
+    judged = judge(read_landed_lines(spark, landing_dir, files_per_batch)).withColumn("body_key", F.sha2("body", 256))
+    rows = parse_valid(judged, ("body_key", "line_id")).select("body_key", "line_id", "id", "order_id", "status")
+    return append_stream(rows, paths, available_now)
 
 
 def dedup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _merge_copies(BatchLog(spark, paths.output).read(DEDUP_SCHEMA)).drop("body_key")
+    """One row per distinct body: its line with the smallest id, and its copies."""
+    rows = appended(spark, paths, "body_key string, line_id bigint, id string, order_id bigint, status string")
+    return (rows.groupBy("body_key")
+            .agg(F.min_by(F.struct("line_id", "id", "order_id", "status"), "line_id").alias("first"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select("first.*", "copies"))
 
 
 # DuckDB statements of the streams' final results over the whole feed, for tests.

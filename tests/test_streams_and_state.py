@@ -73,21 +73,6 @@ def test_fetch_fails_on_unreachable_source(spark, scratch):
     assert FetchError.__mro__[1] is RuntimeError
 
 
-def test_batch_log_compaction_keeps_results(spark, scratch):
-    from larder.streaming.batch_log import BatchLog, latest_by_key
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    log = BatchLog(spark, f"{scratch}/log")
-    log.write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
-    log.write(spark.createDataFrame([(1, 11)], schema), 1)
-    assert not log.write(spark.createDataFrame([(1, 99)], schema), 1)
-    assert log.compact(schema, ["k"]) == 1
-    log.write(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
-    got = sorted(tuple(r) for r in latest_by_key(log.read(schema), ["k"]).collect())
-    assert got == [(1, 11), (2, 21), (3, 30)]
-
-
 def test_created_windows_drop_lines_behind_the_watermark(spark, scratch):
     t0 = dt.datetime(2024, 1, 8)
     schema = ticket_streams.LANDED_LINE_SCHEMA
@@ -120,21 +105,38 @@ def test_fetch_lands_exact_copies(spark, scratch, sf_small):
         assert row.bytes == p.stat().st_size
 
 
-def test_stream_compacts_its_log_and_keeps_results(spark, scratch):
-    from larder.streaming.runner import run_updates
-
-    t0 = dt.datetime(2024, 1, 1)
-    schema = ticket_streams.LANDED_LINE_SCHEMA
-    landing = f"{scratch}/landing"
-    # Made-up lines, one file per batch, all for order 7.
-    for i in range(5):
-        line = (i, f"f{i}", t0 + dt.timedelta(minutes=i), '{"id": "t%d", "order_id": 7}' % i)
-        spark.createDataFrame([line], schema).coalesce(1).write.mode("append").parquet(landing)
-    paths = StreamPaths(f"{scratch}/cp-{uuid.uuid4().hex}", f"{scratch}/counts")
-    valid = ticket_streams.parse_valid(ticket_streams.judge(
-        ticket_streams.read_landed_lines(spark, landing, files_per_batch=1)))
-    counts = valid.groupBy("order_id").agg(F.count("id").alias("ticket_count"))
-    run_updates(spark, counts, paths, True, keys=["order_id"], compact_every=2)
-    got = [tuple(r) for r in ticket_streams.ticket_counts_table(spark, paths).collect()]
-    assert got == [(7, 5)]
-    assert spark.read.parquet(f"{paths.output}/snapshot_commits").count() == 2
+def landed(spark, landing, rows):
+    """Land made-up lines (id, landing time, body) as one file."""
+    lines = [(i, f"f{i}", at, body) for i, at, body in rows]
+    spark.createDataFrame(lines, ticket_streams.LANDED_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_output_of_another_checkpoint_is_refused(spark, scratch):
+    landing, t0 = f"{scratch}/landing", dt.datetime(2024, 1, 1)
+    paths = StreamPaths(f"{scratch}/one", f"{scratch}/counts")
+    for i in range(5):  # one batch per file, all for order 7
+        landed(spark, landing, [(i, t0, '{"id": "t%d", "order_id": 7}' % i)])
+    ticket_streams.run_ticket_counts_stream(spark, landing, paths, files_per_batch=1)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ticket_streams.run_ticket_counts_stream(spark, landing, StreamPaths(f"{scratch}/two", paths.output))
+    assert [tuple(r) for r in ticket_streams.ticket_counts_table(spark, paths).collect()] == [(7, 5)]
+
+
+def test_order_ids_are_read_as_in_the_batch_load(spark, scratch):
+    landing, paths = f"{scratch}/landing", StreamPaths(f"{scratch}/cp", f"{scratch}/counts")
+    landed(spark, landing, [(i, dt.datetime(2024, 1, 1), '{"id": "a", "order_id": %s}' % n)
+                            for i, n in enumerate(['"12"', "12.0", "12", "12.5"])])
+    ticket_streams.run_ticket_counts_stream(spark, landing, paths)
+    assert [tuple(r) for r in ticket_streams.ticket_counts_table(spark, paths).collect()] == [(12, 3)]
+
+
+def test_arrival_hours_follow_no_time_zone(spark, scratch):
+    landing, paths = f"{scratch}/landing", StreamPaths(f"{scratch}/cp", f"{scratch}/volume")
+    landed(spark, landing, [(1, dt.datetime(2024, 3, 10, 2, 30), '{"id": "a", "channel": "web"}')])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # no such hour there
+    try:
+        ticket_streams.run_volume_hourly_stream(spark, landing, paths)
+        rows = ticket_streams.volume_hourly_table(spark, paths).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in rows] == [(dt.datetime(2024, 3, 10, 2), "web", 1, 1)]
