@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.joins import left_join_on_key, zero_if_null
 from larder.plans import gold, silver
 from larder.plans.sql_views import with_views
 from larder.sources import raw
@@ -47,15 +48,21 @@ def approx_order_total_quantiles(aov_mart: DataFrame, quantiles=(0.5, 0.9, 0.99)
         .select(F.col("p.q").alias("q"), F.col("p.value").alias("value"))
 
 
-def sampled_aov_estimate(aov_mart: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def sampled_aov_estimate(orders: DataFrame, items: DataFrame, menu: DataFrame, fraction: float = 0.01,
+                         seed: int = 7) -> DataFrame:
     """Average order value estimated from a Bernoulli sample of order rows.
 
+    Only the order lines of sampled orders are priced and added up.
+
     Returns the sample size, the estimate, its standard error and a 95%
     normal-approximation interval, next to the sampling fraction.  The sample
     is drawn per partition, so no task sees more than its own rows.
     """
-    sample = aov_mart.sample(withReplacement=False, fraction=fraction, seed=seed)
-    stats = sample.agg(F.count(F.lit(1)).alias("sample_orders"),
+    sampled = orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = items.join(sampled.select("order_id"), "order_id", "left_semi")
+    totals = gold.order_totals(silver.fact_order_items(lines, menu))
+    values = zero_if_null(left_join_on_key(sampled, totals, "order_id"), "order_total", 0.0)
+    stats = values.agg(F.count(F.lit(1)).alias("sample_orders"),
                        F.avg("order_total").alias("estimated_aov"),
                        F.stddev_samp("order_total").alias("sd"))
     se = F.col("sd") / F.sqrt(F.col("sample_orders"))
@@ -81,7 +88,8 @@ def run_approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> Da
 
 
 def run_sampled_aov_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sampled_aov_estimate(gold.aov_mart(spark, source_dir))
+    return sampled_aov_estimate(silver.dim_orders(raw.orders(spark, source_dir)), raw.items(spark, source_dir),
+                                raw.products(spark, source_dir))
 
 
 # Exact answers the estimates are checked against, in DuckDB over the raw exports.

@@ -11,6 +11,7 @@ from larder.functions import parse_iso_utc
 from larder.plans import gold, silver
 from larder.plans.sql_views import with_views
 from larder.sources import raw, ticket_feed
+from larder.warehouse import reports_warehouse
 
 
 def _stack(one_row: DataFrame, label: str, rows: list[tuple[str, list[str]]], names: list[str]) -> DataFrame:
@@ -137,7 +138,10 @@ def run_feed_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quarantined_ticket_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ticket_feed.load_feed(raw.feed_lines(spark, source_dir)).quarantine
+    """The quarantined lines of the whole feed, stored as a table and read back."""
+    wh = reports_warehouse(spark)
+    wh.store("reports", "quarantined_ticket_lines", ticket_feed.load_feed(raw.feed_lines(spark, source_dir)).quarantine)
+    return wh.table("reports", "quarantined_ticket_lines")
 
 
 REVENUE_STEPS = ["distinct_lines", "repeated_lines", "repeated_menu_items", "null_order", "unknown_order",

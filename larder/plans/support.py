@@ -9,8 +9,8 @@ from larder.functions import subject_words
 from larder.operators.topk import top_k_per_group
 from larder.plans import gold, silver
 from larder.plans.sql_views import with_views
-from larder.session import stored
 from larder.sources import raw, ticket_feed
+from larder.warehouse import reports_warehouse
 
 
 def _hours_between(start: str, end: str):
@@ -208,7 +208,9 @@ def run_late_ticket_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_ticket_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The status history of the whole feed, stored as a table and read back."""
     load = ticket_feed.load_feed(raw.feed_lines(spark, source_dir), keep=("line_id", "source_file", "landed_at"))
-    return stored(ticket_status_history(silver.conform_tickets(load.records)))
+    wh = reports_warehouse(spark)
+    wh.store("reports", "ticket_status_history", ticket_status_history(silver.conform_tickets(load.records)))
+    return wh.table("reports", "ticket_status_history")
 
 
 def run_order_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.session import shared_dir
+
 log = logging.getLogger("larder")
 
 LAYERS = ("bronze", "silver", "gold")
@@ -226,6 +228,11 @@ class Warehouse:
                 .select("layer", "table_name", "row_count", "columns"))
 
 
+def reports_warehouse(spark: SparkSession) -> Warehouse:
+    """Where single reports and models keep their results: one warehouse in the session's shared folder."""
+    return Warehouse(spark, f"{shared_dir(spark)}/reports", layers=("reports",))
+
+
 def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
     """Publish an earlier committed version again, recording it as the newest commit."""
     row = (wh.spark.read.schema(MANIFEST_SCHEMA).parquet(wh.manifest_path)
