@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units turn into typed placeholders, other
 words are lower-cased without punctuation.  Windows of template words are matched by
 hash join, and a match counts only if the placeholders are filled consistently: where
-the question repeats a value, the document must repeat one too, and only there.
+the question repeats a value, the document must repeat one too.
 Windows with too few words of their own for a template are matched as written.
 """
 
@@ -34,6 +34,8 @@ IS_DIGIT, IS_CAPITAL, IS_SMALL, ENDS_SENTENCE, IS_MARK = (np.zeros(256, bool) fo
 IS_DIGIT[48:58] = IS_CAPITAL[65:91] = IS_SMALL[97:123] = True
 ENDS_SENTENCE[[ord(c) for c in ".!?:"]] = True
 IS_MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
+# First byte of a two-byte capital, and the range of its second byte: accented Latin, Greek, Cyrillic.
+CAPITAL_RANGES = [(0xC3, 0x80, 0x9E), (0xCE, 0x86, 0xAB), (0xD0, 0x80, 0xAF)]
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -48,11 +50,37 @@ def _unit_hashes() -> np.ndarray:
 UNIT_HASHES = _unit_hashes()
 
 
+def _marks(data: np.ndarray) -> np.ndarray:
+    """Bytes of punctuation: ASCII marks, and dashes, quotation marks and dots from U+2010 to U+2027."""
+    marks = IS_MARK[data]
+    wide = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] >= 0x90) & (data[2:] <= 0xA7))
+    for i in range(3):
+        marks[wide + i] = True
+    return marks
+
+
+def _capitalised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words that begin with a capital and go on with another kind of letter."""
+    padded = np.append(data, [32, 32, 32, 32])
+    def capital(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        one, two = padded[at], padded[at + 1]
+        wide = np.zeros(len(at), bool)
+        for lead, low, high in CAPITAL_RANGES:
+            wide |= (one == lead) & (two >= low) & (two <= high)
+        return IS_CAPITAL[one] | wide, wide
+
+    first, wide = capital(starts)
+    second = starts + 1 + wide
+    small = (IS_SMALL[padded[second]] | (padded[second] >= 0xC3)) & ~capital(second)[0]
+    return first & small & (second < ends)
+
+
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template words, the words as written (as hashes), and each row's first word.
 
     Words made of punctuation alone are left out.  A word with a digit is a number; a
-    word with a capital and then a small letter is a name unless it opens a sentence.
+    word with a capital and then a small letter is a name unless it opens a sentence; a
+    word from the list of units is a unit right after a number.
     """
     starts, ends, rows = word_spans(data, offsets)
     if not len(starts):
@@ -60,24 +88,28 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     opens = np.ones(len(starts), bool)
     opens[1:] = ENDS_SENTENCE[data[ends[:-1] - 1]]
     opens[rows[:-1][rows[:-1] < len(starts)]] = True
-    letters = np.concatenate([[0], np.cumsum(~IS_MARK[data])])
+    marks = _marks(data)
+    letters = np.concatenate([[0], np.cumsum(~marks)])
     digits = np.concatenate([[0], np.cumsum(IS_DIGIT[data])])
-    plain = data[~IS_MARK[data]]
+    plain = data[~marks]
     a, b = letters[starts], letters[ends]
     real = b > a
     written = _hashes(plain, a[real], b[real])
+    rows = np.concatenate([[0], np.cumsum(real)])[rows]
+    number = (digits[ends] > digits[starts])[real]
+    counted = np.append(False, number[:-1])[:len(number)]
+    counted[rows[:-1][rows[:-1] < len(number)]] = False
     place = np.minimum(np.searchsorted(UNIT_HASHES, written), len(UNIT_HASHES) - 1)
-    template = np.where(UNIT_HASHES[place] == written, UNIT, written)
-    second = np.append(plain, 32)[np.minimum(a[real] + 1, b[real])]
-    template[IS_CAPITAL[plain[a[real]]] & IS_SMALL[second] & ~opens[real]] = NAME
-    template[(digits[ends] > digits[starts])[real]] = NUMBER
-    return template, written, np.concatenate([[0], np.cumsum(real)])[rows]
+    template = np.where((UNIT_HASHES[place] == written) & counted, UNIT, written)
+    template[_capitalised(plain, a[real], b[real]) & ~opens[real]] = NAME
+    template[number] = NUMBER
+    return template, written, rows
 
 
-def _filling(template: np.ndarray, written: np.ndarray) -> str:
-    """Which placeholders of a window hold the same value: "0 1 0" if the first and third do."""
+def _filling(template: np.ndarray, written: np.ndarray) -> list[int]:
+    """For each placeholder of a window, the first one with the same value: 0, 1, 0 if the third repeats the first."""
     values = written[template <= UNIT].tolist()
-    return " ".join(str(values.index(v)) for v in values)
+    return [values.index(v) for v in values]
 
 
 def _window_keys(template: np.ndarray, written: np.ndarray, length: int) -> Iterator[tuple]:
@@ -99,7 +131,7 @@ def _window_keys(template: np.ndarray, written: np.ndarray, length: int) -> Iter
         if typed:
             yield j, False, int(window_hashes(own, size).view(np.int64)[0]), _filling(own, words)
         if not typed or size < length:
-            yield j, True, int(window_hashes(words, size).view(np.int64)[0]), ""
+            yield j, True, int(window_hashes(words, size).view(np.int64)[0]), []
 
 
 def _question_windows(length: int):
@@ -116,7 +148,7 @@ def _question_windows(length: int):
             names = ["item", "size", "place", "exact", "key", "filling"]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], pa.schema(
                 [("item", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("exact", pa.bool_()),
-                 ("key", pa.int64()), ("filling", pa.string())]))
+                 ("key", pa.int64()), ("filling", pa.list_(pa.int32()))]))
 
     return cut
 
@@ -135,11 +167,11 @@ def _matching_windows(keys):
                     row = np.searchsorted(rows, at, "right") - 1
                     inside = at + size <= rows[row + 1]
                     at, row = at[inside], row[inside]
-                    fillings = ["" if exact else _filling(template[i:i + size], written[i:i + size]) for i in at]
+                    fillings = [[] if exact else _filling(template[i:i + size], written[i:i + size]) for i in at]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[first + row]), pa.array(np.full(len(at), size, np.int32)),
-                         pa.array(np.full(len(at), exact)), pa.array(found[at]), pa.array(fillings, pa.string())],
-                        ["doc", "size", "exact", "key", "filling"])
+                         pa.array(np.full(len(at), exact)), pa.array(found[at]), pa.array(fillings, pa.list_(pa.int32()))],
+                        ["doc", "size", "exact", "key", "filled"])
 
     return match
 
@@ -155,14 +187,16 @@ def _matches(docs: DataFrame, questions: DataFrame, key: str, text: str, keys_at
         wanted = {(int(size), bool(exact)): np.sort(group["key"].to_numpy())
                   for (size, exact), group in part.groupby(["size", "exact"])}
         found = source.mapInArrow(_matching_windows(docs.sparkSession.sparkContext.broadcast(wanted)),
-                                  "doc long, size int, exact boolean, key long, filling string")
+                                  "doc long, size int, exact boolean, key long, filled array<int>")
         hits = found if hits is None else hits.unionByName(found)
-    return hits.distinct().join(questions, ["size", "exact", "key", "filling"])
+    filled = F.col("filled")
+    consistent = F.transform("filling", lambda first, i: F.get(filled, first) == F.get(filled, i))
+    return hits.distinct().join(questions, ["size", "exact", "key"]).where(F.forall(consistent, lambda same: same))
 
 
 def _questions(benchmark: DataFrame, length: int) -> DataFrame:
     return benchmark.select(F.col("item_id").cast("long").alias("item"), "text").mapInArrow(
-        _question_windows(length), "item long, size int, place int, exact boolean, key long, filling string")
+        _question_windows(length), "item long, size int, place int, exact boolean, key long, filling array<int>")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",

@@ -60,14 +60,16 @@ def walk(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, reach: int) -
     return cells
 
 
-def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """Rows (id, v) with finite vectors other than zero, all of the most common length."""
+def _usable(vectors: DataFrame, key: str, vector: str, length: int | None = None) -> DataFrame:
+    """Rows (id, v) with finite vectors other than zero, all of ``length`` or else the most common length."""
     v = F.col("v")
     good = (vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
             .where(v.isNotNull() & F.forall(v, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
                    & F.exists(v, lambda x: x != 0)))
-    length = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("v") == (length["n"] if length else 0))
+    if length is not None:
+        return good.where(F.size("v") == length)
+    common = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return good.where(F.size("v") == (common["n"] if common else 0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -83,8 +85,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     with null or non-finite components take no part.  The centroids are fitted on at
     most ``sample_rows`` vectors, every vector is indexed.  Cells are read
     until they hold ``share`` of all vectors; more of them find more of the true
-    neighbours, and vectors without any structure need most of them.  Of equal vectors, only the ``k`` + 1 smallest ids can
-    ever be among the nearest, so large groups of copies stay small.
+    neighbours, and vectors without any structure need most of them.  Of equal vectors, only
+    the ``k`` + 1 smallest ids can ever be among the nearest, so large groups of copies stay
+    small.  Vectors of another than the most common length take no part; ids must be unique.
     """
     usable = _usable(vectors, key, vector)
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toArrow()["v"].combine_chunks()
@@ -118,7 +121,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))],
                                                  ["query_id", "q", "cells"])
 
-    probes = (_usable(queries, key, vector).where(F.size("v") == sample.shape[1])
+    probes = (_usable(queries, key, vector, sample.shape[1])
               .mapInArrow(probe, "query_id long, q array<double>, cells array<int>")
               .select("query_id", "q", F.explode("cells").alias("cell")))
     # Large cells and many queries meet in blocks, each small enough for one task.

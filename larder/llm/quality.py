@@ -86,6 +86,8 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
           rate: float = 0.08, decay: float = 1e-4, seed: int = 0) -> FactorisationMachine:
     """Fit on rows of (input numbers, values) by AdaGrad on the log loss."""
     machine = FactorisationMachine.fresh(BUCKETS + FORM, RANK, seed)
+    if not len(rows):
+        machine.vectors[:] = 0
     rng = np.random.default_rng(seed)
     seen_w, seen_v = np.full(len(machine.weights), 1e-2), np.full(machine.vectors.shape, 1e-2)
     for _ in range(epochs if len(rows) else 0):

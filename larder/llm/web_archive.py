@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions import utc_wall_clock
 from larder.session import shared_dir
 
 BREAK = "\r\n"
@@ -38,6 +39,15 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), digits, letters)
 
 
+def one_line(url: Column) -> Column:
+    """The URL with blanks and control characters percent-encoded, so that it fits a header line."""
+    blanks = F.replace(url, F.lit(" "), F.lit("%20"))
+    controls = blanks
+    for code in range(32):
+        controls = F.replace(controls, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    return F.when(blanks.rlike(r"[\x00-\x1f]"), controls).otherwise(blanks)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, per_file: int = 2_000) -> None:
     """Write one WARC record per row of (page_id, url, html, captured) to ``folder``.
 
@@ -47,8 +57,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, per_file
     """
     rows = pages.select(
         "page_id", F.coalesce("html", F.lit("")).alias("html"),
-        F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "_").alias("url"),
-        F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured")
+        one_line(F.coalesce("url", F.lit(""))).alias("url"),
+        F.concat(F.replace(F.substring(utc_wall_clock(F.col("captured")).cast("string"), 1, 19), F.lit(" "), F.lit("T")),
+                 F.lit("Z")).alias("captured")
     ).withColumn("digest", base32_sha1(F.col("html")))
     keepers = rows.groupBy("digest").agg(F.max("page_id").alias("keeper"))
     again = (F.col("page_id") != F.col("keeper")) & (F.octet_length("html") >= least_bytes)

@@ -1,13 +1,14 @@
 """Leak detection, language and quality models, and vector search on small made-up rows."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
 from larder.llm.decontaminate import benchmark_leaks, drop_leaks
 from larder.llm.language_id import fit_languages, held_out, languages
 from larder.llm.neighbours import nearest
-from larder.llm.quality import quality_scores
+from larder.llm.quality import FactorisationMachine, quality_scores
 
 TEXTS = "doc_id long, text string, lang string, score double"
 
@@ -90,7 +91,7 @@ def test_quality_of_unseen_texts(spark):
     unseen = [r for r in got if r.held_out and r.doc_id < 900]
     assert len(got) == 202 and all(0 <= r.score <= 1 for r in got)
     assert np.mean([r.predicted == r.doc_id % 2 for r in unseen]) > 0.9
-    assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} != set()
+    assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
 def test_nearest_against_brute_force(spark):
@@ -111,3 +112,41 @@ def test_nearest_against_brute_force(spark):
         assert [got[query][i + 1][0] for i in range(5)] == best.tolist()
         assert np.allclose([got[query][i + 1][1] for i in range(5)], distance[best])
     assert len(got) == 6 and nearest(table.limit(0), table).count() == 0
+
+
+def test_changed_questions_are_found(spark):
+    """Made-up questions: equal new values, curly quotation marks, and names in other scripts."""
+    first = "A boy has 3 apples and 5 pears in his bag, how many pieces of fruit does he carry home?"
+    second = "It's said that Anna didn't count the stones, so how many steps did Émile walk along the old river?"
+    repeated = "They put 7 red balls into one box and then 7 more into it, how many balls are in the box?"
+    texts = [first.replace("3", "4").replace("5", "4"), second.replace("'", "’").replace("Émile", "Анна"),
+             repeated.replace("7", "8", 1), repeated.replace("7", "8"), "in the box there were many more things than he said"]
+    docs = spark.createDataFrame([(i, "“Well.” " + t, None, 0.0) for i, t in enumerate(texts)], TEXTS)
+    benchmark = spark.createDataFrame([(0, first), (1, second), (2, repeated)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, benchmark).collect()}
+    assert {(0, 0), (1, 1), (3, 2)} <= set(got) and 4 not in {doc for doc, _ in got}
+    assert all(got[k].matched == got[k].windows for k in ((0, 0), (1, 1), (3, 2)))
+    # One of two equal numbers was changed, so windows with both of them don't count.
+    assert (2, 2) not in got or got[2, 2].matched < got[2, 2].windows
+
+
+def test_languages_with_a_clashing_column(spark):
+    docs = spark.createDataFrame([(i, "aba bab", "aa", 0.5) for i in range(9)], "doc_id long, text string, lang string, share double")
+    assert {r.lang for r in languages(docs, fit_languages(docs)).collect()} == {"aa"}
+
+
+def test_margin_is_the_sum_over_all_pairs():
+    machine = FactorisationMachine(np.array([0.5, -1.0, 2.0, 0.0]), np.random.default_rng(1).normal(size=(4, 3)))
+    rows = [([0, 1, 3], [1.0, 0.5, 2.0]), ([2], [3.0]), ([0, 1, 2, 3], [0.1, 0.2, 0.3, 0.4])]
+    expected = [sum(machine.weights[i] * x for i, x in zip(*row)) + sum(
+        machine.vectors[i] @ machine.vectors[j] * x * y for (i, x), (j, y) in combinations(zip(*row), 2)) for row in rows]
+    numbers, values = (np.concatenate([row[k] for row in rows]) for k in range(2))
+    assert np.allclose(machine.margin(np.array([0, 3, 4]), numbers.astype(int), values)[0], expected)
+
+
+def test_queries_of_mixed_lengths(spark):
+    """Most queries are too short for the table; the one that fits still gets its neighbours."""
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(20)] + [(i, [1.0]) for i in range(20, 25)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(table, table.where("vec_id = 7 OR vec_id >= 20"), k=2, codes=2, share=1.0).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == [(7, 6, 1.0), (7, 8, 1.0)]

@@ -5,6 +5,8 @@ import hashlib
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from larder.llm.web_archive import archived_pages, capture_index, merge_runs
 
 SCHEMA = "page_id long, url string, html string, captured timestamp, digest string"
@@ -27,6 +29,19 @@ def test_pages_come_back(spark, tmp_path):
     assert order == sorted(order) and len(order) == len(rows)
 
 
+def test_addresses_stay_apart_and_times_are_utc(spark, tmp_path):
+    rows = [(1, "http://a.org/x y", "a", datetime(2020, 1, 1, 12), ""), (2, "http://a.org/x_y\t\x01", "b", datetime(2020, 1, 1, 12), "")]
+    pages = spark.createDataFrame(rows, SCHEMA).withColumn("captured", F.timestamp_seconds(F.lit(1_577_880_000)))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        archived_pages(pages, str(tmp_path / "archives")).count()
+        index = capture_index(spark, str(tmp_path / "archives"), 1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.captured for r in index} == {"2020-01-01T12:00:00Z"}
+    assert len({r.url_key for r in index}) == 2 and any("x%20y" in r.url_key for r in index)
+
+
 def test_no_pages(spark, tmp_path):
     assert archived_pages(spark.createDataFrame([], SCHEMA), str(tmp_path / "none")).count() == 0
 
