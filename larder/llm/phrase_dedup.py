@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
-                                    runs_among, window_starts)
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, CommonRuns, Windows, classes, cut_marked, judged,
+                                    keyed, runs_among, split_common, window_starts)
 from larder.llm.text_arrays import BYTE_VALUES, span_hashes, window_hashes, word_spans
 
 
@@ -59,14 +59,16 @@ def _first_owner(rows: DataFrame) -> DataFrame:
     return rows.join(owners, ["anchor", "window"]).where("doc > owner")
 
 
-def phrase_marks(docs: DataFrame, windows: Windows, largest_group: int = LARGEST_GROUP) -> DataFrame:
-    """Marks (see ``repeat_runs``) of all windows that also start in a smaller document."""
+def phrase_marks(docs: DataFrame, windows: Windows,
+                 largest_group: int = LARGEST_GROUP) -> tuple[DataFrame, CommonRuns]:
+    """Marks and common runs (see ``repeat_runs``) of all windows that also start in a smaller document."""
     found = classes(docs, windows)
-    owners = found.where("doc < last").select("anchor", "content", F.col("doc").alias("owner"))
+    common, owners = split_common(
+        found.where("doc < last").select("anchor", "content", "copies", F.col("doc").alias("owner")))
     copied = (runs_among(docs, windows, owners).where("doc > owner")
               .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
     return copied.unionByName(judged(docs, found, windows, _in_smaller_document(windows),
-                                     _first_owner, largest_group))
+                                     _first_owner, largest_group)), common
 
 
 def _kept_words(text: bytes, words: np.ndarray, gone: np.ndarray) -> tuple:
@@ -86,7 +88,7 @@ def remove_known_phrases(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     source = keyed(docs, key, text)
     windows = Windows("word", length, max(1, length // 3))
-    return (cut_marked(source, phrase_marks(source, windows, largest_group), windows, _kept_words,
+    return (cut_marked(source, *phrase_marks(source, windows, largest_group), windows, _kept_words,
                        {"n_words": "long", "n_removed": "long", "kept": "binary"})
             .withColumnRenamed("doc", key))
 

@@ -28,6 +28,7 @@ WHOLE_RUN = 2**31 - 1
 NO_KEY = -(2**63)
 GROUP_BYTES = 1 << 19
 LARGEST_GROUP = 20_000
+COMMON_RUNS = 1 << 16
 MARKS = "doc long, content long, since int, until int"
 
 
@@ -57,6 +58,36 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+@dataclass(frozen=True)
+class CommonRuns:
+    """Runs that very many documents share: sorted contents, and the first document of each if that one keeps it."""
+
+    contents: np.ndarray
+    owners: np.ndarray | None
+
+    def hit(self, content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Which of these runs are common and to be removed from their document."""
+        if not len(self.contents):
+            return np.zeros(len(content), bool)
+        at = np.minimum(np.searchsorted(self.contents, content), len(self.contents) - 1)
+        hit = self.contents[at] == content
+        return hit if self.owners is None else hit & (doc > self.owners[at])
+
+
+def split_common(repeated: DataFrame) -> tuple[CommonRuns, DataFrame]:
+    """Take the most common runs out of (anchor, content, copies and perhaps owner).
+
+    A run is common if it makes up one 65,536th of all occurrences, so there are at most as
+    many, and every task can hold them.  Their occurrences are found where texts are cut
+    and never cross a shuffle, however many documents share a passage.
+    """
+    total = repeated.agg(F.sum("copies")).first()[0] or 0
+    common = F.col("copies") * COMMON_RUNS >= total
+    rows = repeated.where(common).drop("anchor", "copies").orderBy("content").toArrow()
+    columns = {name: rows[name].to_numpy() for name in rows.column_names}
+    return CommonRuns(columns["content"], columns.get("owner")), repeated.where(~common).drop("copies")
+
+
 def runs_among(docs: DataFrame, windows: Windows, wanted: DataFrame) -> DataFrame:
     """The runs of ``docs`` (columns ``doc``, ``text``) that ``wanted`` lists by (anchor, content).
 
@@ -249,33 +280,39 @@ def _each_window(windows: Windows) -> Callable:
     return explode
 
 
-def cut_marked(docs: DataFrame, marks: DataFrame, windows: Windows,
-               finish: Callable[[bytes, np.ndarray, np.ndarray], tuple], fields: dict[str, str]) -> DataFrame:
+def cut_marked(docs: DataFrame, marks: DataFrame, common: CommonRuns, windows: Windows,
+               finish: Callable[[bytes, np.ndarray, np.ndarray], tuple],
+               fields: dict[str, str]) -> DataFrame:
     """Apply ``finish`` to every document: (its bytes, symbol bounds, symbols to remove) -> ``fields``.
 
-    ``marks`` has the columns of ``MARKS``; documents without marks lose nothing.
+    ``marks`` has the columns of ``MARKS``; what they and the common runs cover is removed.
     Symbol bounds are an (n, 2) array of word positions, or empty for byte windows.
     """
     # Stored first, so that no task compares runs and cuts texts at the same time.
     per_doc = stored(marks).groupBy("doc").agg(F.collect_list(F.struct("content", "since", "until")).alias("marks"))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
     names = ["doc", *fields]
     schema = ", ".join(["doc long", *(f"{n} {t}" for n, t in fields.items())])
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             lists = batch.column(2)
             bounds = lists.offsets.to_numpy()
             content, since, until = (lists.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 values, rows, begins, ends = windows.symbols(data, offsets)
-                gone = np.zeros(len(values), bool)
+                row, start, count, _, found = anchored_runs(values, rows, windows.length, windows.gram)
+                hit = shared.value.hit(_signed(found), ids[first + row])
+                start, count = (rows[row] + start)[hit], count[hit]
+                gone = _spans(len(values), start, start + count + windows.length - 1)
                 for i in range(end - first):
                     want = slice(bounds[first + i], bounds[first + i + 1])
                     if want.start == want.stop:
                         continue
                     own = slice(rows[i], rows[i + 1])
-                    gone[own] = _covered(values[own], windows, content[want], since[want], until[want])
+                    gone[own] |= _covered(values[own], windows, content[want], since[want], until[want])
                 out, raw = [], data.tobytes()
                 for i in range(end - first):
                     own = slice(rows[i], rows[i + 1])
@@ -302,7 +339,13 @@ def _covered(values: np.ndarray, windows: Windows, content: np.ndarray, since: n
     low, high = np.searchsorted(keys, content, "left"), np.searchsorted(keys, content, "right")
     mark = np.repeat(np.arange(len(content)), high - low)
     run = order[np.arange(len(mark)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[mark]]
-    change = np.zeros(len(values) + 1, np.int64)
-    np.add.at(change, start[run] + since[mark], 1)
-    np.add.at(change, start[run] + np.minimum(until[mark], count[run]) + windows.length - 1, -1)
+    return _spans(len(values), start[run] + since[mark],
+                  start[run] + np.minimum(until[mark], count[run]) + windows.length - 1)
+
+
+def _spans(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the spans."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
     return np.cumsum(change[:-1]) > 0

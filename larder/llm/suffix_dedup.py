@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, Windows, classes, cut_marked, judged, keyed,
-                                    runs_among, window_starts)
+from larder.llm.repeat_runs import (LARGEST_GROUP, WHOLE_RUN, CommonRuns, Windows, classes, cut_marked, judged,
+                                    keyed, runs_among, split_common, window_starts)
 
 SYMBOL = 4           # bytes placed per refinement
 
@@ -70,13 +70,15 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
     return rows.where("copies = 1").join(often, ["anchor", "window"])
 
 
-def repeated_strings(docs: DataFrame, windows: Windows, largest_group: int = LARGEST_GROUP) -> DataFrame:
-    """Marks (see ``repeat_runs``) of all windows that start at two places or more."""
+def repeated_strings(docs: DataFrame, windows: Windows,
+                     largest_group: int = LARGEST_GROUP) -> tuple[DataFrame, CommonRuns]:
+    """Marks and common runs (see ``repeat_runs``) of all windows that start at two places or more."""
     found = classes(docs, windows)
-    several = (runs_among(docs, windows, found.where("copies > 1").select("anchor", "content"))
+    common, others = split_common(found.where("copies > 1").select("anchor", "content", "copies"))
+    several = (runs_among(docs, windows, others)
                .select("doc", "content", F.lit(0).alias("since"), F.lit(WHOLE_RUN).alias("until")))
     return several.unionByName(judged(docs, found, windows, _repeated_once(windows.length),
-                                      _count_repeats, largest_group))
+                                      _count_repeats, largest_group)), common
 
 
 def _kept(text: bytes, _, gone: np.ndarray) -> tuple:
@@ -100,8 +102,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     source = keyed(docs, key, text)
     windows = _windows(length)
-    marks = repeated_strings(source, windows, largest_group)
-    return (cut_marked(source, marks, windows, _kept,
+    return (cut_marked(source, *repeated_strings(source, windows, largest_group), windows, _kept,
                        {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"})
             .withColumnRenamed("doc", key))
 
@@ -117,7 +118,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     source = keyed(docs, "doc_id", "text")
     windows = _windows(length)
-    kept = cut_marked(source, repeated_strings(source, windows), windows, _kept_text, {"text": "string"})
+    kept = cut_marked(source, *repeated_strings(source, windows), windows, _kept_text, {"text": "string"})
     return (docs.drop("text", "n_chars").join(kept.withColumnRenamed("doc", "doc_id"), "doc_id")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 

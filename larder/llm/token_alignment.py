@@ -27,7 +27,7 @@ from larder.session import stored
 
 PART_PAIRS = 1 << 21
 SLICE = 1 << 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 KNOWN_PAIRS = 1 << 20
 
 
@@ -115,7 +115,7 @@ def _spread(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about a quarter of a million tokens, so that working arrays stay small."""
+    """Runs of rows with about 65,000 tokens, so that working arrays stay small."""
     for batch in batches:
         for first, end, _, _ in text_blocks(batch.column("a"), BLOCK_BYTES):
             yield batch.slice(first, end - first)

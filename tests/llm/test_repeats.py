@@ -24,6 +24,12 @@ def corpus(seed):
     return [(i * 3, t, "other") for i, t in enumerate(texts)]
 
 
+@pytest.fixture(autouse=True, params=[1, 1 << 16])
+def common_runs(request, monkeypatch):
+    """With few common runs nearly all repeats are joined, with many nearly none."""
+    monkeypatch.setattr("larder.llm.repeat_runs.COMMON_RUNS", request.param)
+
+
 @pytest.mark.parametrize("largest_group", [2, 20_000])
 def test_repeated_bytes_match_brute_force(spark, largest_group):
     rows, length = corpus(1), 40
