@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     incr = sub.add_parser("incremental-tickets", help="merge newly landed feed files into the mart")
     incr.add_argument("--ticket-lines", required=True)
     incr.add_argument("--orders", required=True, help="CSV export of orders (seeds the mart)")
+    for p in (build, refresh):
+        p.add_argument("--buckets", type=int, help="files that tables keyed by order are split into")
     for p in (build, refresh, quarantine, incr):
         p.add_argument("--warehouse", required=True, help="root folder of the stored tables")
         p.add_argument("--master", default=None)
@@ -48,9 +50,9 @@ def main(argv: list[str] | None = None) -> None:
             customers=args.customers, orders=args.orders, items=args.items, products=args.products,
             stores=args.stores, supplies=args.supplies,
             ticket_lines=args.ticket_files or args.ticket_lines, lines_as_table=not args.ticket_files)
-        pipeline.full_build(spark, sources, args.warehouse).show(truncate=False)
+        pipeline.full_build(spark, sources, args.warehouse, args.buckets).show(truncate=False)
     elif args.job == "gold-refresh":
-        pipeline.gold_refresh(spark, args.warehouse).show(truncate=False)
+        pipeline.gold_refresh(spark, args.warehouse, args.buckets).show(truncate=False)
     elif args.job == "quarantine-feed":
         pipeline.quarantine_feed(spark, spark.read.parquet(args.ticket_lines), args.warehouse)
     else:

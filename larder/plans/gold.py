@@ -46,11 +46,14 @@ def gold_avg_order_value(orders: DataFrame, fact: DataFrame) -> DataFrame:
     over the same plan, so Spark reuses the join's shuffles instead of moving all
     rows into one partition as ``avg() over ()`` would.
     """
-    totals = order_totals(fact)
+    return with_overall_average(with_order_totals(orders, order_totals(fact)))
+
+
+def with_order_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Order rows joined to (order_id, order_total), 0.0 when an order has no total."""
     require_columns(orders, ["order_id"], "dim_orders")
     orders = make_room(make_room(orders, "order_total"), "overall_avg_order_value")
-    with_total = zero_if_null(left_join_on_key(orders, totals, "order_id"), "order_total", 0.0)
-    return with_overall_average(with_total)
+    return zero_if_null(left_join_on_key(orders, totals, "order_id"), "order_total", 0.0)
 
 
 def with_overall_average(orders: DataFrame) -> DataFrame:

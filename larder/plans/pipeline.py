@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import gold, silver
+from larder.session import stored
 from larder.sources import ticket_feed
 from larder.sources.csv_export import read_csv_export
 from larder.warehouse import StoredTable, Warehouse
@@ -96,52 +97,60 @@ def build_silver(wh: Warehouse) -> list[StoredTable]:
 
 
 def refresh_gold(wh: Warehouse) -> list[StoredTable]:
-    """Recompute both marts from the stored silver tables; each is published on its own."""
+    """Recompute both marts from the stored silver tables; each is published on its own.
+
+    Orders with and without an id are joined apart, so that the former stay in their buckets.
+    Their totals are stored before the overall average is taken, so order lines are read once.
+    """
     missing = [t for t in SILVER_INPUTS if not wh.exists("silver", t)]
     if missing:
         raise RuntimeError(f"silver tables missing, run a full build first: {missing}")
-    orders = wh.table("silver", "dim_orders")
-    aov = wh.store("gold", "gold_avg_order_value",
-                   gold.gold_avg_order_value(orders, wh.table("silver", "fact_order_items")),
+    orders = wh.parts("silver", "dim_orders")
+    totals = gold.order_totals(wh.table("silver", "fact_order_items"))
+    with_totals = stored(reduce(DataFrame.unionAll, [gold.with_order_totals(part, totals) for part in orders]))
+    aov = wh.store("gold", "gold_avg_order_value", gold.with_overall_average(with_totals),
                    bucket_by=ORDER_KEY, overall_avg_order_value=F.avg("order_total"))
     log.info("overall average order value: %s", aov.metrics["overall_avg_order_value"])
+    counts = gold.ticket_counts(wh.table("silver", "tickets"))
     tpo = wh.store("gold", "gold_tickets_per_order",
-                   gold.gold_tickets_per_order(orders, wh.table("silver", "tickets")),
+                   reduce(DataFrame.unionAll, [gold.with_ticket_counts(part, counts) for part in orders]),
                    bucket_by=ORDER_KEY, orders_with_tickets=F.count_if(F.col("ticket_count") > 0))
     log.info("orders with at least one ticket: %s", tpo.metrics["orders_with_tickets"])
     return [aov, tpo]
 
 
-def _counts(spark: SparkSession, stored: list[StoredTable], with_layer: bool = True) -> DataFrame:
+def _counts(spark: SparkSession, tables: list[StoredTable], with_layer: bool = True) -> DataFrame:
     if with_layer:
-        return spark.createDataFrame([(s.layer, s.table_name, s.row_count) for s in stored],
+        return spark.createDataFrame([(s.layer, s.table_name, s.row_count) for s in tables],
                                      "layer string, table_name string, row_count bigint")
-    return spark.createDataFrame([(s.table_name, s.row_count) for s in stored],
+    return spark.createDataFrame([(s.table_name, s.row_count) for s in tables],
                                  "table_name string, row_count bigint")
 
 
-def full_build(spark: SparkSession, sources: SourceLocations, warehouse_root: str) -> DataFrame:
+def full_build(spark: SparkSession, sources: SourceLocations, warehouse_root: str,
+               buckets: int | None = None) -> DataFrame:
     """Build all thirteen tables in layer order and return their row counts.
 
     A failing step stops the job; tables stored before it keep their new
     version and all others their previous one.  Rerunning on the same sources
-    stores equal tables.
+    stores equal tables.  Tables keyed by order are split into ``buckets``, by default as
+    many as a shuffle has partitions.
     """
-    wh = Warehouse(spark, warehouse_root)
+    wh = Warehouse(spark, warehouse_root, buckets=buckets)
     wh.ensure_layers()
-    stored = [ingest_csv(wh, table, getattr(sources, field)) for field, table in CSV_BRONZE_TABLES]
+    tables = [ingest_csv(wh, table, getattr(sources, field)) for field, table in CSV_BRONZE_TABLES]
     read_lines = spark.read.parquet if sources.lines_as_table else partial(ticket_feed.read_jsonl_files, spark)
-    stored.append(ingest_ticket_lines(wh, read_lines(sources.ticket_lines)))
-    stored += build_silver(wh)
-    stored += refresh_gold(wh)
-    for s in stored:
+    tables.append(ingest_ticket_lines(wh, read_lines(sources.ticket_lines)))
+    tables += build_silver(wh)
+    tables += refresh_gold(wh)
+    for s in tables:
         log.info("built %s.%s with %s rows", s.layer, s.table_name, s.row_count)
-    return _counts(spark, stored)
+    return _counts(spark, tables)
 
 
-def gold_refresh(spark: SparkSession, warehouse_root: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, warehouse_root: str, buckets: int | None = None) -> DataFrame:
     """The hourly refresh: re-register committed tables, then rebuild both marts from silver."""
-    wh = Warehouse(spark, warehouse_root)
+    wh = Warehouse(spark, warehouse_root, buckets=buckets)
     wh.restore()
     return _counts(spark, refresh_gold(wh), with_layer=False)
 

@@ -17,7 +17,9 @@ Tables that are joined or grouped by one key every refresh (orders, order
 lines and tickets by ``order_id``) can be stored bucketed by it.  The write
 then pays one shuffle, and every later aggregation or join on that key reads
 the buckets in place without an exchange.  The bucket spec is kept in the
-manifest, so a new session registers the same bucketed table again.
+manifest, so a new session registers the same bucketed table again.  Rows without a key
+would all share one bucket, so they are kept beside the buckets, in files that any number
+of tasks can read.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +52,11 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("bucket_cols", T.ArrayType(T.StringType())),
     T.StructField("num_buckets", T.IntegerType()),
+    T.StructField("keyless_rows", T.LongType()),
 ])
 
+_KEYED = "__keyed"  # partition column of bucketed tables: whether the row has a key
+
 
 @dataclass
 class StoredTable:
@@ -63,6 +69,7 @@ class StoredTable:
     metrics: dict
     bucket_cols: list[str] | None = None
     num_buckets: int | None = None
+    keyless_rows: int | None = None  # None: rows without a key are in the buckets, or there are none
 
     @property
     def physical_name(self) -> str:
@@ -104,7 +111,7 @@ class Warehouse:
             self._committed = {
                 (r["layer"], r["table_name"]): StoredTable(
                     r["layer"], r["table_name"], r["version"], r["path"], r["row_count"],
-                    list(r["columns"]), {}, r["bucket_cols"], r["num_buckets"])
+                    list(r["columns"]), {}, r["bucket_cols"], r["num_buckets"], r["keyless_rows"])
                 for r in rows}
         return self._committed
 
@@ -134,19 +141,27 @@ class Warehouse:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{layer}/{name}/{version}"
         observation = Observation(f"store_{layer}_{name}_{version}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("row_count"),
-                              *[col.alias(key) for key, col in metrics.items()])
         cols = list(bucket_by) if bucket_by else None
+        apart = cols is not None and len(cols) == 1
+        keyless = F.count_if(F.col(_quote(cols[0])).isNull()) if apart else F.lit(None).cast("bigint")
+        # Counted after the shuffle, as Spark leaves out the steps before one that moves no rows.
+        placed = df.repartition(self.buckets, *_spread(df, cols)) if cols else df
+        observed = placed.observe(observation, F.count(F.lit(1)).alias("row_count"), keyless.alias("keyless_rows"),
+                                  *[col.alias(key) for key, col in metrics.items()])
         stored = StoredTable(layer, name, version, path, 0, list(df.columns), {},
                              cols, self.buckets if cols else None)
         if cols:
-            (observed.repartition(self.buckets, *_spread(df, cols)).write.mode("errorifexists").format("parquet")
+            rows = observed.withColumn(_KEYED, F.col(_quote(cols[0])).isNotNull()) if apart else observed
+            (rows.write.mode("errorifexists").format("parquet").partitionBy(*[_KEYED] * apart)
              .bucketBy(self.buckets, *cols).sortBy(*cols).option("path", path)
              .saveAsTable(f"{_quote(layer)}.{_quote(stored.physical_name)}"))
         else:
             observed.write.mode("errorifexists").parquet(path)
         values = observation.get
-        stored.row_count = int(values["row_count"])
+        stored.row_count, stored.keyless_rows = int(values["row_count"]), values["keyless_rows"]
+        if apart and not stored.row_count:  # without rows there are no partitions, so a plain file keeps the columns
+            df.limit(0).write.mode("append").parquet(path)
+            stored.bucket_cols = stored.num_buckets = stored.keyless_rows = None
         stored.metrics = {k: values.get(k) for k in metrics}
         self._record(stored)
         self._committed_tables()[(layer, name)] = stored
@@ -158,38 +173,63 @@ class Warehouse:
         entry = self.spark.createDataFrame(
             [(stored.layer, stored.table_name, stored.version, stored.path, stored.row_count,
               stored.columns, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-              stored.bucket_cols, stored.num_buckets)],
+              stored.bucket_cols, stored.num_buckets, stored.keyless_rows)],
             MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def _source(self, stored: StoredTable) -> str:
-        """The relation a published view reads: the bucketed table, or the folder."""
-        if not stored.bucket_cols:
-            return f"parquet.{_quote(stored.path)}"
+    def _buckets(self, stored: StoredTable) -> str:
+        """The bucketed table behind a stored table, registered if this session doesn't know it."""
         physical = f"{_quote(stored.layer)}.{_quote(stored.physical_name)}"
         if not self.spark.catalog.tableExists(f"{stored.layer}.{stored.physical_name}"):
             schema = self.spark.read.parquet(stored.path).schema
-            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            columns = ", ".join(f"{_quote(f.name)} {'boolean' if f.name == _KEYED else f.dataType.simpleString()}"
+                                for f in schema.fields)
             keys = ", ".join(_quote(c) for c in stored.bucket_cols)
+            apart = stored.keyless_rows is not None
             self.spark.sql(
-                f"CREATE TABLE {physical} ({columns}) USING parquet CLUSTERED BY ({keys}) "
-                f"SORTED BY ({keys}) INTO {stored.num_buckets} BUCKETS LOCATION '{stored.path}'")
+                f"CREATE TABLE {physical} ({columns}) USING parquet {f'PARTITIONED BY ({_KEYED}) ' if apart else ''}"
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {stored.num_buckets} BUCKETS LOCATION '{stored.path}'")
+            if apart:
+                self.spark.catalog.recoverPartitions(physical)
         return physical
 
+    def _selects(self, stored: StoredTable) -> list[str]:
+        """Queries that together give the table: its rows, or those with a key and those without."""
+        if not stored.bucket_cols:
+            return [f"SELECT * FROM parquet.{_quote(stored.path)}"]
+        buckets, columns = self._buckets(stored), [_quote(c) for c in stored.columns]
+        if stored.keyless_rows is None:
+            return [f"SELECT * FROM {buckets}"]
+        selects = [f"SELECT {', '.join(columns)} FROM {buckets} WHERE {_KEYED}"]
+        if stored.keyless_rows:
+            # A null in place of the key lets Spark leave these rows out wherever a key is required.
+            key = stored.bucket_cols[0]
+            dtype = self.spark.table(buckets).schema[key].dataType.simpleString()
+            without = [f"CAST(NULL AS {dtype}) AS {c}" if c == _quote(key) else c for c in columns]
+            selects.append(f"SELECT {', '.join(without)} FROM parquet.{_quote(f'{stored.path}/{_KEYED}=false')}")
+        return selects
+
     def _publish(self, stored: StoredTable) -> None:
-        source = self._source(stored)
+        source = " UNION ALL ".join(self._selects(stored))
         layer, name = stored.layer, stored.table_name
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS SELECT * FROM {source}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW default.{_quote(layer + '_' + name)} AS SELECT * FROM {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(name)} AS {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW default.{_quote(layer + '_' + name)} AS {source}")
 
-    def table(self, layer: str, name: str) -> DataFrame:
-        """The newest committed version of ``layer.name`` in this warehouse."""
+    def parts(self, layer: str, name: str) -> list[DataFrame]:
+        """The newest committed version: its rows, or those with a key and then those without.
+
+        Work on the first part alone uses the buckets; on all rows at once it has to shuffle them.
+        """
         stored = self._committed_tables().get((layer, name))
         if stored is None:
             raise KeyError(f"no committed table {layer}.{name} under {self.root}")
-        if stored.bucket_cols:
-            return self.spark.table(self._source(stored))
-        return self.spark.read.parquet(stored.path)
+        if not stored.bucket_cols:
+            return [self.spark.read.parquet(stored.path)]
+        return [self.spark.sql(select) for select in self._selects(stored)]
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        """The newest committed version of ``layer.name`` in this warehouse."""
+        return reduce(DataFrame.unionAll, self.parts(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return (layer, name) in self._committed_tables()
@@ -197,11 +237,12 @@ class Warehouse:
     def committed_versions(self) -> DataFrame:
         """Newest committed version per table, from the manifest."""
         manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        newest = F.max_by(F.struct("path", "row_count", "columns", "version", "bucket_cols", "num_buckets"),
+        newest = F.max_by(F.struct("path", "row_count", "columns", "version", "bucket_cols", "num_buckets",
+                                   "keyless_rows"),
                           F.struct("committed_at", "version"))
         return (manifest.groupBy("layer", "table_name").agg(newest.alias("v"))
                 .select("layer", "table_name", "v.version", "v.path", "v.row_count", "v.columns",
-                        "v.bucket_cols", "v.num_buckets"))
+                        "v.bucket_cols", "v.num_buckets", "v.keyless_rows"))
 
     def restore(self) -> list[tuple[str, str]]:
         """Re-register the newest committed version of every table in this session.
@@ -242,7 +283,7 @@ def revert(wh: Warehouse, layer: str, name: str, version: str) -> None:
         raise KeyError(f"no committed version {version} of {layer}.{name}")
     r = row[0]
     stored = StoredTable(layer, name, version, r["path"], r["row_count"], list(r["columns"]), {},
-                         r["bucket_cols"], r["num_buckets"])
+                         r["bucket_cols"], r["num_buckets"], r["keyless_rows"])
     wh._record(stored)
     wh._committed_tables()[(layer, name)] = stored
     wh._publish(stored)

@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from larder.plans import gold, pipeline, silver
 from larder.warehouse import Warehouse
 
@@ -55,3 +57,51 @@ def test_refresh_over_stored_silver_has_no_shuffle_by_order(spark, sf_small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning" not in text
     assert "SortMergeJoin" in text
+
+
+def test_rows_without_a_key_stay_outside_the_buckets(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), buckets=4)
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 50)
+    lines = spark.range(3000).select(key.alias("order_id"), F.col("id").cast("double").alias("line_total"))
+    orders = spark.range(60).select(F.when(F.col("id") < 50, F.col("id")).alias("order_id"), F.col("id").alias("row"))
+    tickets = lines.select("order_id", F.col("line_total").cast("string").alias("ticket_id"))
+    for name, rows in [("dim_orders", orders), ("fact_order_items", lines), ("tickets", tickets)]:
+        wh.store("silver", name, rows, bucket_by=pipeline.ORDER_KEY)
+
+    wh.store("gold", "no_rows", orders.where("row < 0"), bucket_by=pipeline.ORDER_KEY)
+
+    # A session whose catalog doesn't know the tables registers them from their files.
+    for table in spark.catalog.listTables("silver"):
+        if table.name.startswith("fact_order_items__v"):
+            spark.sql(f"DROP TABLE silver.{table.name}")
+    again = Warehouse(spark.newSession(), str(tmp_path), buckets=4)
+    for store in (again, wh):
+        store.restore()
+        assert store.table("gold", "no_rows").columns == ["order_id", "row"] and store.table("gold", "no_rows").isEmpty()
+        assert sorted(map(tuple, store.table("silver", "fact_order_items").collect()), key=str) == sorted(
+            map(tuple, lines.collect()), key=str)
+        with_key, without = store.parts("silver", "fact_order_items")
+        assert with_key.where("order_id IS NULL").isEmpty() and without.count() == 1000
+        assert store.spark.table("silver.fact_order_items").count() == 3000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        without = wh.parts("silver", "fact_order_items")[1]
+        per_task = without.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert per_task < 500
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = gold.order_totals(wh.table("silver", "fact_order_items"))
+        plans = [plan_text(gold.with_order_totals(part, totals)) for part in wh.parts("silver", "dim_orders")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plans[0] and "SortMergeJoin" in plans[0]
+    assert "Join" not in plans[1]
+
+    pipeline.refresh_gold(wh)
+    expected = gold.gold_avg_order_value(orders, lines)
+    assert sorted(wh.table("gold", "gold_avg_order_value").collect(), key=str) == sorted(expected.collect(), key=str)
+    expected = gold.gold_tickets_per_order(orders, tickets)
+    assert sorted(wh.table("gold", "gold_tickets_per_order").collect(), key=str) == sorted(expected.collect(), key=str)
