@@ -39,6 +39,8 @@ def fetch_to_landing(urls: DataFrame, landing_dir: str, timeout: float = DEFAULT
                      parallelism: int | None = None) -> DataFrame:
     """Download every ``url`` (column ``url``, optional ``name``) into ``landing_dir``.
 
+    A ``name`` may hold folders, so that the files of one export land together.
+
     Any error status, timeout or unreachable source fails the task and so the
     job.  Returns one row per URL with the landed path, its size and status.
     """
@@ -64,6 +66,7 @@ def fetch_to_landing(urls: DataFrame, landing_dir: str, timeout: float = DEFAULT
             out = []
             for url, name in zip(pdf["url"], pdf["name"]):
                 target = os.path.join(landing, name)
+                os.makedirs(os.path.dirname(target), exist_ok=True)
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp, open(target, "wb") as fh:
                         shutil.copyfileobj(resp, fh, length=1 << 20)
