@@ -25,8 +25,7 @@ from larder.session import stored
 ORDER = 4
 DISCOUNT = 0.75
 WEIGHTS_AT_ONCE = 1 << 22
-# About so many texts of each language set its limit, or all if there are fewer.
-CALIBRATION_ROWS = 2_000
+BIT_STEPS = 4096  # limits are learned in steps of 1/4096 bit, which bounds what is kept per language
 UNKNOWN = "und"
 
 
@@ -168,7 +167,8 @@ def _weights(counts: DataFrame) -> DataFrame:
 def fit_languages(docs: DataFrame, at_once: int = WEIGHTS_AT_ONCE) -> LanguageModels | None:
     """Learn from the texts and non-null ``lang`` of all documents outside the held-out quarter.
 
-    Every gram of every training text is in the models.  Texts are read once for each
+    Every gram of every training text is in the models, and every training text counts for
+    the limits.  Texts are read once for each
     ``at_once`` weights, which bounds what the driver and the tasks hold.  Returns None
     if there is nothing to learn from.
     """
@@ -179,12 +179,10 @@ def fit_languages(docs: DataFrame, at_once: int = WEIGHTS_AT_ONCE) -> LanguageMo
     if not names:
         return None
     fitted = LanguageModels(names, weights, -(-weights.count() // at_once), {})
-    share = train.groupBy("lang").agg((CALIBRATION_ROWS / F.count("*")).alias("share"))
-    sample = train.join(F.broadcast(share), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-    bits = languages(sample, fitted)
-    fitted.limits = {r["lang"]: r["bits"] for r in bits.where(F.col("bits").isNotNull()).groupBy("lang").agg(
-        F.percentile("bits", F.lit(0.995)).alias("bits")).collect()}
+    texts = languages(train, fitted).where(F.col("bits").isNotNull()).groupBy(
+        "lang", (F.ceil(F.col("bits") * BIT_STEPS) / BIT_STEPS).alias("bits")).agg(F.count("*").alias("n"))
+    fitted.limits = {r["lang"]: r["bits"] for r in texts.groupBy("lang").agg(
+        F.percentile("bits", F.lit(0.995), F.col("n")).alias("bits")).collect()}
     return fitted
 
 

@@ -51,6 +51,17 @@ def test_short_questions_drop_no_clean_documents(spark):
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {0, 1, 5}
 
 
+def test_language_limits_come_from_all_training_texts(spark):
+    rng = random.Random(9)
+    # Made-up words; few texts are odd, so a part of the texts gives another limit.
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh" if i % 150 else "uvwxyz", k=5)) for _ in range(3)), "aa", 0.0)
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, TEXTS)
+    fitted = fit_languages(docs)
+    bits = [r.bits for r in languages(docs.where(~held_out()), fitted).collect()]
+    assert abs(fitted.limits["aa"] - np.percentile(bits, 99.5)) < 0.0005
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     parts = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["kru", "sch", "ei", "grü"]}
