@@ -28,7 +28,7 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -125,11 +125,13 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
 
     def store(self, layer: str, name: str, df: DataFrame, bucket_by: Sequence[str] | None = None,
-              **metrics) -> StoredTable:
+              finish: Callable[[DataFrame], DataFrame] | None = None, **metrics) -> StoredTable:
         """Write ``df`` as a new version of ``layer.name`` and publish it.
 
         ``bucket_by`` stores the table bucketed (and sorted) by those columns in
-        the warehouse's number of buckets.  ``metrics`` are extra named
+        the warehouse's number of buckets.  ``finish`` completes the rows once they are dealt
+        to buckets, so that columns it adds are not moved; it must keep the bucket columns and
+        leave rows in place, as a join to a broadcast table does.  ``metrics`` are extra named
         aggregate columns computed during the same write (e.g. an average to
         log); their values come back on the result.
         """
@@ -146,17 +148,18 @@ class Warehouse:
         keyless = F.count_if(F.col(_quote(cols[0])).isNull()) if apart else F.lit(None).cast("bigint")
         # Counted after the shuffle, as Spark leaves out the steps before one that moves no rows.
         placed = df.repartition(self.buckets, *_spread(df, cols)) if cols else df
+        df = placed = finish(placed) if finish else placed
         observed = placed.observe(observation, F.count(F.lit(1)).alias("row_count"), keyless.alias("keyless_rows"),
                                   *[col.alias(key) for key, col in metrics.items()])
         stored = StoredTable(layer, name, version, path, 0, list(df.columns), {},
                              cols, self.buckets if cols else None)
         if cols:
             rows = observed.withColumn(_KEYED, F.col(_quote(cols[0])).isNotNull()) if apart else observed
-            (rows.write.mode("errorifexists").format("parquet").partitionBy(*[_KEYED] * apart)
+            (rows.write.mode("errorifexists").format("parquet").option("compression", "zstd").partitionBy(*[_KEYED] * apart)
              .bucketBy(self.buckets, *cols).sortBy(*cols).option("path", path)
              .saveAsTable(f"{_quote(layer)}.{_quote(stored.physical_name)}"))
         else:
-            observed.write.mode("errorifexists").parquet(path)
+            observed.write.mode("errorifexists").parquet(path, compression="zstd")
         values = observation.get
         stored.row_count, stored.keyless_rows = int(values["row_count"]), values["keyless_rows"]
         if apart and not stored.row_count:  # without rows there are no partitions, so a plain file keeps the columns

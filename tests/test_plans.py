@@ -59,6 +59,25 @@ def test_refresh_over_stored_silver_has_no_shuffle_by_order(spark, sf_small):
     assert "SortMergeJoin" in text
 
 
+def test_menu_texts_are_not_moved_with_order_lines(spark, sf_small, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path), buckets=4)
+    for name in ("customers", "orders", "items", "products"):
+        wh.store("bronze", f"bronze_raw_{name}", spark.read.parquet(f"{sf_small}/raw_{name}.parquet"))
+    wh.store("bronze", "bronze_raw_tickets", spark.createDataFrame([], "id string, order_id long"))
+    moved, store = {}, Warehouse.store
+
+    def watched(self, layer, name, df, *args, **kwargs):
+        moved[name] = df.columns
+        return store(self, layer, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "store", watched)
+    pipeline.build_silver(wh)
+    assert "description" not in moved["fact_order_items"]
+    stored, expected = wh.table("silver", "fact_order_items"), silver.run_fact_order_items(spark, sf_small)
+    assert stored.columns == expected.columns
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
 def test_rows_without_a_key_stay_outside_the_buckets(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path), buckets=4)
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 50)
