@@ -87,7 +87,7 @@ def load_delivery(wh: Warehouse, delivery: Delivery, menu: DataFrame) -> bool:
 
 def _add_tickets(lines: DataFrame, add) -> list[str]:
     """Count the tickets of accepted files under both key names; returns the key names found."""
-    report = ticket_feed.file_report(ticket_feed.classify_lines(lines)).checkpoint()
+    report = ticket_feed.stored_report(ticket_feed.classify_lines(lines))
     ticket_feed.log_rejected_files(report)
     add("ticket_files", report)
     if report.where("accepted").isEmpty():

@@ -72,7 +72,7 @@ def refresh_from_new_files(wh: Warehouse, lines: DataFrame, orders: DataFrame) -
     seen = _files_log(wh)
     if seen is not None:
         lines = lines.join(seen.select("source_file").distinct(), "source_file", "left_anti")
-    report = ticket_feed.file_report(ticket_feed.classify_lines(lines)).checkpoint()
+    report = ticket_feed.stored_report(ticket_feed.classify_lines(lines))
     ticket_feed.log_rejected_files(report)
     folder = f"{wh.root}/_ticket_counts"
     if not report.isEmpty():

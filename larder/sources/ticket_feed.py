@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import is_blank_line, is_json_object
-from larder.session import shared_dir, stored
+from larder.session import stored
 
 log = logging.getLogger("larder")
 
@@ -116,6 +116,11 @@ def file_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def stored_report(classified: DataFrame) -> DataFrame:
+    """The per-file report, stored so that its size is known: a small one is sent to the lines, which then stay in place."""
+    return stored(file_report(classified))
+
+
 def accepted_object_lines(lines: DataFrame, report: DataFrame, body: str = "body") -> DataFrame:
     """Object lines of accepted files (a semi-join against the small file report).
 
@@ -268,13 +273,12 @@ def load_feed(lines: DataFrame, declared: T.StructType = TICKET_LINE_SCHEMA,
     """Strict batch load of landed feed lines.
 
     Every line is judged once: the per-file report (one small row per file) is
-    checkpointed, and the records are then the non-blank lines of accepted
+    stored, and the records are then the non-blank lines of accepted
     files, parsed with the union of their keys (or with ``schema`` when given),
     after the line columns named by ``keep``.
     """
-    shared_dir(lines.sparkSession)
     classified = classify_lines(lines)
-    report = file_report(classified).checkpoint()
+    report = stored_report(classified)
     if schema is None:
         schema = record_schema(lines, report, declared)
     good = accepted_object_lines(lines, report)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import gold, pipeline, silver
+from larder.sources import raw, ticket_feed
 from larder.warehouse import Warehouse
 
 
@@ -124,3 +125,10 @@ def test_rows_without_a_key_stay_outside_the_buckets(spark, tmp_path):
     assert sorted(wh.table("gold", "gold_avg_order_value").collect(), key=str) == sorted(expected.collect(), key=str)
     expected = gold.gold_tickets_per_order(orders, tickets)
     assert sorted(wh.table("gold", "gold_tickets_per_order").collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_feed_lines_are_not_moved_to_find_accepted_files(spark, sf_small):
+    load = ticket_feed.load_feed(raw.feed_lines(spark, sf_small))
+    for rows in (load.records, load.quarantine):
+        text = plan_text(rows)
+        assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
