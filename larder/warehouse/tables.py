@@ -124,18 +124,26 @@ class Warehouse:
         for layer in self.layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
 
-    def store(self, layer: str, name: str, df: DataFrame, bucket_by: Sequence[str] | None = None,
+    def _dealt(self, df: DataFrame | list[DataFrame], cols: Sequence[str]) -> DataFrame:
+        """Rows dealt to tasks by bucket.  Of parts, the first stays in place if it is in such buckets already."""
+        if isinstance(df, DataFrame):
+            return df.repartition(self.buckets, *_spread(df, cols))
+        with_key, *without = df
+        return reduce(DataFrame.unionAll, [with_key.repartition(self.buckets, *map(_quote, cols)), *without])
+
+    def store(self, layer: str, name: str, df: DataFrame | list[DataFrame], bucket_by: Sequence[str] | None = None,
               finish: Callable[[DataFrame], DataFrame] | None = None, **metrics) -> StoredTable:
         """Write ``df`` as a new version of ``layer.name`` and publish it.
 
         ``bucket_by`` stores the table bucketed (and sorted) by those columns in
         the warehouse's number of buckets.  ``finish`` completes the rows once they are dealt
         to buckets, so that columns it adds are not moved; it must keep the bucket columns and
-        leave rows in place, as a join to a broadcast table does.  ``metrics`` are extra named
+        leave rows in place, as a join to a broadcast table does.  A bucketed table may come in
+        two parts, as :meth:`parts` gives them.  ``metrics`` are extra named
         aggregate columns computed during the same write (e.g. an average to
         log); their values come back on the result.
         """
-        if not isinstance(df, DataFrame):
+        if not isinstance(df, DataFrame) and not (isinstance(df, list) and bucket_by):
             raise TypeError(f"can only store a DataFrame, got {type(df).__name__}")
         if layer not in self.layers:
             raise ValueError(f"unknown layer {layer!r}; expected one of {self.layers}")
@@ -147,7 +155,7 @@ class Warehouse:
         apart = cols is not None and len(cols) == 1
         keyless = F.count_if(F.col(_quote(cols[0])).isNull()) if apart else F.lit(None).cast("bigint")
         # Counted after the shuffle, as Spark leaves out the steps before one that moves no rows.
-        placed = df.repartition(self.buckets, *_spread(df, cols)) if cols else df
+        placed = self._dealt(df, cols) if cols else df
         df = placed = finish(placed) if finish else placed
         observed = placed.observe(observation, F.count(F.lit(1)).alias("row_count"), keyless.alias("keyless_rows"),
                                   *[col.alias(key) for key, col in metrics.items()])

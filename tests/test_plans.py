@@ -132,3 +132,24 @@ def test_feed_lines_are_not_moved_to_find_accepted_files(spark, sf_small):
     for rows in (load.records, load.quarantine):
         text = plan_text(rows)
         assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_order_rows_stay_in_their_buckets_when_a_mart_is_stored(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), buckets=4)
+    orders = spark.range(60).select(F.when(F.col("id") > 5, F.col("id") % 40).alias("order_id"), F.col("id").alias("row"))
+    tickets = spark.range(90).select((F.col("id") % 50).alias("order_id"), F.col("id").cast("string").alias("ticket_id"))
+    wh.store("silver", "dim_orders", orders, bucket_by=pipeline.ORDER_KEY)
+    wh.store("silver", "tickets", tickets)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, store = [], Warehouse._dealt
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Warehouse, "_dealt", lambda *args: plans.append(store(*args)) or plans[-1])
+            pipeline.store_ticket_mart(wh)
+        text = plan_text(plans[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the counts are moved: once to add them up and once to the buckets.
+    assert "SortMergeJoin" in text and text.count("Arguments: hashpartitioning") == 2
+    mart, expected = wh.table("gold", "gold_tickets_per_order"), gold.gold_tickets_per_order(orders, tickets)
+    assert sorted(mart.collect(), key=str) == sorted(expected.collect(), key=str)
