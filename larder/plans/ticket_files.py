@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans import gold, silver
+from larder.plans import silver
+from larder.plans.pipeline import store_ticket_mart
 from larder.session import shared_dir
 from larder.sources import ticket_feed
 from larder.warehouse import StoredTable, Warehouse
@@ -32,7 +33,7 @@ def load_ticket_folder(wh: Warehouse, folder: str) -> StoredTable:
     shared_dir(wh.spark)
     lines = ticket_feed.read_numbered_files(wh.spark, folder)
     classified = ticket_feed.classify_lines(lines)
-    report = ticket_feed.file_report(classified).checkpoint()
+    report = ticket_feed.stored_report(classified)
     ticket_feed.log_rejected_files(report)
     aside = _quarantine(wh)
     aside.store(*FILES, report)
@@ -55,7 +56,7 @@ def replay_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
     aside = _quarantine(wh)
     old_files, old_lines = aside.table(*FILES), aside.table(*LINES)
     classified = ticket_feed.classify_lines(lines)
-    report = ticket_feed.file_report(classified).checkpoint()
+    report = ticket_feed.stored_report(classified)
     ticket_feed.log_rejected_files(report)
     accepted = report.where("accepted").select("source_file")
     if not accepted.isEmpty():
@@ -63,16 +64,14 @@ def replay_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
                                             ticket_feed.record_schema(lines, report))
         kept = wh.table(*BRONZE).join(accepted, "source_file", "left_anti")
         wh.store(*BRONZE, kept.unionByName(records, allowMissingColumns=True).select(*_column_order(wh, records)))
-        wh.store("silver", "tickets", silver.conform_tickets(wh.table(*BRONZE)), bucket_by=("order_id",))
+        wh.store("silver", "tickets", silver.conform_tickets(wh.table(*BRONZE)))
     loaded_before = old_files.where("accepted").select("source_file")
     judged = report.join(loaded_before, "source_file", "left_anti").unionByName(
         report.where("accepted").join(loaded_before, "source_file", "left_semi"))
     fresh = ticket_feed.quarantined_lines(classified, judged)
     aside.store(*LINES, old_lines.join(judged, "source_file", "left_anti").unionByName(fresh))
     aside.store(*FILES, old_files.join(judged, "source_file", "left_anti").unionByName(judged))
-    wh.store("gold", "gold_tickets_per_order",
-             gold.gold_tickets_per_order(wh.table("silver", "dim_orders"), wh.table("silver", "tickets")),
-             bucket_by=("order_id",))
+    store_ticket_mart(wh)
     return report
 
 
